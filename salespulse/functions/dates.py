@@ -33,7 +33,7 @@ def parse_day_month_year(c) -> Column:
     """
     s = strip_space(c)
     return F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-                  F.try_to_date(s, F.lit("d/M/yyyy")))
+                  F.try_to_date(s, "d/M/yyyy"))
 
 
 def utc_day(ts) -> Column:

@@ -26,7 +26,7 @@ from ..functions.names import cleanse_name_col
 from ..schemas import SALE_COLUMNS
 from ..session import DEFAULT_BROADCAST_ROWS, join_small
 
-KEPT, REJECTED, IGNORED = "kept", "rejected", "ignored"
+HEADER, KEPT, REJECTED, IGNORED = "header", "kept", "rejected", "ignored"
 INTEGER_FIELDS = ("id_marca", "id_linha", "qtd_venda")
 LABEL_FIELDS = ("marca", "linha")
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -54,10 +54,13 @@ def _integer_ok(raw: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Tag every data line (line_no > 1) with its status, reason and typed values."""
+    """Tag every line with its status, reason and typed values.
+
+    Line 1 of a file gets status ``header``. ``date_text`` is the raw date
+    field of every line that splits into six fields under a usable header.
+    """
     layouts = file_layouts(lines)
-    data = lines.where(F.col("line_no") > 1)
-    joined = join_small(data, layouts, "file_name", "left", max_rows=max_broadcast_rows)
+    joined = join_small(lines, layouts, "file_name", "left", max_rows=max_broadcast_rows)
     split = joined.withColumn("fields", F.split("body", ";", -1))
 
     def raw(c: str) -> Column:
@@ -72,12 +75,14 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
 
     repeated_header = F.coalesce(
         F.transform(F.col("fields"), cleanse_name_col) == F.col("names"), F.lit(False))
+    header = F.col("line_no") == 1
     ignored = is_blank("body") | repeated_header
-    reason = (F.when(ignored, F.lit(None).cast("string"))
+    reason = (F.when(header | ignored, F.lit(None).cast("string"))
               .when(~shape_ok, F.lit("fields"))
               .when(~ints_ok, F.lit("integer"))
               .when(~date_ok, F.lit("date")))
-    status = (F.when(ignored, F.lit(IGNORED))
+    status = (F.when(header, F.lit(HEADER))
+              .when(ignored, F.lit(IGNORED))
               .when(reason.isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(KEPT)))
 
@@ -91,6 +96,7 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
     return split.select(
         "file_name", "line_no", "body", "arrived_at",
         status.alias("status"), reason.alias("reason"),
+        F.when(shape_ok, date_raw).alias("date_text"),
         *[F.when(kept, typed[c]).alias(c) for c in SALE_COLUMNS])
 
 
