@@ -71,12 +71,12 @@ def _norm(v):
         return v.astimezone(timezone.utc).isoformat()
     if isinstance(v, date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
     try:
         import decimal
         if isinstance(v, decimal.Decimal):
