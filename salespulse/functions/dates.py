@@ -25,15 +25,28 @@ def is_blank(c) -> Column:
     return _col(c).rlike("(?U)^" + SPACE + "*$")
 
 
+def day_month_year_to_date(s) -> Column:
+    """DATE from already trimmed ``d/M/yyyy`` text; NULL unless a real calendar date.
+
+    The form is checked with one pattern, the parts are split out and the
+    day is checked against the month's last day before ``make_date`` runs.
+    """
+    s = _col(s)
+    parts = F.split(s, "/")
+    d, m, y = (F.get(parts, i).try_cast("int") for i in range(3))
+    first = F.make_date(y, m, F.lit(1))
+    valid = (s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$") & y.between(1, 9999) & m.between(1, 12)
+             & (d >= 1))
+    return F.when(valid, F.when(d <= F.dayofmonth(F.last_day(first)), F.make_date(y, m, d)))
+
+
 def parse_day_month_year(c) -> Column:
     """Parse ``d/M/yyyy`` text (one or two digit day and month) to a DATE.
 
     Surrounding white space is allowed. Text in another form or naming an
     impossible date such as 31/02/2019 gives NULL.
     """
-    s = strip_space(c)
-    return F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-                  F.try_to_date(s, "d/M/yyyy"))
+    return day_month_year_to_date(strip_space(c))
 
 
 def utc_day(ts) -> Column:

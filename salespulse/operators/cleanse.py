@@ -18,10 +18,10 @@ Every data line ends in exactly one status:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_blank, parse_day_month_year, strip_space
+from ..functions.dates import day_month_year_to_date, is_blank, strip_space
 from ..functions.names import cleanse_name_col
 from ..schemas import SALE_COLUMNS
 from ..session import DEFAULT_BROADCAST_ROWS, join_small
@@ -44,13 +44,21 @@ def file_layouts(lines: DataFrame) -> DataFrame:
                 & (F.size(F.array_distinct("names")) == len(SALE_COLUMNS)))
     for c in SALE_COLUMNS:
         complete = complete & (F.array_position("names", F.lit(c)) > 0)
-    return with_names.select("file_name", "names", *positions, complete.alias("layout_ok"))
+    digits = F.array_join("names", ";").rlike("[0-9]")
+    return with_names.select("file_name", "names", *positions, complete.alias("layout_ok"),
+                             digits.alias("names_have_digit"))
 
 
-def _integer_ok(raw: Column) -> Column:
-    s = strip_space(raw)
-    value = s.try_cast("bigint")
-    return is_blank(raw) | (s.rlike(r"^[+-]?[0-9]+$") & value.between(_INT_MIN, _INT_MAX))
+def _repeats_header():
+    """Whether a line's fields, cleansed like a header, equal its file's header names.
+
+    Cleansing keeps ASCII digits, so a line with a digit can only repeat a
+    header whose names hold one; the per-field comparison (a higher-order
+    function) then runs only for the few digit-free lines.
+    """
+    candidate = ~F.col("body").rlike("[0-9]") | F.coalesce(F.col("names_have_digit"), F.lit(False))
+    same = F.transform(F.col("fields"), cleanse_name_col) == F.col("names")
+    return F.coalesce(F.when(candidate, same), F.lit(False))
 
 
 def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -58,46 +66,58 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
 
     Line 1 of a file gets status ``header``. ``date_text`` is the raw date
     field of every line that splits into six fields under a usable header.
+    The work is staged in named columns so that each field is trimmed and
+    matched once per line.
     """
     layouts = file_layouts(lines)
     joined = join_small(lines, layouts, "file_name", "left", max_rows=max_broadcast_rows)
-    split = joined.withColumn("fields", F.split("body", ";", -1))
+    fields = joined.withColumn("fields", F.split("body", ";", -1))
 
-    def raw(c: str) -> Column:
-        return F.get(F.col("fields"), F.col(f"pos_{c}") - 1)
-
-    shape_ok = F.coalesce(F.col("layout_ok"), F.lit(False)) & (F.size("fields") == len(SALE_COLUMNS))
+    # 1. Raw fields by the file's header positions, and the line's shape.
+    raw = fields.select(
+        "file_name", "line_no", "body", "arrived_at",
+        (F.coalesce(F.col("layout_ok"), F.lit(False)) & (F.size("fields") == len(SALE_COLUMNS))).alias("shape_ok"),
+        (F.col("line_no") == 1).alias("is_header"),
+        (is_blank("body") | _repeats_header()).alias("is_ignored"),
+        *[F.get(F.col("fields"), F.col(f"pos_{c}") - 1).alias(f"raw_{c}") for c in SALE_COLUMNS])
+
+    # 2. Trimmed text and blank flags of every field.
+    trimmed = raw.select(
+        "*",
+        *[strip_space(F.col(f"raw_{c}")).alias(f"t_{c}") for c in (*INTEGER_FIELDS, "data_venda")],
+        *[is_blank(F.col(f"raw_{c}")).alias(f"blank_{c}") for c in SALE_COLUMNS])
+
+    # 3. Typed candidates.
+    typed = trimmed.select(
+        "*",
+        *[F.when(F.col(f"t_{c}").rlike(r"^[+-]?[0-9]+$"), F.col(f"t_{c}").try_cast("bigint")).alias(f"v_{c}")
+          for c in INTEGER_FIELDS],
+        day_month_year_to_date(F.col("t_data_venda")).alias("v_data_venda"))
+
+    # 4. Status and reason from the flags.
     ints_ok = F.lit(True)
     for c in INTEGER_FIELDS:
-        ints_ok = ints_ok & _integer_ok(raw(c))
-    date_raw = raw("data_venda")
-    date_ok = is_blank(date_raw) | parse_day_month_year(date_raw).isNotNull()
-
-    repeated_header = F.coalesce(
-        F.transform(F.col("fields"), cleanse_name_col) == F.col("names"), F.lit(False))
-    header = F.col("line_no") == 1
-    ignored = is_blank("body") | repeated_header
-    reason = (F.when(header | ignored, F.lit(None).cast("string"))
-              .when(~shape_ok, F.lit("fields"))
-              .when(~ints_ok, F.lit("integer"))
+        ints_ok = ints_ok & (F.col(f"blank_{c}") | F.col(f"v_{c}").between(_INT_MIN, _INT_MAX))
+    date_ok = F.col("blank_data_venda") | F.col("v_data_venda").isNotNull()
+    reason = (F.when(F.col("is_header") | F.col("is_ignored"), F.lit(None).cast("string"))
+              .when(~F.col("shape_ok"), F.lit("fields"))
+              .when(~F.coalesce(ints_ok, F.lit(False)), F.lit("integer"))
               .when(~date_ok, F.lit("date")))
-    status = (F.when(header, F.lit(HEADER))
-              .when(ignored, F.lit(IGNORED))
-              .when(reason.isNotNull(), F.lit(REJECTED))
+    tagged = typed.withColumn("reason", reason)
+    status = (F.when(F.col("is_header"), F.lit(HEADER))
+              .when(F.col("is_ignored"), F.lit(IGNORED))
+              .when(F.col("reason").isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(KEPT)))
-
-    typed = {}
-    for c in INTEGER_FIELDS:
-        typed[c] = F.when(~is_blank(raw(c)), strip_space(raw(c)).try_cast("bigint"))
-    for c in LABEL_FIELDS:
-        typed[c] = F.when(~is_blank(raw(c)), raw(c))
-    typed["data_venda"] = F.when(~is_blank(date_raw), parse_day_month_year(date_raw))
-    kept = status == F.lit(KEPT)
-    return split.select(
-        "file_name", "line_no", "body", "arrived_at",
-        status.alias("status"), reason.alias("reason"),
-        F.when(shape_ok, date_raw).alias("date_text"),
-        *[F.when(kept, typed[c]).alias(c) for c in SALE_COLUMNS])
+    tagged = tagged.withColumn("status", status)
+
+    # 5. Output: typed values only for kept lines; empty fields are NULL.
+    kept = F.col("status") == F.lit(KEPT)
+    value = {c: F.col(f"v_{c}") for c in (*INTEGER_FIELDS, "data_venda")}
+    value.update({c: F.col(f"raw_{c}") for c in LABEL_FIELDS})
+    return tagged.select(
+        "file_name", "line_no", "body", "arrived_at", "status", "reason",
+        F.when(F.col("shape_ok"), F.col("raw_data_venda")).alias("date_text"),
+        *[F.when(kept & ~F.col(f"blank_{c}"), value[c]).alias(c) for c in SALE_COLUMNS])
 
 
 def kept_records(classified: DataFrame) -> DataFrame:
