@@ -93,3 +93,6 @@ POST_LABELS = T.StructType([
     T.StructField("annotator", T.StringType()),
     T.StructField("labeled_at", T.TimestampType()),
 ])
+
+# Rows of the continuous post export: the post id, then the exported pair.
+POST_STREAM_EXPORT = T.StructType([T.StructField("ID", T.LongType())] + POST_EXPORT.fields)
