@@ -354,3 +354,48 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = P.explode_terms(latest_posts(spark, data_dir), hashtags("full_text"))
     counts = tags.groupBy(F.col("term").alias("hashtag")).agg(F.count(F.lit(1)).alias("posts_estimate"))
     return counts.orderBy(F.col("posts_estimate").desc(), F.col("hashtag").asc()).limit(20)
+
+
+# -- sales next to mentions ---------------------------------------------------------
+
+SALES_VS_MENTIONS_BY_MONTH_SQL = f"""
+WITH p AS {LATEST_POSTS_SQL},
+     months AS (SELECT DISTINCT year(timezone('UTC', created_at)) AS ano, month(timezone('UTC', created_at)) AS mes FROM p),
+     lines AS (SELECT DISTINCT linha, lower(replace(linha, ' ', '')) AS term FROM sale_records WHERE linha IS NOT NULL),
+     sold AS (SELECT linha, year(data_venda) AS ano, month(data_venda) AS mes, count(qtd_venda) AS n
+              FROM sale_records WHERE linha IS NOT NULL GROUP BY 1, 2, 3),
+     toks AS (SELECT DISTINCT id, year(timezone('UTC', created_at)) AS ano, month(timezone('UTC', created_at)) AS mes,
+                     unnest({TOKENS_SQL}) AS term FROM p),
+     named AS (SELECT l.linha, t.ano, t.mes, count(DISTINCT t.id) AS n FROM toks t JOIN lines l USING (term) GROUP BY 1, 2, 3)
+SELECT l.linha, m.ano, m.mes, coalesce(s.n, 0) AS total_vendas, coalesce(x.n, 0) AS mention_posts
+FROM (SELECT DISTINCT linha FROM lines) l CROSS JOIN months m
+LEFT JOIN sold s ON s.linha = l.linha AND s.ano = m.ano AND s.mes = m.mes
+LEFT JOIN named x ON x.linha = l.linha AND x.ano = m.ano AND x.mes = m.mes
+"""
+
+
+def sales_vs_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's monthly sales next to the posts naming it, for months with posts.
+
+    The post months are a handful of calendar months, read as a small list
+    and laid out per line, so no line-by-month cross join is planned.
+    """
+    from ..functions.dates import month_of, year_of
+    posts = latest_posts(spark, data_dir)
+    day = utc_day("created_at")
+    months = [(r["ano"], r["mes"]) for r in posts.select(year_of(day).alias("ano"), month_of(day).alias("mes"))
+              .distinct().collect()]
+    sales = sale_records(spark, data_dir).where(F.col("linha").isNotNull())
+    terms = sales.select("linha").distinct().select("linha", search_term("linha").alias("term"))
+    month_array = F.array(*[F.struct(F.lit(a).cast("bigint").alias("ano"), F.lit(m).cast("bigint").alias("mes"))
+                            for a, m in months]) if months else F.array().cast("array<struct<ano:bigint,mes:bigint>>")
+    grid = terms.select("linha", F.explode(month_array).alias("m")).select("linha", "m.ano", "m.mes")
+    sold = (sales.select("linha", year_of("data_venda").alias("ano"), month_of("data_venda").alias("mes"), "qtd_venda")
+            .groupBy("linha", "ano", "mes").agg(F.count("qtd_venda").alias("total_vendas")))
+    toks = posts.select("id", year_of(day).alias("ano"), month_of(day).alias("mes"),
+                        F.explode(F.array_distinct(word_tokens("full_text"))).alias("term"))
+    named = (join_small(toks, terms, "term", "inner")
+             .groupBy("linha", "ano", "mes").agg(F.count_distinct("id").alias("mention_posts")))
+    out = grid.join(sold, ["linha", "ano", "mes"], "left").join(named, ["linha", "ano", "mes"], "left")
+    return out.select("linha", "ano", "mes", F.coalesce("total_vendas", F.lit(0)).alias("total_vendas"),
+                      F.coalesce("mention_posts", F.lit(0)).cast("bigint").alias("mention_posts"))

@@ -23,6 +23,7 @@ CASES = [
     (S.posts_by_country, S.POSTS_BY_COUNTRY_SQL),
     (S.post_lang_vs_profile_lang, S.POST_LANG_VS_PROFILE_LANG_SQL),
     (S.posts_by_client, S.POSTS_BY_CLIENT_SQL),
+    (S.sales_vs_mentions_by_month, S.SALES_VS_MENTIONS_BY_MONTH_SQL),
 ]
 
 
