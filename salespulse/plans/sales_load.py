@@ -401,3 +401,42 @@ WITH f AS (SELECT file_name, count(*) FILTER (WHERE line_no > 1) AS data_lines F
 SELECT layout, count(*) AS files, CAST(sum(data_lines) AS BIGINT) AS data_lines, min(file_name) AS first_file
 FROM f JOIN h USING (file_name) GROUP BY layout
 """
+
+
+# -- script-style load straight from delimited files --------------------------------
+
+def _typed_from_csv(df: DataFrame) -> DataFrame:
+    """Staging types for a frame read with a header: names squashed, dates day-first."""
+    from ..functions.dates import parse_day_month_year
+    from ..functions.names import squash_column_names
+    df = squash_column_names(df)
+    df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
+    date = F.col("data_venda")
+    if dict(df.dtypes).get("data_venda") == "string":
+        date = F.when(~is_blank("data_venda"), parse_day_month_year("data_venda"))
+    return df.select(*[F.col(c).try_cast("bigint").alias(c) for c in ("id_marca",)],
+                     "marca", F.col("id_linha").try_cast("bigint").alias("id_linha"), "linha",
+                     date.cast("date").alias("data_venda"), F.col("qtd_venda").try_cast("bigint").alias("qtd_venda"))
+
+
+def job_script_load(spark: SparkSession, paths: list[str], table: str, autodetect: bool = False,
+                    sep: str = ";") -> list[dict]:
+    """Load files one after another (first overwrites, the rest append), then dedup in place.
+
+    Each file is read with its own header, by name, so reordered columns are
+    safe. Returns the audit of every write, each counted after the write.
+    """
+    from ..sources.files import scan_csv_autodetect, scan_csv_header
+    read = scan_csv_autodetect if autodetect else scan_csv_header
+    audit = []
+    for step, path in enumerate(paths, start=1):
+        batch = _typed_from_csv(read(spark, path, sep)).to(SALE_RECORD)
+        (write_overwrite if step == 1 else write_append)(batch, table)
+        rows, cols = table_size(spark, table)
+        audit.append({"step": step, "year": None, "action": "overwrite" if step == 1 else "append",
+                      "table_rows": rows, "table_columns": cols})
+    rewrite_in_place(spark, table, dedup_by_sale_key)
+    rows, cols = table_size(spark, table)
+    audit.append({"step": len(audit) + 1, "year": None, "action": "dedup", "table_rows": rows,
+                  "table_columns": cols})
+    return audit

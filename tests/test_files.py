@@ -78,3 +78,47 @@ def test_posts_json_round_trip(spark, tmp_path):
     posts.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
     back = files.scan_posts(spark, out)
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
+
+
+def test_script_load_appends_then_dedups_in_place(spark, tmp_path):
+    from salespulse.plans.sales_load import job_script_load
+    from salespulse.plans.workspace import fresh_namespace
+    # Only well-formed made-up files here: the script-style load has no reject step.
+    good = [Y2017, Y2018.replace("2;BETA;3;CORPO E BANHO;20/06/2018;\r\n", "")]
+    paths = []
+    for i, text in enumerate(good):
+        p = tmp_path / f"g{i}.csv"
+        p.write_bytes(text.encode("utf-8"))
+        paths.append(str(p))
+    db, _ = fresh_namespace(spark, "script_load")
+    audit = job_script_load(spark, paths, f"{db}.staging", autodetect=True)
+    assert [a["table_rows"] for a in audit] == [3, 6, 3]
+    assert all(a["table_columns"] == 6 for a in audit)
+    assert spark.table(f"{db}.staging").where("marca = 'BETA'").count() == 1
+
+
+def test_failed_rewrite_keeps_the_old_table(spark):
+    import pytest
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import rewrite_in_place, write_overwrite
+    db, _ = fresh_namespace(spark, "rewrite")
+    write_overwrite(spark.createDataFrame([(1,), (2,)], "n int"), f"{db}.t")
+
+    def broken(df):
+        return df.selectExpr("n", "raise_error('made-up failure') AS boom")
+
+    with pytest.raises(Exception):
+        rewrite_in_place(spark, f"{db}.t", broken)
+    assert sorted(r["n"] for r in spark.table(f"{db}.t").collect()) == [1, 2]
+
+
+def test_overwrite_then_appends_audit(spark):
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import table_size, write_append, write_overwrite
+    db, _ = fresh_namespace(spark, "audit")
+    sizes = []
+    for i, n in enumerate([3, 4, 6]):
+        df = spark.range(n).toDF("n")
+        (write_overwrite if i == 0 else write_append)(df, f"{db}.t")
+        sizes.append(table_size(spark, f"{db}.t")[0])
+    assert sizes == [3, 7, 13]
