@@ -14,7 +14,7 @@ CLEANING = [
     ("RTTT rt", " rt", 3),
     ("ana@example.com ok", "ana ok", 6),
     ("a\nb\r\nc", "a b\r c", 6),
-    ("@ana oi", " oi", 3),
+    ("@ana\u00a0oi", "\u00a0oi", 3),
     ("@RT oi", "@ oi", 4),
     ("htRTtp://x y", " y", 2),
     ("http https httpd HTTP://X", "http   HTTP://X", 15),
