@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import SPACE
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -15,38 +14,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Unicode White_Space code points plus the information separators U+001C..U+001F,
+# as (first, last) ranges in code-point order: the set a Python str.isspace() accepts.
+_WHITE_SPACE_RANGES = [(0x09, 0x0D), (0x1C, 0x1F), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0),
+                       (0x1680, 0x1680), (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F),
+                       (0x205F, 0x205F), (0x3000, 0x3000)]
+WHITE_SPACE = "".join(chr(c) for lo, hi in _WHITE_SPACE_RANGES for c in range(lo, hi + 1))
+
+
 def strip_space(c) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), "(?U)^" + SPACE + "+|" + SPACE + "+$", "")
+    """Remove white space at both ends (a character-set trim, no pattern matching)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
     """True for an empty or all-white-space string."""
-    return _col(c).rlike("(?U)^" + SPACE + "*$")
+    return strip_space(c) == F.lit("")
 
 
-def day_month_year_to_date(s) -> Column:
-    """DATE from already trimmed ``d/M/yyyy`` text; NULL unless a real calendar date.
-
-    The form is checked with one pattern, the parts are split out and the
-    day is checked against the month's last day before ``make_date`` runs.
-    """
-    s = _col(s)
-    parts = F.split(s, "/")
-    d, m, y = (F.get(parts, i).try_cast("int") for i in range(3))
-    first = F.make_date(y, m, F.lit(1))
-    valid = (s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$") & y.between(1, 9999) & m.between(1, 12)
-             & (d >= 1))
-    return F.when(valid, F.when(d <= F.dayofmonth(F.last_day(first)), F.make_date(y, m, d)))
+DAY_MONTH_YEAR = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$"
 
 
 def parse_day_month_year(c) -> Column:
     """Parse ``d/M/yyyy`` text (one or two digit day and month) to a DATE.
 
     Surrounding white space is allowed. Text in another form or naming an
-    impossible date such as 31/02/2019 gives NULL.
+    impossible date such as 31/02/2019 gives NULL. The column is read once:
+    one pattern both checks the form and extracts the date text.
     """
-    return day_month_year_to_date(strip_space(c))
+    text = F.regexp_extract(strip_space(c), DAY_MONTH_YEAR, 1)
+    # try_to_date pays for an internal exception on text it cannot parse; skip the empty case.
+    return F.when(text != F.lit(""), F.try_to_date(text, "d/M/yyyy"))
 
 
 def utc_day(ts) -> Column:

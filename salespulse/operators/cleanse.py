@@ -21,15 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import day_month_year_to_date, is_blank, strip_space
+from ..functions.dates import is_blank, parse_day_month_year, strip_space
 from ..functions.names import cleanse_name_col
 from ..schemas import SALE_COLUMNS
-from ..session import DEFAULT_BROADCAST_ROWS, join_small
+from ..session import DEFAULT_BROADCAST_ROWS, join_small, spread_for_cpu
 
 HEADER, KEPT, REJECTED, IGNORED = "header", "kept", "rejected", "ignored"
 INTEGER_FIELDS = ("id_marca", "id_linha", "qtd_venda")
 LABEL_FIELDS = ("marca", "linha")
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -61,16 +60,30 @@ def _repeats_header():
     return F.coalesce(F.when(candidate, same), F.lit(False))
 
 
+def integer_value(raw) -> "F.Column":
+    """A 32-bit decimal integer with optional sign and surrounding white space, else NULL.
+
+    The pattern check comes first: ``try_cast`` is exact but pays for an
+    internal exception on text it cannot parse, and would also drop control
+    characters at the ends.
+    """
+    t = strip_space(raw)
+    return F.when(t.rlike(r"^[+-]?[0-9]{1,10}$"), t.try_cast("int"))
+
+
 def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Tag every line with its status, reason and typed values.
 
     Line 1 of a file gets status ``header``. ``date_text`` is the raw date
     field of every line that splits into six fields under a usable header.
-    The work is staged in named columns so that each field is trimmed and
-    matched once per line.
+
+    Each field test is one pattern match whose result is referenced once in
+    ``status``. Catalyst pushes filters on ``status`` below these projections
+    and inlines them, so single references keep a filtered read as cheap as
+    a full classification.
     """
     layouts = file_layouts(lines)
-    joined = join_small(lines, layouts, "file_name", "left", max_rows=max_broadcast_rows)
+    joined = join_small(spread_for_cpu(lines), layouts, "file_name", "left", max_rows=max_broadcast_rows)
     fields = joined.withColumn("fields", F.split("body", ";", -1))
 
     # 1. Raw fields by the file's header positions, and the line's shape.
@@ -81,43 +94,34 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
         (is_blank("body") | _repeats_header()).alias("is_ignored"),
         *[F.get(F.col("fields"), F.col(f"pos_{c}") - 1).alias(f"raw_{c}") for c in SALE_COLUMNS])
 
-    # 2. Trimmed text and blank flags of every field.
-    trimmed = raw.select(
+    # 2. One test per field: blank, or a valid integer / date.
+    blank = {c: is_blank(F.col(f"raw_{c}")) for c in SALE_COLUMNS}
+    flags = raw.select(
         "*",
-        *[strip_space(F.col(f"raw_{c}")).alias(f"t_{c}") for c in (*INTEGER_FIELDS, "data_venda")],
-        *[is_blank(F.col(f"raw_{c}")).alias(f"blank_{c}") for c in SALE_COLUMNS])
+        *[(blank[c] | integer_value(F.col(f"raw_{c}")).isNotNull()).alias(f"ok_{c}") for c in INTEGER_FIELDS],
+        (blank["data_venda"] | parse_day_month_year(F.col("raw_data_venda")).isNotNull()).alias("ok_data_venda"))
 
-    # 3. Typed candidates.
-    typed = trimmed.select(
-        "*",
-        *[F.when(F.col(f"t_{c}").rlike(r"^[+-]?[0-9]+$"), F.col(f"t_{c}").try_cast("bigint")).alias(f"v_{c}")
-          for c in INTEGER_FIELDS],
-        day_month_year_to_date(F.col("t_data_venda")).alias("v_data_venda"))
-
-    # 4. Status and reason from the flags.
-    ints_ok = F.lit(True)
-    for c in INTEGER_FIELDS:
-        ints_ok = ints_ok & (F.col(f"blank_{c}") | F.col(f"v_{c}").between(_INT_MIN, _INT_MAX))
-    date_ok = F.col("blank_data_venda") | F.col("v_data_venda").isNotNull()
-    reason = (F.when(F.col("is_header") | F.col("is_ignored"), F.lit(None).cast("string"))
-              .when(~F.col("shape_ok"), F.lit("fields"))
-              .when(~F.coalesce(ints_ok, F.lit(False)), F.lit("integer"))
-              .when(~date_ok, F.lit("date")))
-    tagged = typed.withColumn("reason", reason)
+    # 3. Status from single-use flags; the reason only matters for rejected lines.
+    ints_ok = F.col("ok_id_marca") & F.col("ok_id_linha") & F.col("ok_qtd_venda")
     status = (F.when(F.col("is_header"), F.lit(HEADER))
               .when(F.col("is_ignored"), F.lit(IGNORED))
-              .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-              .otherwise(F.lit(KEPT)))
-    tagged = tagged.withColumn("status", status)
+              .when(F.col("shape_ok") & ints_ok & F.col("ok_data_venda"), F.lit(KEPT))
+              .otherwise(F.lit(REJECTED)))
+    reason = (F.when(F.col("status") != F.lit(REJECTED), F.lit(None).cast("string"))
+              .when(~F.col("shape_ok"), F.lit("fields"))
+              .when(~ints_ok, F.lit("integer"))
+              .otherwise(F.lit("date")))
+    tagged = flags.withColumn("status", status).withColumn("reason", reason)
 
-    # 5. Output: typed values only for kept lines; empty fields are NULL.
+    # 4. Output: typed values only for kept lines; empty fields are NULL.
     kept = F.col("status") == F.lit(KEPT)
-    value = {c: F.col(f"v_{c}") for c in (*INTEGER_FIELDS, "data_venda")}
-    value.update({c: F.col(f"raw_{c}") for c in LABEL_FIELDS})
+    value = {c: integer_value(F.col(f"raw_{c}")).cast("bigint") for c in INTEGER_FIELDS}
+    value["data_venda"] = parse_day_month_year(F.col("raw_data_venda"))
+    value.update({c: F.when(~blank[c], F.col(f"raw_{c}")) for c in LABEL_FIELDS})
     return tagged.select(
         "file_name", "line_no", "body", "arrived_at", "status", "reason",
         F.when(F.col("shape_ok"), F.col("raw_data_venda")).alias("date_text"),
-        *[F.when(kept & ~F.col(f"blank_{c}"), value[c]).alias(c) for c in SALE_COLUMNS])
+        *[F.when(kept, value[c]).alias(c) for c in SALE_COLUMNS])
 
 
 def kept_records(classified: DataFrame) -> DataFrame:

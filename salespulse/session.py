@@ -63,3 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when the scan yields fewer splits.
+
+    Row-by-row parsing is CPU bound. A large input already has many more
+    splits than cores and is left alone (no shuffle); a small file with one
+    or two row groups would otherwise be parsed by one or two tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
