@@ -177,7 +177,7 @@ def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, root))
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------
+# -- equivalent SQL (DuckDB dialect) ---------------------------------------------------
 
 POSTS_UPSERT_LATEST_SQL = """
 SELECT id, full_text, created_at, favorite_count, retweet_count, fetched_at,

@@ -269,7 +269,7 @@ def late_sales_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.groupBy("file_name", "file_year", "sale_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# -- reference SQL (DuckDB dialect, over a view named sales_csv_lines) ----------
+# -- equivalent SQL (DuckDB dialect, over a view named sales_csv_lines) ----------
 
 # Unicode white space plus U+001C..U+001F, in RE2 syntax.
 _WS = r"[\t\n\x0b\f\r\x{85}\p{Z}\x{1c}-\x{1f}]"

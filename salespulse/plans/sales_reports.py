@@ -1,7 +1,7 @@
 """Reports over the sales staging table (``sale_records``).
 
 Every total is a count of rows with a non-null quantity; labels are grouped
-exactly as stored. Each report has a reference SQL text (DuckDB dialect, over a
+exactly as stored. Each report has a equivalent SQL text (DuckDB dialect, over a
 view named ``sale_records``) that states the same result for tests.
 """
 

@@ -1,7 +1,7 @@
 """Queries over the social-post archive: cleaning, search, export and activity.
 
 Most queries see one row per post id, the copy fetched last. Each
-deterministic query has reference SQL (DuckDB dialect, over a view named
+deterministic query has equivalent SQL (DuckDB dialect, over a view named
 ``post_archive`` and, where needed, ``sale_records``).
 """
 
@@ -26,7 +26,7 @@ LANG = "pt"
 LIMIT = 50
 POST_TABLE = "tweets_extract"
 
-# Unicode white space plus U+001C..U+001F, in RE2 syntax, for the reference SQL.
+# Unicode white space plus U+001C..U+001F, in RE2 syntax, for the equivalent SQL.
 _WS = r"[\t\n\x0b\f\r\x{85}\p{Z}\x{1c}-\x{1f}]"
 _NON_WS = r"[^\t\n\x0b\f\r\x{85}\p{Z}\x{1c}-\x{1f}]"
 LATEST_POSTS_SQL = """(SELECT * FROM post_archive

@@ -1,4 +1,4 @@
-"""Sales load and diagnostics against reference SQL, plus load laws."""
+"""Sales load and diagnostics against equivalent SQL, plus load laws."""
 
 import pytest
 from pyspark.sql import functions as F

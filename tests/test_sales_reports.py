@@ -1,4 +1,4 @@
-"""Sales reports against their reference SQL on the delivered and the odd tables."""
+"""Sales reports against their equivalent SQL on the delivered and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Post queries against reference SQL on the delivered and the odd tables."""
+"""Post queries against equivalent SQL on the delivered and the odd tables."""
 
 import pytest
 
