@@ -138,3 +138,31 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def cleanse_records(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Kept records over all files, one row per distinct combination of the six values."""
     return kept_records(classify_lines(lines, max_broadcast_rows)).distinct()
+
+
+def parse_delimited(df: DataFrame, col: str, header: str, sep: str = ";") -> DataFrame:
+    """Split a text column into string fields named by a header line, which is consumed.
+
+    For a plain one-column read of a delimited file (``scan_text_lines``): the
+    header's names are cleansed, lines that cleanse to the header are dropped,
+    and ``_corrupt`` holds the lines that do not have as many fields as the
+    header (their fields are NULL). The text column itself is dropped.
+    """
+    from ..functions.names import cleanse_name
+    names = [cleanse_name(n) for n in header.split(sep)]
+    fields = F.split(F.col(col), _quote_sep(sep), -1)
+    repeated = F.transform(fields, cleanse_name_col) == F.array(*[F.lit(n) for n in names])
+    has_digit = any(ch.isdigit() for n in names for ch in n)
+    candidate = F.lit(True) if has_digit else ~F.col(col).rlike("[0-9]")
+    body = df.where(~F.coalesce(F.when(candidate, repeated), F.lit(False)))
+    split = body.withColumn("_f", F.split(F.col(col), _quote_sep(sep), -1))
+    whole = F.size("_f") == len(names)
+    return split.select(
+        *[c for c in df.columns if c != col],
+        *[F.when(whole, F.get(F.col("_f"), i)).alias(n) for i, n in enumerate(names)],
+        F.when(~whole, F.col(col)).alias("_corrupt"))
+
+
+def _quote_sep(sep: str) -> str:
+    import re
+    return re.escape(sep)

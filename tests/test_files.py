@@ -122,3 +122,17 @@ def test_overwrite_then_appends_audit(spark):
         (write_overwrite if i == 0 else write_append)(df, f"{db}.t")
         sizes.append(table_size(spark, f"{db}.t")[0])
     assert sizes == [3, 7, 13]
+
+
+def test_parse_delimited_consumes_header(spark, tmp_path):
+    from salespulse.operators.cleanse import parse_delimited
+    p = tmp_path / "v.csv"
+    p.write_bytes(Y2019.encode("utf-8"))
+    lines = files.scan_text_lines(spark, str(p))
+    header = lines.first()["body"]
+    parsed = parse_delimited(lines, "body", header)
+    assert parsed.columns == ["id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda", "_corrupt"]
+    rows = parsed.collect()
+    assert len(rows) == 9
+    assert [r["_corrupt"] for r in rows if r["_corrupt"]] == ["1;ALFA;1"]
+    assert rows[0]["qtd_venda"] == "100"
