@@ -17,7 +17,7 @@ from ..functions.names import cleanse_name_col, squash_name_col
 from ..operators.cleanse import (KEPT, REJECTED, IGNORED, classify_lines, file_layouts,
                                  kept_records, rejected_lines)
 from ..operators.dedup import dedup_by_sale_key
-from ..operators.summaries import all_summaries, stack_summaries
+from ..operators.summaries import finest_counts, rollup, stack_summaries
 from ..schemas import SALE_COLUMNS, SALE_RECORD
 from ..session import DEFAULT_BROADCAST_ROWS, fits
 from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append,
@@ -58,13 +58,20 @@ def job_cleanse_load(lines: DataFrame, table: str, quarantine: str | None = None
 
 def job_build_summaries(spark: SparkSession, source_table: str, namespace: str,
                         location: str | None = None) -> dict[str, str]:
-    """Rebuild the four summary tables from the staging table, each in full."""
+    """Rebuild the four summary tables from the staging table, each in full.
+
+    The staging table is scanned once: the four tables are roll-ups of one
+    finest-grain count, whose size is set by the number of labels and months,
+    not by the number of sales, so it is kept in memory between the writes.
+    """
     create_namespace(spark, namespace, location)
+    fine = finest_counts(spark.table(source_table)).persist()
     written = {}
-    for name, df in all_summaries(spark.table(source_table)).items():
+    for name in SUMMARY_TABLES:
         target = f"{namespace}.{SUMMARY_TABLES[name]}"
-        write_overwrite(df, target)
+        write_overwrite(rollup(fine, name), target)
         written[name] = target
+    fine.unpersist()
     return written
 
 
@@ -440,3 +447,13 @@ def job_script_load(spark: SparkSession, paths: list[str], table: str, autodetec
     audit.append({"step": len(audit) + 1, "year": None, "action": "dedup", "table_rows": rows,
                   "table_columns": cols})
     return audit
+
+SALES_SUMMARIES_BUILD_SQL = """
+SELECT 'mes_ano' AS summary, NULL::VARCHAR AS marca, NULL::VARCHAR AS linha, year(data_venda) AS ano,
+       month(data_venda) AS mes, count(qtd_venda) AS total_vendas FROM sale_records GROUP BY 4, 5
+UNION ALL SELECT 'marca_linha', marca, linha, NULL::BIGINT, NULL::BIGINT, count(qtd_venda) FROM sale_records GROUP BY 2, 3
+UNION ALL SELECT 'marca_ano_mes', marca, NULL, year(data_venda), month(data_venda), count(qtd_venda)
+          FROM sale_records GROUP BY 2, 4, 5
+UNION ALL SELECT 'linha_ano_mes', NULL, linha, year(data_venda), month(data_venda), count(qtd_venda)
+          FROM sale_records GROUP BY 3, 4, 5
+"""
