@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,39 +133,50 @@ POST_TABLE_COLUMNS = ["id", "full_text", "created_at", "favorite_count", "retwee
                       "is_repost"]
 
 
-def _fs(spark: SparkSession, path: str):
+PARTITION = "created_month"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed snapshot of a versioned table, or None."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    done = [s.getPath().getName() for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("v=")
-            and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return f"{root}/{max(done)}" if done else None
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "id",
-                  version: str = "fetched_at") -> str:
-    """Merge a batch into a table keyed by ``key``, keeping the row with the latest ``version``.
-
-    An incoming row replaces the stored one only when its version is later; new
-    keys are inserted. Each merge commits a new snapshot folder (the previous
-    one stays readable until the new one is complete), so merging a batch
-    twice, or in another order, gives the same table.
+                  version: str = "fetched_at", created: str = "created_at") -> None:
+    """Merge a batch into a post table keyed by ``key``, keeping the latest ``version``.
+
+    The table is partitioned by the UTC month of ``created`` (fixed for a
+    post), and a day's deliveries concern recently created posts, so a merge
+    reads and rewrites only the months its batch touches. The merged months
+    are staged first and then swapped in by dynamic partition overwrite; a
+    merge that fails part-way can simply be repeated. An incoming row wins
+    only with a later version, so merging twice or in another order gives the
+    same table.
     """
-    current = current_version(spark, root)
-    merged = batch if current is None else spark.read.parquet(current).unionByName(batch)
+    batch = batch.withColumn(PARTITION, F.date_format(utc_day(created), "yyyy-MM"))
+    merged = batch
+    if _exists(spark, root):
+        months = batch.select(PARTITION).distinct()
+        held = spark.read.parquet(root).join(F.broadcast(months), PARTITION, "left_semi")
+        merged = held.unionByName(batch)
     winners = keep_first(merged, [key], [F.col(version).desc()])
-    number = 1 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    target = f"{root}/v={number:08d}"
-    winners.write.mode("overwrite").parquet(target)
-    return target
+    staging = f"{root}__staging_{uuid.uuid4().hex[:12]}"
+    winners.write.partitionBy(PARTITION).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").partitionBy(PARTITION)
+     .option("partitionOverwriteMode", "dynamic").parquet(root))
+    _remove_own_folder(spark, staging)
+
+
+def read_post_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(root).drop(PARTITION)
 
 
 def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +187,7 @@ def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     days = [r["_day"] for r in posts.select("_day").distinct().orderBy("_day").collect()]
     for day in days:
         upsert_latest(spark, root, posts.where(F.col("_day") == F.lit(day)).drop("_day"))
-    return spark.read.parquet(current_version(spark, root))
+    return read_post_table(spark, root).select(*POST_TABLE_COLUMNS)
 
 
 # -- equivalent SQL (DuckDB dialect) ---------------------------------------------------

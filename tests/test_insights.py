@@ -87,11 +87,14 @@ def test_upsert_latest_matches_sql(spark):
 
 
 def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
-    rows = [(1, "a", 10), (1, "b", 30), (2, "c", 20), (1, "c", 20), (3, None, 5)]
-    df = spark.createDataFrame(rows, "id long, txt string, fetched_at long")
+    import datetime as dt
+    nov, dec = dt.datetime(2019, 11, 30, 23), dt.datetime(2019, 12, 1, 1)
+    rows = [(1, "a", nov, 10), (1, "b", nov, 30), (2, "c", dec, 20), (1, "c", nov, 20), (3, None, dec, 5)]
+    df = spark.createDataFrame(rows, "id long, txt string, created_at timestamp, fetched_at long")
     batches = [df.where(F.col("fetched_at") >= 20), df.where(F.col("fetched_at") < 20)]
-    root = str(tmp_path / "t")
-    for b in batches + batches[:1]:
-        I.upsert_latest(spark, root, b)
-    got = sorted(tuple(r) for r in spark.read.parquet(I.current_version(spark, root)).collect())
-    assert got == [(1, "b", 30), (2, "c", 20), (3, None, 5)]
+    for order in (batches + batches[:1], batches[::-1]):
+        root = str(tmp_path / f"t{len(order)}")
+        for b in order:
+            I.upsert_latest(spark, root, b)
+        got = sorted((r["id"], r["txt"], r["fetched_at"]) for r in I.read_post_table(spark, root).collect())
+        assert got == [(1, "b", 30), (2, "c", 20), (3, None, 5)]
