@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WORD_RUN
 
-SENTIMENTS = ["negativo", "neutro", "positivo"]
 TOKEN = WORD_RUN + r"|\p{So}"
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import mention_handles
 from ..operators import graph as G
-from ..operators import posts as P
 from .social import latest_posts
 
 
@@ -45,5 +44,3 @@ def author_repost_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = G.pagerank(nodes, edges)
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
-
-__all__ = ["repost_chain_roots", "mention_graph_components", "author_repost_rank", "P"]

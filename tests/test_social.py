@@ -4,7 +4,7 @@ import pytest
 
 from salespulse.plans import social as S
 
-from .conftest import assert_same, dataset, rows_of, sql_rows
+from .conftest import assert_same, dataset
 
 CASES = [
     (S.post_text_cleaning, S.POST_TEXT_CLEANING_SQL),
