@@ -136,3 +136,19 @@ def test_parse_delimited_consumes_header(spark, tmp_path):
     assert len(rows) == 9
     assert [r["_corrupt"] for r in rows if r["_corrupt"]] == ["1;ALFA;1"]
     assert rows[0]["qtd_venda"] == "100"
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    # Made-up file of numbered lines, read in splits of a few bytes each.
+    body = "".join(f"line {i:04d}\n" for i in range(1, 401))
+    p = tmp_path / "vendas_2019_big.csv"
+    p.write_bytes(body.encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = files.scan_sales_files(spark, str(p))
+        assert lines.rdd.getNumPartitions() > 5
+        got = sorted((r["line_no"], r["body"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"line {i:04d}") for i in range(1, 401)]
