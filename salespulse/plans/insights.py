@@ -165,7 +165,7 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
     merged = batch
     if _exists(spark, root):
         months = batch.select(PARTITION).distinct()
-        held = spark.read.parquet(root).join(F.broadcast(months), PARTITION, "left_semi")
+        held = join_small(spark.read.parquet(root), months, PARTITION, "left_semi")
         merged = held.unionByName(batch)
     winners = keep_first(merged, [key], [F.col(version).desc()])
     staging = f"{root}__staging_{uuid.uuid4().hex[:12]}"

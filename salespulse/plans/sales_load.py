@@ -457,3 +457,27 @@ UNION ALL SELECT 'marca_ano_mes', marca, NULL, year(data_venda), month(data_vend
 UNION ALL SELECT 'linha_ano_mes', NULL, linha, year(data_venda), month(data_venda), count(qtd_venda)
           FROM sale_records GROUP BY 3, 4, 5
 """
+
+
+FILE_ARRIVAL_DELAY_SQL = f"""
+SELECT file_name, min(arrived_at) AS arrived_at, count(*) FILTER (WHERE status = 'kept') AS kept,
+       min(data_venda) AS first_sale, max(data_venda) AS last_sale,
+       CAST(date_diff('day', max(data_venda), CAST(timezone('UTC', min(arrived_at)) AS DATE)) AS INTEGER) AS delay_days
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name
+"""
+
+
+def file_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each delivered file arrived: its sale-date span and days from last sale to arrival.
+
+    Counts kept lines; dates come from kept lines with a date. A file that
+    arrives long after its last sale points at a delayed or resent delivery.
+    """
+    from ..functions.dates import utc_day
+    c = classify_lines(sales_lines(spark, data_dir))
+    kept = F.col("status") == KEPT
+    out = c.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.when(kept, 1)).alias("kept"),
+        F.min("data_venda").alias("first_sale"), F.max("data_venda").alias("last_sale"))
+    delay = F.datediff(utc_day("arrived_at"), F.col("last_sale")).cast("int")
+    return out.withColumn("delay_days", delay)

@@ -222,6 +222,24 @@ def brand_share_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("share", share.cast("double"))
 
 
+LINE_SHARE_OF_MONTH_SQL = """
+SELECT linha, ano, mes, total_vendas, month_total,
+       CASE WHEN month_total = 0 THEN NULL ELSE total_vendas / month_total END AS share
+FROM (SELECT *, CAST(sum(total_vendas) OVER (PARTITION BY ano, mes) AS BIGINT) AS month_total
+      FROM (SELECT linha, year(data_venda) AS ano, month(data_venda) AS mes, count(qtd_venda) AS total_vendas
+            FROM sale_records WHERE data_venda IS NOT NULL GROUP BY 1, 2, 3))
+"""
+
+
+def line_share_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's share of all sales in each month (labels as stored)."""
+    counts = _dated_line_counts(_sales(spark, data_dir))
+    month_total = F.sum("total_vendas").over(Window.partitionBy("ano", "mes")).cast("bigint")
+    out = counts.withColumn("month_total", month_total)
+    share = F.when(F.col("month_total") != 0, F.col("total_vendas") / F.col("month_total"))
+    return out.withColumn("share", share.cast("double"))
+
+
 LINE_MONTH_OVER_MONTH_SQL = """
 WITH c AS (SELECT linha, year(data_venda) AS ano, month(data_venda) AS mes,
                   year(data_venda) * 12 + month(data_venda) - 1 AS idx, count(qtd_venda) AS total_vendas

@@ -17,6 +17,7 @@ CASES = [
     (L.sales_header_names, L.SALES_HEADER_NAMES_SQL),
     (L.sales_file_header_layouts, L.SALES_FILE_HEADER_LAYOUTS_SQL),
     (L.sales_summaries_build, L.SALES_SUMMARIES_BUILD_SQL),
+    (L.file_arrival_delay, L.FILE_ARRIVAL_DELAY_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (R.top_line_in_month, R.TOP_LINE_IN_MONTH_SQL),
     (R.search_terms_for_month, R.SEARCH_TERMS_FOR_MONTH_SQL),
     (R.brand_share_of_month, R.BRAND_SHARE_OF_MONTH_SQL),
+    (R.line_share_of_month, R.LINE_SHARE_OF_MONTH_SQL),
     (R.line_month_over_month, R.LINE_MONTH_OVER_MONTH_SQL),
     (R.brand_year_over_year, R.BRAND_YEAR_OVER_YEAR_SQL),
     (R.brand_cumulative_by_month, R.BRAND_CUMULATIVE_BY_MONTH_SQL),
