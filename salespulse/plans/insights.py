@@ -180,13 +180,21 @@ def read_post_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive day by day of fetch time into a post table keyed by id."""
+    """Merge the archive day by day of fetch time into a post table keyed by id.
+
+    Each day's batch is a ``fetched_at`` range, which reaches the Parquet scan;
+    the archive is roughly in fetch order, so row-group statistics skip most
+    of it.
+    """
+    import datetime as dt
     root = f"{work_dir(spark, 'posts_upsert')}/posts"
-    posts = post_archive(spark, data_dir).select(
-        *POST_TABLE_COLUMNS[:-1], P.is_repost().alias("is_repost"), utc_day("fetched_at").alias("_day"))
-    days = [r["_day"] for r in posts.select("_day").distinct().orderBy("_day").collect()]
+    archive = post_archive(spark, data_dir)
+    days = [r["d"] for r in archive.select(utc_day("fetched_at").alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        upsert_latest(spark, root, posts.where(F.col("_day") == F.lit(day)).drop("_day"))
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        batch = archive.where((F.col("fetched_at") >= F.lit(start))
+                              & (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1))))
+        upsert_latest(spark, root, batch.select(*POST_TABLE_COLUMNS[:-1], P.is_repost().alias("is_repost")))
     return read_post_table(spark, root).select(*POST_TABLE_COLUMNS)
 
 
