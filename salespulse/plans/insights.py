@@ -164,8 +164,9 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
     batch = batch.withColumn(PARTITION, F.date_format(utc_day(created), "yyyy-MM"))
     merged = batch
     if _exists(spark, root):
-        months = batch.select(PARTITION).distinct()
-        held = join_small(spark.read.parquet(root), months, PARTITION, "left_semi")
+        # A month string per calendar month the batch touches: a handful of values.
+        months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        held = spark.read.parquet(root).where(F.col(PARTITION).isin(months))
         merged = held.unionByName(batch)
     winners = keep_first(merged, [key], [F.col(version).desc()])
     staging = f"{root}__staging_{uuid.uuid4().hex[:12]}"
