@@ -417,7 +417,7 @@ def _typed_from_csv(df: DataFrame) -> DataFrame:
     from ..functions.dates import parse_day_month_year
     from ..functions.names import squash_column_names
     df = squash_column_names(df)
-    df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
+    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     date = F.col("data_venda")
     if dict(df.dtypes).get("data_venda") == "string":
         date = F.when(~is_blank("data_venda"), parse_day_month_year("data_venda"))

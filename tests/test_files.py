@@ -11,7 +11,7 @@ from salespulse.operators.summaries import sales_by_line_month
 from salespulse.sources import files
 
 # Made-up sales files: a byte-order mark, CRLF line ends and a stray header space.
-Y2017 = ("﻿ID_MARCA;MARCA;ID_LINHA;LINHA;DATA_VENDA;QTD_VENDA\n"
+Y2017 = ("\ufeffID_MARCA;MARCA;ID_LINHA;LINHA;DATA_VENDA;QTD_VENDA\n"
          "1;ALFA;1;CABELOS;05/01/2017;10\n1;ALFA;1;CABELOS;05/01/2017;10\n"
          "1;ALFA;2;PERFUMARIA;01/02/2017;3\n")
 Y2018 = ("ID_MARCA;MARCA;ID_LINHA;LINHA;DATA_VENDA;QTD_VENDA\r\n"
@@ -56,7 +56,7 @@ def test_text_lines_keep_headers(spark, tmp_path):
 def test_script_readers_infer_types(spark, tmp_path):
     path = _write(tmp_path)[0]
     df = squash_column_names(files.scan_csv_autodetect(spark, path))
-    assert df.columns == ["﻿id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"] or \
+    assert df.columns == ["\ufeffid_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"] or \
         df.columns == ["id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"]
     assert dict(df.dtypes)["qtd_venda"] == "int"
     assert files.scan_csv_header(spark, path).count() == 3

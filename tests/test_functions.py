@@ -63,7 +63,7 @@ def test_utc_day_and_hour(spark):
 
 
 @pytest.mark.parametrize("raw,cleansed,squashed", [
-    ("﻿ID_MARCA", "id_marca", "﻿id_marca"),
+    ("\ufeffID_MARCA", "id_marca", "\ufeffid_marca"),
     ("ID_MARCA ", "id_marca", "id_marca"),
     ("Data Venda", "data_venda", "datavenda"),
     ("qtd-venda", "qtd_venda", "qtd-venda"),
@@ -79,3 +79,36 @@ def test_colliding_names_raise(spark):
     df = spark.createDataFrame([(1, 2)], "`a b` int, `a_b` int")
     with pytest.raises(ValueError):
         names.cleanse_column_names(df)
+
+
+def _clean_python(t):
+    """The cleaning rules in plain Python: its \\s is Unicode white space plus U+001C..U+001F."""
+    import re
+    t = re.sub(r"RT+", "", t)
+    t = re.sub(r"@\S+", "", t)
+    t = re.sub(r"http\S+", "", t)
+    return t.replace("\n", " ")
+
+
+def test_clean_text_matches_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up texts built from pieces that exercise every rule and every kind of white space.
+    pieces = st.sampled_from(["RT", "RTT", "T", "R", "@", "@ana", "http", "https://x.y/z", "a", "ção",
+                              "\U0001F600", " ", "\n", "\r", "\t", "\u00a0", "\u2003", "\u202f", "\u3000",
+                              "\x1c", "\x1f", "\x85", "\u200b", "\ufeff", "\u2028", "x@y.com", "#tag"])
+    texts = st.lists(pieces, max_size=25).map("".join)
+    seen = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(texts)
+    def collect(t):
+        seen.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in seen], "t string")
+    got = [r[0] for r in df.select(text.clean_text("t")).collect()]
+    assert got == [_clean_python(t) for t in seen]
+    lengths = [r[0] for r in df.select(text.text_length(text.clean_text("t"))).collect()]
+    assert lengths == [len(_clean_python(t)) for t in seen]
