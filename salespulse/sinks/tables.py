@@ -60,22 +60,22 @@ def write_with_schema(df: DataFrame, table: str, schema: T.StructType) -> None:
 
 
 def recreate_typed_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Drop a table if present and create it empty with the declared schema."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.createDataFrame([], schema).write.format(FORMAT).saveAsTable(table)
+    """Make ``table`` an empty table with the declared schema (rows and schema replaced)."""
+    write_overwrite(spark.createDataFrame([], schema), table)
 
 
 def rewrite_in_place(spark: SparkSession, table: str,
-                     transform: Callable[[DataFrame], DataFrame]) -> None:
+                     transform: Callable[[DataFrame], DataFrame]) -> str:
     """Replace ``table`` with ``transform(table)`` through a staging copy.
 
     The new rows are written to a staging table first; only then is the old
-    table renamed aside, the staging table renamed in and the old one dropped.
-    If the transform or its write fails, the old table is untouched. The swap
-    is not atomic, so one writer at a time is assumed.
+    table renamed aside and the staging table renamed in. If the transform or
+    its write fails, the old table is untouched. The superseded copy is kept
+    under the returned name for recovery; dropping it is the caller's call.
+    The swap is not atomic, so one writer at a time is assumed.
     """
     suffix = uuid.uuid4().hex[:8]
-    staging, aside = f"{table}__new_{suffix}", f"{table}__old_{suffix}"
+    staging, aside = f"{table}__new_{suffix}", f"{table}__replaced_{suffix}"
     try:
         write_overwrite(transform(spark.table(table)), staging)
     except Exception:
@@ -83,7 +83,7 @@ def rewrite_in_place(spark: SparkSession, table: str,
         raise
     spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    spark.sql(f"DROP TABLE {aside}")
+    return aside
 
 
 def table_size(spark: SparkSession, table: str) -> tuple[int, int]:

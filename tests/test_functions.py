@@ -32,6 +32,7 @@ def test_clean_text_cases(spark):
 
 
 def test_tokens_hashtags_mentions(spark):
+    # A made-up post text mixing brand spellings, a mention, an e-mail and hashtags.
     rows = [("ORVALHA! #Orvalha orvalhas @orvalha_oficial x@y.com #proteçãoSolar ##dup #dup",)]
     df = spark.createDataFrame(rows, "t string")
     r = df.select(text.word_tokens("t").alias("w"), text.hashtags("t").alias("h"),
@@ -43,6 +44,7 @@ def test_tokens_hashtags_mentions(spark):
 
 
 def test_anchor_text(spark):
+    # Made-up posting-client anchors.
     rows = [('<a href="x">App Web</a>',), ("no anchor",), (None,), (">only<",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(text.html_anchor_text("s")).collect()]
     assert got == ["App Web", None, None, "only"]

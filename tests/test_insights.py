@@ -88,6 +88,7 @@ def test_upsert_latest_matches_sql(spark):
 
 def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
     import datetime as dt
+    # Made-up deliveries: ids fetched several times, across two creation months.
     nov, dec = dt.datetime(2019, 11, 30, 23), dt.datetime(2019, 12, 1, 1)
     rows = [(1, "a", nov, 10), (1, "b", nov, 30), (2, "c", dec, 20), (1, "c", nov, 20), (3, None, dec, 5)]
     df = spark.createDataFrame(rows, "id long, txt string, created_at timestamp, fetched_at long")
