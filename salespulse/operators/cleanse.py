@@ -18,11 +18,13 @@ Every data line ends in exactly one status:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import is_blank, parse_day_month_year, strip_space
-from ..functions.names import cleanse_name_col
+from ..functions.names import cleanse_name, cleanse_name_col
 from ..schemas import SALE_COLUMNS
 from ..session import DEFAULT_BROADCAST_ROWS, join_small, spread_for_cpu
 
@@ -148,7 +150,6 @@ def parse_delimited(df: DataFrame, col: str, header: str, sep: str = ";") -> Dat
     and ``_corrupt`` holds the lines that do not have as many fields as the
     header (their fields are NULL). The text column itself is dropped.
     """
-    from ..functions.names import cleanse_name
     names = [cleanse_name(n) for n in header.split(sep)]
     fields = F.split(F.col(col), _quote_sep(sep), -1)
     repeated = F.transform(fields, cleanse_name_col) == F.array(*[F.lit(n) for n in names])
@@ -164,5 +165,4 @@ def parse_delimited(df: DataFrame, col: str, header: str, sep: str = ";") -> Dat
 
 
 def _quote_sep(sep: str) -> str:
-    import re
     return re.escape(sep)

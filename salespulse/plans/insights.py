@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from ..operators.dedup import keep_first
 from ..operators.sentiment import predict_sentiment, train_sentiment
 from ..session import join_small, work_dir
 from ..sources.tables import post_archive, post_labels, sale_records
-from .sales_reports import PERIOD, _dated_line_counts, _month_idx
-from .social import BRAND, LANG, LIMIT, latest_posts, line_term_for
+from .sales_reports import PERIOD, dated_line_counts, month_index
+from .social import BRAND, LANG, LATEST_POSTS_SQL, LIMIT, POST_TERM_MATCHES_SQL, latest_posts, line_term_for
 
 HORIZON = 3
 
@@ -93,7 +94,7 @@ def forecast_line_counts(counts: DataFrame, last_idx: int, horizon: int = HORIZO
 def line_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next three months' sales count per product line, from the monthly history."""
     sales = sale_records(spark, data_dir)
-    counts = _dated_line_counts(sales).withColumn("idx", _month_idx("ano", "mes"))
+    counts = dated_line_counts(sales).withColumn("idx", month_index("ano", "mes"))
     last = sales.agg(F.max("data_venda")).first()[0]
     if last is None:
         return counts.select("linha", "ano", "mes", F.lit(None).cast("double").alias("forecast_vendas")).limit(0)
@@ -187,7 +188,6 @@ def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     the archive is roughly in fetch order, so row-group statistics skip most
     of it.
     """
-    import datetime as dt
     root = f"{work_dir(spark, 'posts_upsert')}/posts"
     archive = post_archive(spark, data_dir)
     days = [r["d"] for r in archive.select(utc_day("fetched_at").alias("d")).distinct().orderBy("d").collect()]
@@ -209,7 +209,6 @@ FROM post_archive QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at
 
 
 def _relevance_sql() -> str:
-    from .social import POST_TERM_MATCHES_SQL, LATEST_POSTS_SQL
     return f"""
 WITH m AS (SELECT p.* FROM ({POST_TERM_MATCHES_SQL}) t JOIN {LATEST_POSTS_SQL} p USING (id)),
      top AS (SELECT max(created_at) AS newest FROM m)

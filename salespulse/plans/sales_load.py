@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_blank, parse_day_month_year
-from ..functions.names import cleanse_name_col, squash_name_col
+from ..functions.dates import is_blank, parse_day_month_year, utc_day
+from ..functions.names import cleanse_name_col, squash_column_names, squash_name_col
 from ..operators.cleanse import (KEPT, REJECTED, IGNORED, classify_lines, file_layouts,
                                  kept_records, rejected_lines)
 from ..operators.dedup import dedup_by_sale_key
@@ -22,6 +22,7 @@ from ..schemas import SALE_COLUMNS, SALE_RECORD
 from ..session import DEFAULT_BROADCAST_ROWS, fits
 from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append,
                             write_overwrite, write_relaxed_schema)
+from ..sources.files import scan_csv_autodetect, scan_csv_header
 from ..sources.tables import sale_records, sales_lines
 from .workspace import fresh_namespace
 
@@ -414,8 +415,6 @@ FROM f JOIN h USING (file_name) GROUP BY layout
 
 def _typed_from_csv(df: DataFrame) -> DataFrame:
     """Staging types for a frame read with a header: names squashed, dates day-first."""
-    from ..functions.dates import parse_day_month_year
-    from ..functions.names import squash_column_names
     df = squash_column_names(df)
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     date = F.col("data_venda")
@@ -433,7 +432,6 @@ def job_script_load(spark: SparkSession, paths: list[str], table: str, autodetec
     Each file is read with its own header, by name, so reordered columns are
     safe. Returns the audit of every write, each counted after the write.
     """
-    from ..sources.files import scan_csv_autodetect, scan_csv_header
     read = scan_csv_autodetect if autodetect else scan_csv_header
     audit = []
     for step, path in enumerate(paths, start=1):
@@ -473,7 +471,6 @@ def file_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts kept lines; dates come from kept lines with a date. A file that
     arrives long after its last sale points at a delayed or resent delivery.
     """
-    from ..functions.dates import utc_day
     c = classify_lines(sales_lines(spark, data_dir))
     kept = F.col("status") == KEPT
     out = c.groupBy("file_name").agg(

@@ -26,7 +26,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_records(spark, data_dir)
 
 
-def _month_idx(ano, mes):
+def month_index(ano, mes):
     return F.col(ano) * 12 + F.col(mes) - 1
 
 
@@ -106,7 +106,7 @@ def duplicate_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- top lines and ranks ----------------------------------------------------
 
-def _dated_line_counts(sales: DataFrame) -> DataFrame:
+def dated_line_counts(sales: DataFrame) -> DataFrame:
     return S.sales_by_line_month(sales.where(F.col("data_venda").isNotNull()))
 
 
@@ -120,7 +120,7 @@ FROM (SELECT linha, year(data_venda) AS ano, month(data_venda) AS mes, count(qtd
 
 def line_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every product line within every month by number of sales."""
-    ranked = rank_within(_dated_line_counts(_sales(spark, data_dir)), ["ano", "mes"], "total_vendas")
+    ranked = rank_within(dated_line_counts(_sales(spark, data_dir)), ["ano", "mes"], "total_vendas")
     return ranked.withColumn("rank_id", F.col("rank_id").cast("int"))
 
 
@@ -134,7 +134,7 @@ SELECT ano, mes, linha, total_vendas FROM (
 
 def top_line_each_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-selling product line or lines of every month, ties kept."""
-    top = top_with_ties(_dated_line_counts(_sales(spark, data_dir)), ["ano", "mes"], "total_vendas")
+    top = top_with_ties(dated_line_counts(_sales(spark, data_dir)), ["ano", "mes"], "total_vendas")
     return top.select("ano", "mes", "linha", "total_vendas")
 
 
@@ -233,7 +233,7 @@ FROM (SELECT *, CAST(sum(total_vendas) OVER (PARTITION BY ano, mes) AS BIGINT) A
 
 def line_share_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line's share of all sales in each month (labels as stored)."""
-    counts = _dated_line_counts(_sales(spark, data_dir))
+    counts = dated_line_counts(_sales(spark, data_dir))
     month_total = F.sum("total_vendas").over(Window.partitionBy("ano", "mes")).cast("bigint")
     out = counts.withColumn("month_total", month_total)
     share = F.when(F.col("month_total") != 0, F.col("total_vendas") / F.col("month_total"))
@@ -266,7 +266,7 @@ def line_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = _sales(spark, data_dir)
     first_idx = _first_month_idx(sales.select("data_venda"))
-    counts = _dated_line_counts(sales).withColumn("idx", _month_idx("ano", "mes"))
+    counts = dated_line_counts(sales).withColumn("idx", month_index("ano", "mes"))
     w = Window.partitionBy("linha").orderBy("idx")
     prev_idx, prev_n = F.lag("idx").over(w), F.lag("total_vendas").over(w)
     prev = (F.when(F.col("idx") - 1 < F.lit(first_idx), F.lit(None).cast("bigint"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_day
+from ..functions.dates import month_of, utc_day, year_of
 from ..functions.text import clean_text, hashtags, html_anchor_text, search_term, text_length, word_tokens
 from ..operators import posts as P
 from ..operators.dedup import latest_copy
@@ -19,7 +19,7 @@ from ..session import join_small
 from ..sinks.tables import (export_csv, read_export_csv, table_size, write_overwrite,
                             write_with_schema)
 from ..sources.tables import post_archive, sale_records
-from .sales_reports import BRAND, PERIOD, search_terms, top_lines_in
+from .sales_reports import BRAND, PERIOD, SEARCH_TERMS_FOR_MONTH_SQL, search_terms, top_lines_in
 from .workspace import fresh_namespace
 
 LANG = "pt"
@@ -102,7 +102,6 @@ _TERM_SQL = ("(SELECT lower(line_term) FROM (" + "{search}" + "))")
 
 
 def _term_matches_sql() -> str:
-    from .sales_reports import SEARCH_TERMS_FOR_MONTH_SQL
     term = _TERM_SQL.format(search=SEARCH_TERMS_FOR_MONTH_SQL)
     return f"""
 SELECT id, created_at, retweeted_status IS NOT NULL AS is_repost,
@@ -380,7 +379,6 @@ def sales_vs_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     The post months are a handful of calendar months, read as a small list
     and laid out per line, so no line-by-month cross join is planned.
     """
-    from ..functions.dates import month_of, year_of
     posts = latest_posts(spark, data_dir)
     day = utc_day("created_at")
     months = [(r["ano"], r["mes"]) for r in posts.select(year_of(day).alias("ano"), month_of(day).alias("mes"))
