@@ -13,7 +13,7 @@ from ..functions.text import search_term, word_tokens
 from ..operators import posts as P
 from ..operators.dedup import keep_first
 from ..operators.sentiment import predict_sentiment, train_sentiment
-from ..session import join_small, work_dir
+from ..session import join_small, remove_own_folder, work_dir
 from ..sources.tables import post_archive, post_labels, sale_records
 from .sales_reports import PERIOD, dated_line_counts, month_index
 from .social import BRAND, LANG, LATEST_POSTS_SQL, LIMIT, POST_TERM_MATCHES_SQL, latest_posts, line_term_for
@@ -143,13 +143,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "id",
                   version: str = "fetched_at", created: str = "created_at") -> None:
     """Merge a batch into a post table keyed by ``key``, keeping the latest ``version``.
@@ -174,7 +167,7 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
     winners.write.partitionBy(PARTITION).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").partitionBy(PARTITION)
      .option("partitionOverwriteMode", "dynamic").parquet(root))
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
 
 
 def read_post_table(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators.cleanse import (KEPT, REJECTED, IGNORED, classify_lines, file_l
 from ..operators.dedup import dedup_by_sale_key
 from ..operators.summaries import finest_counts, rollup, stack_summaries
 from ..schemas import SALE_COLUMNS, SALE_RECORD
-from ..session import DEFAULT_BROADCAST_ROWS, fits
+from ..session import DEFAULT_BROADCAST_ROWS, fits, remove_own_folder, work_dir
 from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append,
                             write_overwrite, write_relaxed_schema)
 from ..sources.files import scan_csv_autodetect, scan_csv_header
@@ -80,28 +80,29 @@ def read_summaries(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return stack_summaries({name: spark.table(t) for name, t in tables.items()})
 
 
-def yearly_batches(classified: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Kept records tagged with their file's year, and the years in load order."""
-    kept = classified.where(F.col("status") == KEPT).withColumn("year", file_year("file_name"))
-    years = [r["year"] for r in kept.select("year").distinct().orderBy("year").collect()]
-    return kept, years
-
-
 def job_load_by_year(classified: DataFrame, table: str) -> list[dict]:
     """Script-style load: overwrite with the first year's kept lines, append the rest.
 
-    Returns one audit entry per write, with the whole table counted after it.
+    Lines are classified once: kept records are staged partitioned by their
+    file's year in a folder of this run, and each yearly write reads only its
+    own partition. Returns one audit entry per write, with the whole table
+    counted after it.
     """
     spark = classified.sparkSession
-    kept, years = yearly_batches(classified)
+    stage = work_dir(spark, "yearly_load")
+    kept = classified.where(F.col("status") == KEPT).select(*SALE_COLUMNS, file_year("file_name").alias("year"))
+    kept.write.partitionBy("year").parquet(stage)
+    staged = spark.read.parquet(stage)
+    years = [r["year"] for r in staged.select("year").distinct().orderBy(F.col("year").asc_nulls_last()).collect()]
     audit = []
     for step, year in enumerate(years, start=1):
-        batch = kept.where(F.col("year").eqNullSafe(F.lit(year))).select(*SALE_COLUMNS).to(SALE_RECORD)
+        batch = staged.where(F.col("year").eqNullSafe(F.lit(year))).select(*SALE_COLUMNS).to(SALE_RECORD)
         action = "overwrite" if step == 1 else "append"
         (write_overwrite if step == 1 else write_append)(batch, table)
         rows, cols = table_size(spark, table)
         audit.append({"step": step, "year": year, "action": action,
                       "table_rows": rows, "table_columns": cols})
+    remove_own_folder(spark, stage)
     return audit
 
 
