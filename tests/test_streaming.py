@@ -72,3 +72,33 @@ def test_search_export_takes_original_matches_once(spark, tmp_path):
     SP.run_search_export(spark, landing, out, ckpt, "Orvalha", None, "pt")
     got = sorted((r["ID"], r["TweetText"]) for r in read_export_csv(spark, out, POST_STREAM_EXPORT).collect())
     assert got == [(1, "adoro Orvalha"), (2, "Orvalha #promo")]
+
+
+def test_sales_ingest_parses_a_file_split_across_batches(spark, tmp_path):
+    from salespulse.schemas import SALES_LINES
+    from salespulse.streaming import sales as SS
+    arrived = dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc)
+    f = "entrada/2019/vendas_2019_x.csv"
+    # A made-up delivery whose lines land in two parts; the second part has no header line.
+    part1 = [(f, 1, "DATA_VENDA;ID_MARCA;MARCA;ID_LINHA;LINHA;QTD_VENDA", arrived),
+             (f, 2, "05/12/2019;1;ALFA;2;CABELOS;3", arrived), (f, 3, "x;1;ALFA;2;CABELOS;3", arrived)]
+    part2 = [(f, 4, "05/12/2019;1;ALFA;2;CABELOS;3", arrived), (f, 5, "6/12/2019; 2 ;BETA;2;CABELOS;", arrived)]
+    landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
+    for k, rows in enumerate([part1, part2], start=1):
+        path = f"{landing}_staged/{k}"
+        spark.createDataFrame(rows, SALES_LINES).coalesce(1).write.parquet(path)
+        jvm = spark.sparkContext._jvm
+        src = jvm.org.apache.hadoop.fs.Path(path)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing))
+        for st in fs.listStatus(src):
+            if st.getPath().getName().endswith(".parquet"):
+                target = jvm.org.apache.hadoop.fs.Path(f"{landing}/{k:03d}.parquet")
+                fs.rename(st.getPath(), target)
+                fs.setTimes(target, int(time.time() * 1000) + k * 1000, -1)
+        SS.run_sales_ingest(spark, landing, root, ckpt, files_per_batch=1)
+    got = sorted(tuple(r) for r in SS.staging_table(spark, root).collect())
+    assert got == [(1, "ALFA", 2, "CABELOS", dt.date(2019, 12, 5), 3),
+                   (2, "BETA", 2, "CABELOS", dt.date(2019, 12, 6), None)]
+    rejects = spark.read.parquet(f"{root}/rejects").select("line_no", "reason").collect()
+    assert [(r["line_no"], r["reason"]) for r in rejects] == [(3, "date")]
