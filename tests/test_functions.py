@@ -114,3 +114,38 @@ def test_clean_text_matches_python_on_generated_text(spark):
     assert got == [_clean_python(t) for t in seen]
     lengths = [r[0] for r in df.select(text.text_length(text.clean_text("t"))).collect()]
     assert lengths == [len(_clean_python(t)) for t in seen]
+
+
+def _parse_python(s):
+    """d/M/yyyy with white space around, one or two digit day and month, a real date; else None."""
+    import re
+    m = re.fullmatch(r"\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*", s)
+    if not m:
+        return None
+    d, mo, y = (int(x) for x in m.groups())
+    try:
+        return dt.date(y, mo, d)
+    except ValueError:
+        return None
+
+
+def test_day_month_year_matches_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    part = st.sampled_from(["0", "00", "1", "01", "5", "12", "13", "28", "29", "30", "31", "32", "123", "x", ""])
+    year = st.sampled_from(["2019", "2020", "1900", "2000", "0001", "9999", "19", "20190", "20a9"])
+    pad = st.sampled_from(["", " ", "\t", "\u00a0", "\u3000"])
+    sep = st.sampled_from(["/", "/", "/", "-", "."])
+    texts = st.tuples(pad, part, sep, part, st.just("/"), year, pad).map("".join)
+    seen = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(texts)
+    def collect(t):
+        seen.append(t)
+
+    collect()
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in seen], "t string")
+           .select(dates.parse_day_month_year("t")).collect()]
+    assert got == [_parse_python(t) for t in seen]
