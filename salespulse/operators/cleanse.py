@@ -70,7 +70,7 @@ def integer_value(raw) -> "F.Column":
     characters at the ends.
     """
     t = strip_space(raw)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,10}$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -149,3 +149,37 @@ def test_day_month_year_matches_python_on_generated_text(spark):
     got = [r[0] for r in spark.createDataFrame([(t,) for t in seen], "t string")
            .select(dates.parse_day_month_year("t")).collect()]
     assert got == [_parse_python(t) for t in seen]
+
+
+def _int_python(s):
+    """An optionally signed decimal integer within 32 bits, white space around allowed; else None."""
+    import re
+    m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", s)
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -2 ** 31 <= v <= 2 ** 31 - 1 else None
+
+
+def test_integer_fields_match_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from salespulse.operators.cleanse import integer_value
+
+    body = st.sampled_from(["0", "7", "007", "00000000001", "2147483647", "2147483648", "-2147483648",
+                            "-2147483649", "99999999999999999999", "1.5", "2,0", "x3", "6a", "1e3", "", "+", "-"])
+    sign = st.sampled_from(["", "", "+", "-", "--"])
+    pad = st.sampled_from(["", " ", "\t", " ", "\x1c"])
+    texts = st.tuples(pad, sign, body, pad).map("".join)
+    seen = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(texts)
+    def collect(t):
+        seen.append(t)
+
+    collect()
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in seen], "t string")
+           .select(integer_value(F.col("t"))).collect()]
+    assert got == [_int_python(t) for t in seen]
