@@ -31,33 +31,46 @@ def _settle(df: DataFrame, previous: list[DataFrame], round_no: int, every: int)
     return out
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``nodes(node)``, ``edges(src, dst)``, undirected. Min-label propagation
-    with shortcutting: each round a node takes the smallest label among its
-    neighbours and its label's label, so chains collapse in few rounds.
+    ``nodes(node)``, ``edges(src, dst)``, undirected; edges with a null end are
+    ignored. Every round links each node's larger neighbours to the smallest
+    one, and then its smaller neighbours, until only stars around the smallest
+    nodes are left. Even a long chain with shuffled names needs few rounds. The
+    loop has no cap: it ends when a round changes nothing.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    held: list[DataFrame] = []
-    for r in range(1, max_rounds + 1):
-        via_edges = (e.join(labels.withColumnRenamed("node", "src"), "src")
-                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("cand")))
-        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        step = (labels.join(via_edges, "node", "left").join(hop, "label", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", "cand", "hop").alias("label")))
-        step = _settle(step.withColumn("changed", F.col("label") != F.col("old")).drop("old"),
-                       held, r, checkpoint_every)
-        changed = step.where("changed").limit(1).count()
-        labels = step.drop("changed")
-        if changed == 0:
+    ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
+    links = edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+    links, mark = _marked(links)
+    while True:
+        both = links.union(links.select("root", "node")).toDF("node", "other")
+        larger = (both.join(_smallest(both), "node").where(F.col("other") > F.col("node"))
+                  .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+        smaller = larger.join(_smallest(larger), "node")
+        turned = (smaller.select("node", "least").union(smaller.select("other", "least"))
+                  .where(F.col("node") != F.col("least")).distinct().toDF("node", "root"))
+        links, changed = _marked(turned)
+        if changed == mark:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        mark = changed
+    own = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    return own.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def _smallest(pairs: DataFrame) -> DataFrame:
+    """The smallest of each node and its neighbours.
+
+    Dealt out anew, so that the join that follows shuffles both of its sides and
+    adaptive execution can split the rows of a node with very many neighbours.
+    """
+    return pairs.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("least")).hint("rebalance")
+
+
+def _marked(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links in the checkpoint folder, with a fingerprint that tells whether a round changed them."""
+    links = cut_lineage(links)
+    return links, tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
