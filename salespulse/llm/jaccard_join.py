@@ -1,13 +1,11 @@
 """Join documents whose word n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
 
 The join is a blocked product of the sparse document-by-n-gram matrix with its transpose, which
-counts the n-grams that documents share. It is exact:
+counts the n-grams that documents share:
 
 1. Documents with equal sets are one row of the matrix.
-2. Two sets can only be similar if the first few n-grams of both, in any fixed order, have one in
-   common; how many follows from a set's size. Rows that are linked by such n-grams form a block.
-   N-grams found in many documents come last in that order, so that common passages don't tie
-   unrelated documents together.
+2. Rows that agree in a band of min-hashes may be similar. Rows linked by such bands form a block.
+   Two sets at exactly 0.8 agree in none of the 40 bands of 4 with a probability below 1e-9.
 3. Each block's product is accumulated row by row. Pairs whose overlap is below the bound that
    follows from their sizes are discarded. Blocks of over ``tile`` rows are cut into tiles, and
    every pair of tiles is a task of its own.
@@ -32,10 +30,8 @@ from ..operators.graph import connected_components
 from ..session import cut_lineage, join_small
 from .words import SPACED, mix, texts_of, window_hashes, word_hashes
 
-# N-grams put last in the order, at most; which they are only affects speed.
-MAX_COMMON = 100_000
-# Documents of one Arrow batch that must share an n-gram for it to be counted as common.
-COMMON_IN_BATCH = 5
+BANDS, BAND_ROWS = 40, 4
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 63, size=BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -56,14 +52,12 @@ def set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
-def opening(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of which a similar set must have one, common ones last."""
-    count = len(grams) - -(-len(grams) * percent // 100) + 1
-    if len(common):
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        often = common[at] == grams
-        grams = np.concatenate([grams[~often], grams[often]])
-    return grams[:count]
+def band_keys(grams: np.ndarray) -> np.ndarray:
+    """A key for each band of min-hashes: equal if all of the band's min-hashes are."""
+    least = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
+    for lo in range(0, len(grams), 256):
+        np.minimum(least, (grams[lo:lo + 256, None] * _MULTIPLIERS).min(0), out=least)
+    return window_hashes(least, BAND_ROWS)[::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64)
 
 
 def overlap_links(sets: list[np.ndarray], weights: np.ndarray, percent: int,
@@ -111,48 +105,25 @@ def overlap_links(sets: list[np.ndarray], weights: np.ndarray, percent: int,
 
 
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Per document its row key, set key and set size; and, apart, n-grams that many of a batch share."""
+    """Per document its row key, set key, set size and band keys (none for an empty set)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = ngram_sets(texts_of(batch.column(2)), size)
-            keys = [set_key(s) for s in sets]
-            distinct = {k: s for k, s in zip(keys, sets)}
-            grams = np.sort(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]))
-            begin = np.flatnonzero(np.concatenate([[True], np.diff(grams) != 0])[:len(grams)])
-            count = np.diff(np.append(begin, len(grams)))
-            often = count >= COMMON_IN_BATCH
-            common, n = grams[begin][often].view(np.int64), int(often.sum())
-            kind = batch.column(0).type
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([batch.column(0), pa.nulls(n, kind)]),
-                pa.concat_arrays([batch.column(1), pa.nulls(n, pa.int64())]),
-                pa.array(np.concatenate([np.array(keys, np.int64), common])),
-                pa.array(np.concatenate([np.array([len(s) for s in sets], np.int64), count[often]])),
-                pa.array(np.arange(len(sets) + n) >= len(sets))], ["doc_id", "row_key", "set_key", "n", "common"])
+            bands = [band_keys(s).view(np.int64) if len(s) else [] for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(map(set_key, sets), pa.int64()),
+                 pa.array(map(len, sets), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "row_key", "set_key", "n", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, row_key long, set_key long, n long, common boolean")
-
-
-def _openings(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """The opening n-grams of every distinct set."""
-    shipped = docs.sparkSession.sparkContext.broadcast(common)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = {set_key(s): s for s in ngram_sets(texts_of(batch.column(0)), size) if len(s)}
-            found = [opening(s, shipped.value, percent) for s in distinct.values()]
-            keys = np.repeat(np.array(list(distinct), np.int64), [len(f) for f in found])
-            grams = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(keys)], ["gram", "set_key"])
-
-    return docs.select("text").mapInArrow(run, "gram long, set_key long")
+    return docs.mapInArrow(run, f"doc_id {kind}, row_key long, set_key long, n long, bands array<long>")
 
 
 def _products(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """For each pair of tiles of a block, the links between its rows."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("set_key")
+        # Repeated rows have one row key; their set is needed once.
+        table = table.take(np.unique(table["set_key"].to_numpy(), return_index=True)[1])
         side = None if table["low"][0] == table["high"][0] else table["own"].to_numpy()
         found, links = overlap_links(ngram_sets(texts_of(table["text"].combine_chunks()), size),
                                      table["members"].to_numpy(), percent, side)
@@ -170,16 +141,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, tile: i
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     sketch = cut_lineage(_sketch(texts, size))
-    common = (sketch.where("common").groupBy("set_key").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "set_key").limit(MAX_COMMON).select("set_key").toPandas()["set_key"])
-    common = np.sort(common.to_numpy(np.int64).view(np.uint64))
-    each = sketch.where("not common").drop("common")
+    each = sketch.drop("bands")
     sets = each.where("n > 0").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("members"))
 
-    openings = _openings(docs, common, size, percent)
-    ends = openings.groupBy("gram").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("last")).where("dst < last")
-    near = cut_lineage(openings.join(ends, "gram").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct())
+    bands = sketch.select("set_key", F.explode("bands").alias("band")).distinct()
+    ends = bands.groupBy("band").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("last")).where("dst < last")
+    near = cut_lineage(bands.join(ends, "band").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct())
     members = near.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     blocks = cut_lineage(connected_components(members, near).toDF("set_key", "block").join(sets, "set_key"))
 
@@ -189,8 +157,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, tile: i
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("row_key", "set_key", "block", "members", "own", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
-    # Repeated rows have one row key: a set needs its text once.
-    rows = join_small(texts.select("row_key", "text"), cut_lineage(chosen), "row_key").dropDuplicates(["set_key", "low", "high"])
+    rows = join_small(texts.select("row_key", "text"), cut_lineage(chosen), "row_key")
     links = cut_lineage(_products(rows, size, percent))
 
     groups = connected_components(sets.select(F.col("set_key").alias("node")), links.selectExpr("set_key src", "linked dst"))
