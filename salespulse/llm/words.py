@@ -68,8 +68,11 @@ def blocks(texts: list[bytes], limit: int = BLOCK) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
+def word_hashes(texts: list[bytes], table: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (one more at the end).
+
+    With ``prefix``, only the first so many bytes of each word count.
+    """
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for lo, hi in blocks(texts):
         part = texts[lo:hi]
@@ -77,6 +80,7 @@ def word_hashes(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.n
         inside = code != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         start, end = edges[0::2], edges[1::2]
+        end = end if prefix is None else np.minimum(end, start + prefix)
         up, down = powers(len(code))
         total = np.cumsum(code * up)
         hashes.append(mix((total[end - 1] - total[start - 1]) * down[start]))
