@@ -142,7 +142,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     return merged.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a number by which documents are ordered: the id itself if it can be."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     if dict(docs.dtypes)["doc_id"] in ("bigint", "int") and not (
@@ -156,7 +156,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``n_bytes``, the removed ``spans`` (start, end) and what is ``kept``."""
-    texts = _numbered(docs)
+    texts = numbered(docs)
     hashed = texts.select("place", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
                           F.octet_length("text").alias("end")).where(F.col("end") >= length)
     firsts = hashed.groupBy("a", "b").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

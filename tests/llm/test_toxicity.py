@@ -29,4 +29,4 @@ def test_held_out_accuracy(spark, sf01):
     rows = found.join(labels, "doc_id").select("toxic", "predicted").collect()
     caught = [r.predicted for r in rows if r.toxic == 1]
     blamed = [r.predicted for r in rows if r.toxic == 0]
-    assert sum(caught) >= 0.85 * len(caught) and sum(blamed) <= 0.01 * len(blamed), (len(caught), sum(caught), len(blamed), sum(blamed))
+    assert sum(caught) >= 0.9 * len(caught) and sum(blamed) <= 0.01 * len(blamed), (len(caught), sum(caught), len(blamed), sum(blamed))
