@@ -79,7 +79,7 @@ def mention_handles(c) -> Column:
     mentions).
     """
     found = F.regexp_extract_all(
-        _col(c), F.lit(r"(?<![\p{L}\p{M}\p{Nd}_])@([A-Za-z0-9_]+)"), 1)
+        _col(c), F.lit(r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]+)"), 1)
     return F.array_distinct(F.transform(found, lambda t: F.lower(t)))
 
 

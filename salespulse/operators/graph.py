@@ -9,26 +9,10 @@ computed by an aggregate, never by collecting the graph.
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-
-
-def _settle(df: DataFrame, previous: list[DataFrame], round_no: int, every: int) -> DataFrame:
-    """Persist this round's state; every ``every`` rounds write a reliable checkpoint."""
-    if round_no % every == 0:
-        out = cut_lineage(df)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    for p in previous:
-        p.unpersist()
-    previous.clear()
-    previous.append(out)
-    return out
+from ..session import cut_lineage, written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,7 +53,7 @@ def _smallest(pairs: DataFrame) -> DataFrame:
 
 def _marked(links: DataFrame) -> tuple[DataFrame, tuple]:
     """The links in the checkpoint folder, with a fingerprint that tells whether a round changed them."""
-    links = cut_lineage(links)
+    links = written(links)
     return links, tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
@@ -84,8 +68,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     is proportional to the solution of x = (1-d)/N + d * P^T x, in which
     dangling mass is simply dropped. That linear iteration needs no global
     scalar per round: each round is one checkpointed job, and only every
-    ``check_every`` rounds is the L1 change measured. The result is
-    normalised to sum to 1.
+    ``check_every`` rounds is the L1 change measured. The result is normalised
+    to sum to 1. Raises RuntimeError if ``max_rounds`` don't bring the change
+    below ``tol``.
     """
     n = nodes.count()
     if n == 0:
@@ -113,11 +98,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is None or delta < tol * base * n:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
     total = state.agg(F.sum("rank")).first()[0]
     return state.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def chain_roots(links: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 3) -> DataFrame:
+def chain_roots(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Follow parent pointers to the root of every chain, by pointer jumping.
 
     ``links(id, parent)`` has one row per known node; ``parent`` is NULL for
@@ -125,39 +112,27 @@ def chain_roots(links: DataFrame, max_rounds: int | None = None, checkpoint_ever
     first id reached that is unknown or has no parent), ``depth`` (steps
     taken) and ``root_known``. A chain that runs into a cycle gets NULLs.
     Each round doubles the distance every unresolved pointer covers, so a
-    chain of length L resolves in about log2(L) rounds.
+    chain of length L resolves in about log2(L) rounds. Distances
+    are 64-bit, as those in a cycle double too.
     """
-    known = links.select("id", F.col("parent").alias("p"))
+    known = links.select(F.col("id").alias("ptr"), F.lit(True).alias("known"), F.col("parent").alias("p"))
     start = (links.where(F.col("parent").isNotNull())
-             .select("id", F.col("parent").alias("ptr"), F.lit(1).alias("dist")))
-
-    def resolve(df: DataFrame) -> DataFrame:
-        # A pointer is final when it names an unknown id or an id without parent.
-        look = known.select(F.col("id").alias("ptr"), F.lit(True).alias("known"), "p")
-        j = df.join(look, "ptr", "left")
-        done = F.col("known").isNull() | F.col("p").isNull()
-        return j.select("id", "ptr", "dist", done.alias("done"),
-                        F.coalesce("known", F.lit(False)).alias("root_known"))
-
-    state = cut_lineage(resolve(start))
-    total = state.count()
-    rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 1
-    held: list[DataFrame] = []
-    for r in range(1, rounds + 1):
+             .select("id", F.col("parent").alias("ptr"), F.lit(1).cast("bigint").alias("dist")))
+    # A pointer is final when it names an unknown id or an id without parent.
+    state = written(start.join(known, "ptr", "left").select(
+        "id", "ptr", "dist", (F.col("known").isNull() | F.col("p").isNull()).alias("done"),
+        F.coalesce("known", F.lit(False)).alias("root_known")))
+    rounds = max_rounds if max_rounds is not None else max(2, state.count()).bit_length() + 1
+    for _ in range(rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
-        nxt_of = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"),
-                              F.col("dist").alias("dist2"), F.col("done").alias("done2"),
-                              F.col("root_known").alias("root_known2"))
-        j = state.join(nxt_of, "ptr", "left")
-        moved = j.select(
-            "id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"),
-            F.when(F.col("done"), F.col("root_known")).otherwise(F.col("root_known2")).alias("root_known"))
-        state = _settle(moved, held, r, checkpoint_every)
+        further = state.toDF("ptr", "ptr2", "dist2", "done2", "known2")
+        # Rows that are done find no partner, and keep what they have.
+        found = state.withColumn("at", F.when(~F.col("done"), F.col("ptr"))).join(
+            further.withColumnRenamed("ptr", "at"), "at", "left")
+        state = written(found.select(
+            "id", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
+            F.coalesce("done2", "done").alias("done"), F.coalesce("known2", "root_known").alias("root_known")))
     ok = F.col("done")
-    return state.select("id", F.when(ok, F.col("ptr")).alias("root_id"),
-                        F.when(ok, F.col("dist")).cast("int").alias("depth"),
+    return state.select("id", F.when(ok, F.col("ptr")).alias("root_id"), F.when(ok, F.col("dist")).cast("int").alias("depth"),
                         (ok & F.col("root_known")).alias("root_known"))

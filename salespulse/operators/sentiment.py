@@ -25,7 +25,8 @@ def train_sentiment(labelled: DataFrame, text_col: str = "full_text", label_col:
     """Fit the text pipeline on labelled rows (deterministic for the same input)."""
     tok = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN, gaps=False,
                          toLowercase=True)
-    vec = CountVectorizer(inputCol="_tokens", outputCol="_features", minDF=min_docs, binary=True)
+    vec = CountVectorizer(inputCol="_tokens", outputCol="_features", minDF=min_docs, binary=True,
+                          vocabSize=2**31 - 1)
     index = StringIndexer(inputCol=label_col, outputCol="_y", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", family="multinomial",
                             regParam=reg, elasticNetParam=1.0, maxIter=200)

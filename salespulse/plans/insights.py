@@ -67,12 +67,19 @@ def forecast_line_counts(counts: DataFrame, last_idx: int, horizon: int = HORIZO
     """Forecast monthly counts per line: linear trend times a month-of-year index.
 
     ``counts(linha, ano, mes, total_vendas, idx)`` with idx = ano*12+mes-1.
+    Months without sales since a line's first one count as 0.
     The trend is a least-squares line over the line's months (its mean when
     it has a single month); the seasonal index is the line's average for that
     calendar month over its overall average (1 when unseen). Forecasts are
     never negative. Each line's history is a handful of rows, aggregated in
     place, so the work scales with the number of lines.
     """
+    months = (counts.groupBy("linha").agg(F.min("idx").alias("first"))
+              .select("linha", F.explode(F.sequence(F.col("first").cast("bigint"), F.lit(last_idx).cast("bigint"))).alias("idx")))
+    sold = counts.select(F.col("linha").alias("s_linha"), F.col("idx").alias("s_idx"), "total_vendas")
+    counts = (months.join(sold, F.col("linha").eqNullSafe(F.col("s_linha")) & (F.col("idx") == F.col("s_idx")), "left")
+              .select("linha", "idx", (F.pmod("idx", F.lit(12)) + 1).cast("bigint").alias("mes"),
+                      F.coalesce("total_vendas", F.lit(0)).alias("total_vendas")))
     fit = counts.groupBy("linha").agg(
         F.regr_slope("total_vendas", "idx").alias("slope"),
         F.regr_intercept("total_vendas", "idx").alias("intercept"),

@@ -22,7 +22,7 @@ from ..schemas import SALE_COLUMNS, SALE_RECORD
 from ..session import DEFAULT_BROADCAST_ROWS, fits, remove_own_folder, work_dir
 from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append,
                             write_overwrite, write_relaxed_schema)
-from ..sources.files import scan_csv_autodetect, scan_csv_header
+from ..sources.files import scan_sales_files
 from ..sources.tables import sale_records, sales_lines
 from .workspace import fresh_namespace
 
@@ -85,15 +85,15 @@ def job_load_by_year(classified: DataFrame, table: str) -> list[dict]:
 
     Lines are classified once: kept records are staged partitioned by their
     file's year in a folder of this run, and each yearly write reads only its
-    own partition. Returns one audit entry per write, with the whole table
-    counted after it.
+    own partition. A year whose lines are all rejected is still a write, of no
+    rows. Returns one audit entry per write, with the whole table counted after it.
     """
     spark = classified.sparkSession
     stage = work_dir(spark, "yearly_load")
     kept = classified.where(F.col("status") == KEPT).select(*SALE_COLUMNS, file_year("file_name").alias("year"))
     kept.write.partitionBy("year").parquet(stage)
-    staged = spark.read.parquet(stage)
-    years = [r["year"] for r in staged.select("year").distinct().orderBy(F.col("year").asc_nulls_last()).collect()]
+    staged = spark.read.schema(f"{SALE_RECORD.toDDL()}, year INT").parquet(stage)
+    years = [r["year"] for r in classified.select(file_year("file_name").alias("year")).distinct().orderBy(F.col("year").asc_nulls_last()).collect()]
     audit = []
     for step, year in enumerate(years, start=1):
         batch = staged.where(F.col("year").eqNullSafe(F.lit(year))).select(*SALE_COLUMNS).to(SALE_RECORD)
@@ -414,29 +414,17 @@ FROM f JOIN h USING (file_name) GROUP BY layout
 
 # -- script-style load straight from delimited files --------------------------------
 
-def _typed_from_csv(df: DataFrame) -> DataFrame:
-    """Staging types for a frame read with a header: names squashed, dates day-first."""
-    df = squash_column_names(df)
-    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    date = F.col("data_venda")
-    if dict(df.dtypes).get("data_venda") == "string":
-        date = F.when(~is_blank("data_venda"), parse_day_month_year("data_venda"))
-    return df.select(*[F.col(c).try_cast("bigint").alias(c) for c in ("id_marca",)],
-                     "marca", F.col("id_linha").try_cast("bigint").alias("id_linha"), "linha",
-                     date.cast("date").alias("data_venda"), F.col("qtd_venda").try_cast("bigint").alias("qtd_venda"))
-
-
-def job_script_load(spark: SparkSession, paths: list[str], table: str, autodetect: bool = False,
-                    sep: str = ";") -> list[dict]:
+def job_script_load(spark: SparkSession, paths: list[str], table: str) -> list[dict]:
     """Load files one after another (first overwrites, the rest append), then dedup in place.
 
-    Each file is read with its own header, by name, so reordered columns are
-    safe. Returns the audit of every write, each counted after the write.
+    Each file is read as text and goes through the same rules as every other
+    load: fields by the file's own header, labels exactly as delivered, and no
+    line with a bad number or date. Returns the audit of every write, each
+    counted after the write.
     """
-    read = scan_csv_autodetect if autodetect else scan_csv_header
     audit = []
     for step, path in enumerate(paths, start=1):
-        batch = _typed_from_csv(read(spark, path, sep)).to(SALE_RECORD)
+        batch = kept_records(classify_lines(scan_sales_files(spark, path))).to(SALE_RECORD)
         (write_overwrite if step == 1 else write_append)(batch, table)
         rows, cols = table_size(spark, table)
         audit.append({"step": step, "year": None, "action": "overwrite" if step == 1 else "append",

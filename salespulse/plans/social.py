@@ -41,6 +41,11 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_copy(post_archive(spark, data_dir))
 
 
+def has_sales(spark: SparkSession, data_dir: str, year: int, month: int) -> bool:
+    """True if any sale is dated in the month."""
+    return top_lines_in(sale_records(spark, data_dir), year, month).limit(1).count() > 0
+
+
 def line_term_for(spark: SparkSession, data_dir: str, year: int, month: int) -> str | None:
     """The search term of a month's top line (one value read on the driver), or None."""
     row = search_terms(top_lines_in(sale_records(spark, data_dir), year, month), BRAND).first()
@@ -145,7 +150,7 @@ def job_social_extract(posts: DataFrame, brand: str, line_term: str | None, lang
 
     The cap applies before reposts are dropped, so fewer than ``n`` rows is
     normal. The export is one file (at most ``n`` rows); an empty result still
-    writes the header.
+    writes the header. Pass no posts for a period without sales.
     """
     found = P.newest(P.matching_posts(P.filter_language(posts, lang), brand, line_term), n)
     rows = P.export_rows(P.drop_reposts(found))
@@ -163,7 +168,8 @@ def social_posts_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     _, root = fresh_namespace(spark, "social_extract")
     path = f"{root}/export/tweets_csv"
     term = line_term_for(spark, data_dir, *PERIOD)
-    job_social_extract(latest_posts(spark, data_dir), BRAND, term, LANG, LIMIT, path)
+    posts = latest_posts(spark, data_dir).where(F.lit(has_sales(spark, data_dir, *PERIOD)))
+    job_social_extract(posts, BRAND, term, LANG, LIMIT, path)
     return read_export_csv(spark, path, POST_EXPORT)
 
 
@@ -393,7 +399,7 @@ def sales_vs_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = posts.select("id", year_of(day).alias("ano"), month_of(day).alias("mes"),
                         F.explode(F.array_distinct(word_tokens("full_text"))).alias("term"))
     named = (join_small(toks, terms, "term", "inner")
-             .groupBy("linha", "ano", "mes").agg(F.count_distinct("id").alias("mention_posts")))
+             .groupBy("linha", "ano", "mes").agg(F.count(F.lit(1)).alias("mention_posts")))
     out = grid.join(sold, ["linha", "ano", "mes"], "left").join(named, ["linha", "ano", "mes"], "left")
     return out.select("linha", "ano", "mes", F.coalesce("total_vendas", F.lit(0)).alias("total_vendas"),
                       F.coalesce("mention_posts", F.lit(0)).cast("bigint").alias("mention_posts"))

@@ -65,6 +65,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in a folder of this run.
+
+    Loops that join a frame with itself use this: a checkpointed frame still
+    carries estimates of its old plan, which double with every such round.
+    """
+    path = work_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows round-robin over all cores when the scan yields fewer splits.
 

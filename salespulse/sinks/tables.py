@@ -93,9 +93,9 @@ def table_size(spark: SparkSession, table: str) -> tuple[int, int]:
 
 
 # Options for a comma CSV that round-trips text exactly: quotes are doubled,
-# edge spaces kept, NULL written as \N so it stays distinct from ''.
+# edge spaces kept, and NULL is an empty field while '' is a quoted one.
 CSV_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8", "header": "true",
 }
@@ -103,13 +103,14 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Comma CSV with one header row per part file and no index column."""
-    df.write.mode("overwrite").options(quoteAll="true", **CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(nullValue="", emptyValue='""', **CSV_OPTIONS).csv(path)
 
 
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export under a declared schema, skipping header rows.
 
-    ``multiLine`` keeps carriage returns and line feeds inside quoted fields.
+    ``multiLine`` keeps carriage returns and line feeds inside quoted fields. The
+    null marker is a character that no text holds, so that '' stays ''.
     """
-    return (spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", **CSV_OPTIONS)
+    return (spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", nullValue="\u0000", **CSV_OPTIONS)
             .csv(path))

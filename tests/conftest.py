@@ -27,11 +27,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", ckpt)
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
 
 

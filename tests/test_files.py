@@ -83,7 +83,6 @@ def test_posts_json_round_trip(spark, tmp_path):
 def test_script_load_appends_then_dedups_in_place(spark, tmp_path):
     from salespulse.plans.sales_load import job_script_load
     from salespulse.plans.workspace import fresh_namespace
-    # Only well-formed made-up files here: the script-style load has no reject step.
     good = [Y2017, Y2018.replace("2;BETA;3;CORPO E BANHO;20/06/2018;\r\n", "")]
     paths = []
     for i, text in enumerate(good):
@@ -91,7 +90,7 @@ def test_script_load_appends_then_dedups_in_place(spark, tmp_path):
         p.write_bytes(text.encode("utf-8"))
         paths.append(str(p))
     db, _ = fresh_namespace(spark, "script_load")
-    audit = job_script_load(spark, paths, f"{db}.staging", autodetect=True)
+    audit = job_script_load(spark, paths, f"{db}.staging")
     assert [a["table_rows"] for a in audit] == [3, 6, 3]
     assert all(a["table_columns"] == 6 for a in audit)
     assert spark.table(f"{db}.staging").where("marca = 'BETA'").count() == 1
@@ -152,3 +151,35 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i, f"line {i:04d}") for i in range(1, 401)]
+
+
+def test_script_load_keeps_labels_and_rejects_bad_lines(spark, tmp_path):
+    from salespulse.plans.sales_load import job_script_load
+    from salespulse.plans.workspace import fresh_namespace
+    # A made-up file with a numeric label, a bad id and an impossible date.
+    (tmp_path / "vendas_2018.csv").write_text("ID_MARCA;MARCA;ID_LINHA;LINHA;DATA_VENDA;QTD_VENDA\n"
+                                              "1;007;2;X;05/01/2018;3\nx3;A;2;X;05/01/2018;3\n1;A;2;X;31/02/2018;3\n")
+    db, _ = fresh_namespace(spark, "script_rules")
+    job_script_load(spark, [str(tmp_path / "vendas_2018.csv")], f"{db}.staging")
+    assert [(r["marca"], r["qtd_venda"]) for r in spark.table(f"{db}.staging").collect()] == [("007", 3)]
+
+
+def test_relaxed_schema_and_recreated_table(spark):
+    from pyspark.sql import types as T
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import recreate_typed_table, write_overwrite, write_relaxed_schema
+    db, _ = fresh_namespace(spark, "relaxed")
+    write_overwrite(spark.createDataFrame([(1, "old")], "n int, gone string"), f"{db}.t")
+    write_relaxed_schema(spark.createDataFrame([(2, 0.5)], "n int, added double"), f"{db}.t")
+    assert [r.asDict() for r in spark.table(f"{db}.t").collect()] == [{"n": 2, "added": 0.5, "gone": None}]
+    recreate_typed_table(spark, f"{db}.t", T.StructType([T.StructField("day", T.DateType())]))
+    assert spark.table(f"{db}.t").dtypes == [("day", "date")] and spark.table(f"{db}.t").count() == 0
+
+
+def test_export_round_trips_every_kind_of_text(spark, tmp_path):
+    from salespulse.sinks.tables import export_csv, read_export_csv
+    texts = ["\\N", None, "", "NULL", "a,b", 'say "hi"', "line\nfeed", "lone\rreturn", "both\r\n", " edges ", "\\", '"', "é😀"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "k string, v string")
+    export_csv(rows, str(tmp_path / "out"))
+    back = {r["k"]: r["v"] for r in read_export_csv(spark, str(tmp_path / "out"), rows.schema).collect()}
+    assert [back[str(i)] for i in range(len(texts))] == texts

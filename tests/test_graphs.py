@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+import random
+
 import pytest
 
 from salespulse.plans import graphs as G
@@ -108,3 +110,26 @@ def test_pagerank_brute_force(spark, which):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert got[v] == pytest.approx(rank[v], rel=1e-6)
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    from salespulse.operators.graph import connected_components
+    names = [f"n{i}" for i in range(2000)]
+    random.Random(1).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    found = connected_components(spark.createDataFrame([(n,) for n in [*names, "z"]], "node string"), edges).collect()
+    assert {r["component"] for r in found if r["node"] != "z"} == {"n0"} and len(found) == 2001
+
+
+def test_repost_cycle_survives_many_rounds(spark):
+    from salespulse.operators.graph import chain_roots
+    links = spark.createDataFrame([(1, 2), (2, 1), (3, None), (4, 3), (5, 4)], "id long, parent long")
+    found = {r["id"]: (r["root_id"], r["depth"]) for r in chain_roots(links, max_rounds=33).collect()}
+    assert found == {1: (None, None), 2: (None, None), 4: (3, 1), 5: (3, 2)}
+
+
+def test_pagerank_reports_missing_convergence(spark):
+    from salespulse.operators.graph import pagerank
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError):
+        pagerank(spark.range(1, 4).toDF("node"), edges, damping=0.999, max_rounds=3)

@@ -55,6 +55,8 @@ def test_forecast_brute_force(spark):
     c["idx"] = c["ano"] * 12 + c["mes"] - 1
     want = {}
     for linha, g in c.groupby("linha", dropna=False):
+        g = g.set_index("idx").reindex(range(g["idx"].min(), last_idx + 1)).reset_index()
+        g["n"], g["mes"] = g["n"].fillna(0), g["idx"] % 12 + 1
         x, y = g["idx"].astype(float), g["n"].astype(float)
         mean = y.mean()
         if len(g) > 1 and x.var() > 0:
@@ -99,3 +101,10 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
             I.upsert_latest(spark, root, b)
         got = sorted((r["id"], r["txt"], r["fetched_at"]) for r in I.read_post_table(spark, root).collect())
         assert got == [(1, "b", 30), (2, "c", 20), (3, None, 5)]
+
+
+def test_forecast_counts_months_without_sales(spark):
+    counts = spark.createDataFrame([("X", 2018, 1, 100, 24216), ("X", 2018, 7, 100, 24222)],
+                                   "linha string, ano long, mes long, total_vendas long, idx long")
+    rows = I.forecast_line_counts(counts, 24227).collect()
+    assert sum(r["forecast_vendas"] for r in rows) < 150

@@ -70,3 +70,18 @@ def test_summaries_build_totals(spark, sf01):
     want = next(iter(sql_rows(sf01, "SELECT count(qtd_venda) FROM sale_records")))[0]
     assert set(totals) == {"mes_ano", "marca_linha", "marca_ano_mes", "linha_ano_mes"}
     assert all(v == want for v in totals.values())
+
+
+def test_audit_counts_years_without_kept_lines(spark):
+    from salespulse.operators.cleanse import classify_lines
+    from salespulse.plans.sales_load import job_load_by_year
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.schemas import SALES_LINES
+    header, good, bad = "ID_MARCA;MARCA;ID_LINHA;LINHA;DATA_VENDA;QTD_VENDA", "1;A;2;B;05/01/2018;3", "x;A;2;B;05/01/2018;3"
+    # Made-up deliveries: every line of 2017 is rejected.
+    files = {"e/vendas_2017.csv": [header, bad], "e/vendas_2018.csv": [header, good, bad]}
+    for wanted, want in ((files, [0, 1]), ({"e/vendas_2017.csv": [header, bad]}, [0])):
+        rows = [(f, i, body, None) for f, lines in wanted.items() for i, body in enumerate(lines, 1)]
+        db, _ = fresh_namespace(spark, "audit_years")
+        audit = job_load_by_year(classify_lines(spark.createDataFrame(rows, SALES_LINES)), f"{db}.staging")
+        assert [a["table_rows"] for a in audit] == want

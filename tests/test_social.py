@@ -32,3 +32,12 @@ CASES = [
 def test_post_query_matches_sql(spark, query, sql, which):
     d = dataset(which)
     assert_same(query(spark, d), d, sql)
+
+
+def test_month_without_sales_exports_nothing(spark, tmp_path):
+    from salespulse.sources.tables import post_archive, sale_records
+    source = dataset("sf0.001")
+    sale_records(spark, source).where("data_venda < '2019-12-01'").write.parquet(f"{tmp_path}/sale_records.parquet")
+    post_archive(spark, source).write.parquet(f"{tmp_path}/post_archive.parquet")
+    assert S.social_posts_extract(spark, str(tmp_path)).count() == 0
+    assert S.newest_matching_posts(spark, str(tmp_path)).count() > 0

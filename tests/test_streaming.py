@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from salespulse.schemas import POST
@@ -74,7 +75,8 @@ def test_search_export_takes_original_matches_once(spark, tmp_path):
     assert got == [(1, "adoro Orvalha"), (2, "Orvalha #promo")]
 
 
-def test_sales_ingest_parses_a_file_split_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_sales_ingest_parses_a_file_split_across_batches(spark, tmp_path, order):
     from salespulse.schemas import SALES_LINES
     from salespulse.streaming import sales as SS
     arrived = dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc)
@@ -84,7 +86,7 @@ def test_sales_ingest_parses_a_file_split_across_batches(spark, tmp_path):
              (f, 2, "05/12/2019;1;ALFA;2;CABELOS;3", arrived), (f, 3, "x;1;ALFA;2;CABELOS;3", arrived)]
     part2 = [(f, 4, "05/12/2019;1;ALFA;2;CABELOS;3", arrived), (f, 5, "6/12/2019; 2 ;BETA;2;CABELOS;", arrived)]
     landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
-    for k, rows in enumerate([part1, part2], start=1):
+    for k, rows in enumerate([(part1, part2)[i] for i in order], start=1):
         path = f"{landing}_staged/{k}"
         spark.createDataFrame(rows, SALES_LINES).coalesce(1).write.parquet(path)
         jvm = spark.sparkContext._jvm
