@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, join_small
 from .repeated_strings import MAX_BROADCAST, numbered
-from .words import SPACED, mix, texts_of, window_hashes, word_hashes
+from .words import SPACED, blocks, mix, texts_of, window_hashes, word_hashes
 
 TOKEN = 5
 HASHES = 4
+# Text whose windows are found together.
+BLOCK_BYTES = 1 << 20
 # Hash functions whose windows must overlap.
 ENOUGH = 2
 _LOW = np.uint64((1 << 28) - 1)
@@ -123,9 +125,11 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, *columns = compact_windows(texts_of(batch.column(1)), length)
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[text]), *map(pa.array, columns)],
-                                             ["place", "key", "first", "at", "last"])
+            texts, place = texts_of(batch.column(1)), batch.column(0).to_numpy()
+            for lo, hi in blocks(texts, BLOCK_BYTES):
+                text, *columns = compact_windows(texts[lo:hi], length)
+                yield pa.RecordBatch.from_arrays([pa.array(place[lo:hi][text]), *map(pa.array, columns)],
+                                                 ["place", "key", "first", "at", "last"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +170,7 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
         for batch in batches:
             rows, at = [[] for _ in range(5)], []
             for i, (shift, first, own, other) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(1, 5)))):
-                other = np.frombuffer(other, np.uint32)[first - shift:]
+                other = np.frombuffer(other, np.uint32)
                 own = np.frombuffer(own, np.uint32)[:len(other)]
                 for start, size, share in matching_stretch(own, other[:len(own)], length, similarity):
                     at.append(i)
@@ -185,7 +189,9 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
     others = (join_small(texts.withColumnRenamed("place", "other"), cut_lineage(found.select("other").distinct()), "other",
                          max_rows=MAX_BROADCAST)
               .select("other", "text", "doc_id").mapInArrow(whole, f"other long, other_words binary, first_doc_id {kind}"))
-    return (own.join(others, "other").select("doc_id", "shift", "first", "words", "other_words", "first_doc_id")
+    # Only the stretch opposite the passage goes on, four bytes a word.
+    opposite = F.substring("other_words", ((F.col("first") - F.col("shift")) * 4 + 1).cast("int"), F.length("words"))
+    return (own.join(others, "other").select("doc_id", "shift", "first", "words", opposite.alias("other_words"), "first_doc_id")
             .mapInArrow(verify, f"doc_id {kind}, start long, n_words long, first_doc_id {kind}, first_start long, similarity double"))
 
 
