@@ -153,11 +153,13 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, begin = word_hashes(texts_of(batch.column(1)), SPACED)
-            short = words.astype(np.uint32)
-            first, last = (batch.column(k).to_numpy() for k in (4, 5))
-            own = [short[b + f:b + t + TOKEN].tobytes() for b, f, t in zip(begin, first, last)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(batch.column(k) for k in (2, 3, 4)), pa.array(own, pa.binary()),
-                                              batch.column(6)], ["place", "other", "shift", "first", "words", "doc_id"])
+            short, lists = words.astype(np.uint32), batch.column(2)
+            count = np.diff(lists.offsets.to_numpy())
+            of = np.repeat(np.arange(len(count)), count)
+            other, shift, first, last = (lists.flatten().field(k) for k in range(4))
+            own = [short[b + f:b + t + TOKEN].tobytes() for b, f, t in zip(begin[of], first.to_numpy(), last.to_numpy())]
+            yield pa.RecordBatch.from_arrays([other, shift, first, pa.array(own, pa.binary()), batch.column(3).take(pa.array(of))],
+                                             ["other", "shift", "first", "words", "doc_id"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,9 +185,11 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
                 ["doc_id", "start", "n_words", "first_doc_id", "first_start", "similarity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    own = (join_small(texts.select("place", "text", "doc_id"), found, "place", max_rows=MAX_BROADCAST)
-           .select("place", "text", "other", "shift", "first", "last", "doc_id")
-           .mapInArrow(slices, f"place long, other long, shift long, first long, words binary, doc_id {kind}"))
+    # One row per document, however many passages it has, so that each text is sent once.
+    lists = cut_lineage(found.groupBy("place").agg(F.collect_list(F.struct("other", "shift", "first", "last")).alias("found")))
+    own = (join_small(texts.select("place", "text", "doc_id"), lists, "place", max_rows=MAX_BROADCAST)
+           .select("place", "text", "found", "doc_id")
+           .mapInArrow(slices, f"other long, shift long, first long, words binary, doc_id {kind}"))
     others = (join_small(texts.withColumnRenamed("place", "other"), cut_lineage(found.select("other").distinct()), "other",
                          max_rows=MAX_BROADCAST)
               .select("other", "text", "doc_id").mapInArrow(whole, f"other long, other_words binary, first_doc_id {kind}"))
