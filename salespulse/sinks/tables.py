@@ -110,7 +110,8 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read an export under a declared schema, skipping header rows.
 
     ``multiLine`` keeps carriage returns and line feeds inside quoted fields. The
-    null marker is a character that no text holds, so that '' stays ''.
+    null marker is a character that no text holds, so that '' stays ''. Columns that the
+    names of subfolders add are left out.
     """
     return (spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", nullValue="\u0000", **CSV_OPTIONS)
-            .csv(path))
+            .csv(path).select(*schema.names))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.dates import utc_hour_start
 from ..functions.text import clean_text, has_token, word_tokens
 from ..schemas import POST
-from ..sinks.tables import CSV_OPTIONS
-
+from ..session import remove_own_folder, work_dir
+from ..sinks.tables import export_csv
 
 
 def _on_time():
@@ -19,25 +19,19 @@ def _on_time():
     return F.col("fetched_at") <= F.col("created_at") + F.expr("INTERVAL 24 HOURS")
 
 
-def _keep_first_delivery(key, batches, state):
-    """Emit the earliest copy of an id the first time it is seen; never again."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.sort_values("fetched_at", kind="stable").head(1)
-
-
 def first_copies(stream: DataFrame, key: str = "id") -> DataFrame:
-    """Each id once, from its earliest fetched copy; seen ids live in checkpointed state.
+    """Each id once, from its earliest fetched copy, for sinks in update mode.
 
-    Within a micro-batch the copy with the smallest ``fetched_at`` wins; later
-    batches never re-emit an id. Columns must be flat (derive them first).
+    The first copy of every id is a running minimum in checkpointed state. An update is passed on
+    only if the id was never seen before its own micro-batch, whose time all its rows carry. That time
+    is part of the stream's progress log, so a replayed batch passes the same rows on again. Within a
+    batch the smallest ``fetched_at`` wins. All columns must be orderable.
     """
-    return stream.groupBy(key).applyInPandasWithState(
-        _keep_first_delivery, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    rest = [c for c in stream.columns if c not in (key, "fetched_at")]
+    copy = F.struct(F.col("fetched_at").isNull().alias("undated"), "fetched_at", *rest)
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(
+        F.min(copy).alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
+    return seen.where("since = now").select(key, "first.*").select(*stream.columns)
 
 
 def read_deliveries(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -46,18 +40,22 @@ def read_deliveries(spark: SparkSession, source_dir: str, files_per_batch: int =
             .parquet(source_dir))
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch of what has arrived to ``write_batch``, then stop."""
+    (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def run_post_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                    files_per_batch: int = 1) -> None:
-    """Pass each post through once; the file sink commits exactly once per batch."""
+    """Pass each post through once.
+
+    Each micro-batch has a folder of its own, ``batch_id=<n>``, which is written anew if the batch is replayed.
+    """
     flat = read_deliveries(spark, source_dir, files_per_batch).select(
         "id", "created_at", "fetched_at", "favorite_count", "retweet_count",
         F.col("retweeted_status").isNotNull().alias("is_repost"))
-    _run(first_copies(flat).writeStream.format("parquet").option("path", out_dir), checkpoint)
+    _run(first_copies(flat), lambda df, n: df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={n}"), checkpoint)
 
 
 def run_hourly_mentions(spark: SparkSession, source_dir: str, out_dir: str, late_dir: str,
@@ -74,15 +72,17 @@ def run_hourly_mentions(spark: SparkSession, source_dir: str, out_dir: str, late
         has_token(word_tokens("full_text"), F.lit(brand.lower())).alias("names_brand"))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        on_time = _on_time()
-        counts = (df.where(on_time).groupBy(utc_hour_start("created_at").alias("hour_start"))
+        # Both outputs read the batch's posts from one written copy, so that state is updated once.
+        copy = work_dir(spark, "hourly-batch")
+        df.write.parquet(copy)
+        posts, on_time = spark.read.schema(df.schema).parquet(copy), _on_time()
+        counts = (posts.where(on_time).groupBy(utc_hour_start("created_at").alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("posts"), F.count(F.when(F.col("names_brand"), 1)).alias("brand_posts")))
         counts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        df.where(~on_time).write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
-        df.unpersist()
+        posts.where(~on_time).write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
+        remove_own_folder(spark, copy)
 
-    _run(first_copies(flat).writeStream.foreachBatch(write_batch), checkpoint)
+    _run(first_copies(flat), write_batch, checkpoint)
 
 
 def hourly_mentions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -96,18 +96,16 @@ def run_search_export(spark: SparkSession, source_dir: str, export_dir: str, che
                       brand: str, line_term: str | None, lang: str, files_per_batch: int = 1) -> None:
     """Append cleaned original posts naming the brand or line to a CSV export, each id once.
 
-    The decision uses the id's first fetched copy. The CSV file sink's commit
-    log makes the export exactly-once across restarts.
+    The decision uses the id's first fetched copy. Each micro-batch adds the folder ``batch_id=<n>`` to the
+    export and writes it anew if the batch is replayed. State holds the texts of exported posts only.
     """
     tokens = word_tokens("full_text")
     matched = has_token(tokens, F.lit(brand.lower()))
     if line_term is not None:
         matched = matched | has_token(tokens, F.lit(line_term.lower()))
-    flat = read_deliveries(spark, source_dir, files_per_batch).select(
-        "id", "fetched_at", "lang", F.col("retweeted_status").isNotNull().alias("is_repost"),
-        matched.alias("matched"), F.col("user.name").alias("UserName"),
-        clean_text("full_text").alias("TweetText"))
-    chosen = first_copies(flat).where((F.col("lang") == lang) & ~F.col("is_repost") & F.col("matched"))
-    rows = chosen.select(F.col("id").alias("ID"), "UserName", "TweetText")
-    _run(rows.writeStream.format("csv").options(quoteAll="true", **CSV_OPTIONS).option("path", export_dir),
-         checkpoint)
+    wanted = F.col("retweeted_status").isNull() & (F.col("lang") == lang) & matched
+    rows = read_deliveries(spark, source_dir, files_per_batch).select(
+        F.col("id").alias("ID"), "fetched_at", wanted.alias("wanted"),
+        F.when(wanted, F.col("user.name")).alias("UserName"), F.when(wanted, clean_text("full_text")).alias("TweetText"))
+    chosen = first_copies(rows, "ID").where("wanted").select("ID", "UserName", "TweetText")
+    _run(chosen, lambda df, n: export_csv(df, f"{export_dir}/batch_id={n}"), checkpoint)

@@ -63,6 +63,27 @@ def test_dedup_stream_emits_each_id_once_from_its_first_copy(spark, tmp_path):
     assert rows[3]["is_repost"] and not rows[4]["is_repost"]
 
 
+def test_replayed_batch_passes_the_same_posts_on_again(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for k, rows in enumerate([FIRST, SECOND], start=1):
+        _land(spark, landing, rows, k)
+        SP.run_post_dedup(spark, landing, out, ckpt)
+    before = sorted(map(tuple, spark.read.parquet(out).collect()))
+    # Forget that the last batch was committed, as if the job had died just before.
+    last = max((p for p in (tmp_path / "ckpt" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    last.unlink()
+    SP.run_post_dedup(spark, landing, out, ckpt)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == before
+
+
+def test_first_copies_need_no_python(spark):
+    posts = spark.createDataFrame(FIRST + SECOND, POST).select("id", "fetched_at", "full_text")
+    first = SP.first_copies(posts)
+    assert "Python" not in first._jdf.queryExecution().executedPlan().toString().replace("applySchemaToPythonRDD", "")
+    assert sorted(r["id"] for r in first.collect()) == [1, 2, 3, 4]
+
+
 def test_search_export_takes_original_matches_once(spark, tmp_path):
     from salespulse.schemas import POST_STREAM_EXPORT
     from salespulse.sinks.tables import read_export_csv
