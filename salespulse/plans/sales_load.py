@@ -48,25 +48,31 @@ def job_cleanse_load(lines: DataFrame, table: str, quarantine: str | None = None
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
     """Canonical load: cleanse, union, deduplicate, widen and overwrite ``table``.
 
-    Rejected lines go to ``quarantine`` with their reason when it is given.
+    Rejected lines go to ``quarantine`` with their reason when it is given. Each line
+    is parsed once: both tables are filled from a copy laid out by status.
     """
-    classified = classify_lines(lines, max_broadcast_rows)
-    records = kept_records(classified).distinct().to(SALE_RECORD)
-    write_relaxed_schema(records, table)
+    classified, stage = classify_lines(lines, max_broadcast_rows), None
     if quarantine:
+        stage = work_dir(lines.sparkSession, "classified")
+        stored = [F.when(F.col("status") == REJECTED, F.col(c)).alias(c) for c in ("file_name", "line_no", "body")]
+        parsed = classified.select(*stored, "reason", *SALE_COLUMNS, "status")
+        parsed.write.partitionBy("status").parquet(stage)
+        classified = lines.sparkSession.read.schema(parsed.schema).parquet(stage)
         write_overwrite(rejected_lines(classified), quarantine)
+    write_relaxed_schema(kept_records(classified).distinct().to(SALE_RECORD), table)
+    if stage:
+        remove_own_folder(lines.sparkSession, stage)
 
 
-def job_build_summaries(spark: SparkSession, source_table: str, namespace: str,
-                        location: str | None = None) -> dict[str, str]:
-    """Rebuild the four summary tables from the staging table, each in full.
+def job_build_summaries(sales: DataFrame, namespace: str, location: str | None = None) -> dict[str, str]:
+    """Rebuild the four summary tables from the staged sales, each in full.
 
-    The staging table is scanned once: the four tables are roll-ups of one
+    The sales are scanned once: the four tables are roll-ups of one
     finest-grain count, whose size is set by the number of labels and months,
     not by the number of sales, so it is kept in memory between the writes.
     """
-    create_namespace(spark, namespace, location)
-    fine = finest_counts(spark.table(source_table)).persist()
+    create_namespace(sales.sparkSession, namespace, location)
+    fine = finest_counts(sales).persist()
     written = {}
     for name in SUMMARY_TABLES:
         target = f"{namespace}.{SUMMARY_TABLES[name]}"
@@ -139,6 +145,13 @@ def sales_cleanse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.{STAGING}")
 
 
+def load_sales_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Load delivered `;` files into a fresh staging table and return its rows."""
+    db, _ = fresh_namespace(spark, "sales_files")
+    job_cleanse_load(scan_sales_files(spark, paths), f"{db}.{STAGING}", f"{db}.{QUARANTINE}")
+    return spark.table(f"{db}.{STAGING}")
+
+
 def sales_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines with their reason, written to a quarantine table and read back."""
     db, _ = fresh_namespace(spark, "sales_rejects")
@@ -148,11 +161,9 @@ def sales_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_summaries_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the four summary tables from the staging table; return them stacked."""
-    db, root = fresh_namespace(spark, "sales_summaries")
-    write_overwrite(sale_records(spark, data_dir).to(SALE_RECORD), f"{db}.{STAGING}")
-    tables = job_build_summaries(spark, f"{db}.{STAGING}", f"{db}_agg", f"{root}/agg")
-    return read_summaries(spark, tables)
+    """Rebuild the four summary tables from all staged sales; return them stacked."""
+    db, _ = fresh_namespace(spark, "sales_summaries")
+    return read_summaries(spark, job_build_summaries(sale_records(spark, data_dir), db))
 
 
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +201,11 @@ def job_merge_new_files(staging_table: str, new_lines: DataFrame, batch_table: s
     existing rows are never rewritten. Merging the same batch again inserts nothing.
     """
     spark = new_lines.sparkSession
-    batch = kept_records(classify_lines(new_lines)).distinct().to(SALE_RECORD)
-    fresh = anti_join_null_safe(batch, spark.table(staging_table), SALE_COLUMNS)
-    write_overwrite(fresh, batch_table)
+    stage = work_dir(spark, "merge")
+    kept_records(classify_lines(new_lines)).distinct().to(SALE_RECORD).write.parquet(stage)
+    batch = spark.read.schema(SALE_RECORD).parquet(stage)
+    write_overwrite(anti_join_null_safe(batch, spark.table(staging_table), SALE_COLUMNS), batch_table)
+    remove_own_folder(spark, stage)
     write_append(spark.table(batch_table), staging_table)
 
 

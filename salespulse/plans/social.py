@@ -18,6 +18,7 @@ from ..schemas import FLAT_POST, POST_EXPORT
 from ..session import join_small
 from ..sinks.tables import (export_csv, read_export_csv, table_size, write_overwrite,
                             write_with_schema)
+from ..sources.files import scan_posts
 from ..sources.tables import post_archive, sale_records
 from .sales_reports import BRAND, PERIOD, SEARCH_TERMS_FOR_MONTH_SQL, search_terms, top_lines_in
 from .workspace import fresh_namespace
@@ -80,6 +81,11 @@ def original_posts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flatten_posts(P.drop_reposts(latest_posts(spark, data_dir)))
 
 
+def flat_posts_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Original posts of an archive of JSON lines, flattened to the thirteen export fields."""
+    return P.flatten_posts(P.drop_reposts(latest_copy(scan_posts(spark, path))))
+
+
 def flat_posts_typed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened original posts written straight to a table with a declared schema."""
     db, _ = fresh_namespace(spark, "flat_posts")
@@ -128,9 +134,14 @@ def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Portuguese posts naming the company or December 2019's top line, uncapped."""
-    return term_matches(spark, data_dir).select(
-        "id", "created_at", P.is_repost().alias("is_repost"), "matched_brand", "matched_line")
+    """All Portuguese posts naming the company or December 2019's top line, uncapped.
+
+    Copies are flagged where they are read, so no text is shuffled to find the latest ones.
+    """
+    flagged = P.match_terms(post_archive(spark, data_dir), BRAND, line_term_for(spark, data_dir, *PERIOD)).select(
+        "id", "created_at", "fetched_at", "lang", P.is_repost().alias("is_repost"), "matched_brand", "matched_line")
+    return (P.filter_language(latest_copy(flagged), LANG).where("matched_brand or matched_line")
+            .select("id", "created_at", "is_repost", "matched_brand", "matched_line"))
 
 
 NEWEST_MATCHING_POSTS_SQL = f"""
@@ -168,7 +179,10 @@ def social_posts_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     _, root = fresh_namespace(spark, "social_extract")
     path = f"{root}/export/tweets_csv"
     term = line_term_for(spark, data_dir, *PERIOD)
-    posts = latest_posts(spark, data_dir).where(F.lit(has_sales(spark, data_dir, *PERIOD)))
+    # Only the copies of the posts within the cap are gathered with their texts.
+    found = F.broadcast(newest_matching_posts(spark, data_dir).select("id"))
+    posts = latest_copy(post_archive(spark, data_dir).join(found, "id", "left_semi"))
+    posts = posts.where(F.lit(has_sales(spark, data_dir, *PERIOD)))
     job_social_extract(posts, BRAND, term, LANG, LIMIT, path)
     return read_export_csv(spark, path, POST_EXPORT)
 
