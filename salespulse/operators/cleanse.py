@@ -137,11 +137,6 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "body", "reason"))
 
 
-def cleanse_records(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Kept records over all files, one row per distinct combination of the six values."""
-    return kept_records(classify_lines(lines, max_broadcast_rows)).distinct()
-
-
 def parse_delimited(df: DataFrame, col: str, header: str, sep: str = ";") -> DataFrame:
     """Split a text column into string fields named by a header line, which is consumed.
 

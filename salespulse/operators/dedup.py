@@ -1,4 +1,4 @@
-"""Deduplication: whole-row, by sale key, and latest or first copy of a post."""
+"""Deduplication: whole-row, by sale key, and latest copy of a post."""
 
 from __future__ import annotations
 
@@ -34,8 +34,3 @@ def dedup_by_sale_key(df: DataFrame) -> DataFrame:
 def latest_copy(posts: DataFrame, key: str = "id", version: str = "fetched_at") -> DataFrame:
     """One row per post id: the copy fetched last (copies equal in both are identical)."""
     return keep_first(posts, [key], [F.col(version).desc()])
-
-
-def first_copy(posts: DataFrame, key: str = "id", version: str = "fetched_at") -> DataFrame:
-    """One row per post id: the copy fetched first."""
-    return keep_first(posts, [key], [F.col(version).asc()])

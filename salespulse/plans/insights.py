@@ -15,8 +15,8 @@ from ..operators.dedup import keep_first
 from ..operators.sentiment import predict_sentiment, train_sentiment
 from ..session import join_small, remove_own_folder, work_dir
 from ..sources.tables import post_archive, post_labels, sale_records
-from .sales_reports import PERIOD, dated_line_counts, month_index
-from .social import BRAND, LANG, LATEST_POSTS_SQL, LIMIT, POST_TERM_MATCHES_SQL, latest_posts, line_term_for
+from .sales_reports import dated_line_counts, month_index
+from .social import LATEST_POSTS_SQL, LIMIT, POST_TERM_MATCHES_SQL, latest_posts, term_matches
 
 HORIZON = 3
 
@@ -123,14 +123,13 @@ def relevance(posts: DataFrame, newest: F.Column) -> F.Column:
 
 def posts_relevance_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 matching Portuguese posts ranked by a mix of engagement and recency."""
-    term = line_term_for(spark, data_dir, *PERIOD)
-    found = P.matching_posts(P.filter_language(latest_posts(spark, data_dir), LANG), BRAND, term)
+    found = term_matches(spark, data_dir)
     newest = found.agg(F.max("created_at")).first()[0]
     if newest is None:
         newest = F.current_timestamp()
     else:
         newest = F.lit(newest)
-    scored = found.select("id", "created_at", P.is_repost().alias("is_repost"),
+    scored = found.select("id", "created_at", "is_repost",
                           "favorite_count", "retweet_count", relevance(found, newest).alias("relevance"))
     return scored.orderBy(F.col("relevance").desc(), F.col("id").desc()).limit(LIMIT)
 
@@ -141,7 +140,7 @@ POST_TABLE_COLUMNS = ["id", "full_text", "created_at", "favorite_count", "retwee
                       "is_repost"]
 
 
-PARTITION = "created_month"
+PARTITION = "created_day"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -154,25 +153,28 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
                   version: str = "fetched_at", created: str = "created_at") -> None:
     """Merge a batch into a post table keyed by ``key``, keeping the latest ``version``.
 
-    The table is partitioned by the UTC month of ``created`` (fixed for a
+    The table is partitioned by the UTC day of ``created`` (fixed for a
     post), and a day's deliveries concern recently created posts, so a merge
-    reads and rewrites only the months its batch touches. The merged months
+    reads and rewrites only the days its batch touches. The merged days
     are staged first and then swapped in by dynamic partition overwrite; a
     merge that fails part-way can simply be repeated. An incoming row wins
     only with a later version, so merging twice or in another order gives the
     same table.
     """
-    batch = batch.withColumn(PARTITION, F.date_format(utc_day(created), "yyyy-MM"))
+    batch = batch.withColumn(PARTITION, utc_day(created))
     merged = batch
     if _exists(spark, root):
-        # A month string per calendar month the batch touches: a handful of values.
-        months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-        held = spark.read.parquet(root).where(F.col(PARTITION).isin(months))
+        # One value per calendar day that the batch touches.
+        days = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        touched = F.col(PARTITION).isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col(PARTITION).isNull()
+        held = spark.read.schema(batch.schema).parquet(root).where(touched)
         merged = held.unionByName(batch)
     winners = keep_first(merged, [key], [F.col(version).desc()])
     staging = f"{root}__staging_{uuid.uuid4().hex[:12]}"
     winners.write.partitionBy(PARTITION).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").partitionBy(PARTITION)
+    (spark.read.schema(winners.schema).parquet(staging).write.mode("overwrite").partitionBy(PARTITION)
      .option("partitionOverwriteMode", "dynamic").parquet(root))
     remove_own_folder(spark, staging)
 

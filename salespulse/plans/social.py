@@ -127,21 +127,19 @@ POST_TERM_MATCHES_SQL = _term_matches_sql()
 
 
 def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts in the language that name the brand or the period's top line, each once."""
-    term = line_term_for(spark, data_dir, *PERIOD)
-    posts = P.filter_language(latest_posts(spark, data_dir), LANG)
-    return P.matching_posts(posts, BRAND, term)
-
-
-def post_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Portuguese posts naming the company or December 2019's top line, uncapped.
+    """Posts in the language that name the brand or the period's top line, each once, without texts.
 
     Copies are flagged where they are read, so no text is shuffled to find the latest ones.
     """
     flagged = P.match_terms(post_archive(spark, data_dir), BRAND, line_term_for(spark, data_dir, *PERIOD)).select(
-        "id", "created_at", "fetched_at", "lang", P.is_repost().alias("is_repost"), "matched_brand", "matched_line")
-    return (P.filter_language(latest_copy(flagged), LANG).where("matched_brand or matched_line")
-            .select("id", "created_at", "is_repost", "matched_brand", "matched_line"))
+        "id", "created_at", "fetched_at", "lang", "favorite_count", "retweet_count",
+        P.is_repost().alias("is_repost"), "matched_brand", "matched_line")
+    return P.filter_language(latest_copy(flagged), LANG).where("matched_brand or matched_line")
+
+
+def post_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All Portuguese posts naming the company or December 2019's top line, uncapped."""
+    return term_matches(spark, data_dir).select("id", "created_at", "is_repost", "matched_brand", "matched_line")
 
 
 NEWEST_MATCHING_POSTS_SQL = f"""

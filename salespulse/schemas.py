@@ -21,16 +21,6 @@ SALE_RECORD = T.StructType([
     T.StructField("qtd_venda", T.LongType()),
 ])
 
-# The record as the cleansing step types it, before widening at the sink.
-CLEANSED_SALE = T.StructType([
-    T.StructField("id_marca", T.IntegerType()),
-    T.StructField("marca", T.StringType()),
-    T.StructField("id_linha", T.IntegerType()),
-    T.StructField("linha", T.StringType()),
-    T.StructField("data_venda", T.DateType()),
-    T.StructField("qtd_venda", T.IntegerType()),
-])
-
 COORDINATES = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("coordinates", T.ArrayType(T.DoubleType())),
@@ -87,12 +77,5 @@ POST_EXPORT = T.StructType([
     T.StructField("TweetText", T.StringType()),
 ])
 
-POST_LABELS = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("sentiment", T.StringType()),
-    T.StructField("annotator", T.StringType()),
-    T.StructField("labeled_at", T.TimestampType()),
-])
-
 # Rows of the continuous post export: the post id, then the exported pair.
 POST_STREAM_EXPORT = T.StructType([T.StructField("ID", T.LongType())] + POST_EXPORT.fields)

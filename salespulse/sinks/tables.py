@@ -35,11 +35,6 @@ def write_append(df: DataFrame, table: str) -> None:
     df.write.mode("append").format(FORMAT).saveAsTable(table)
 
 
-def widen_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast and reorder to a declared schema (e.g. 32-bit ids widened to 64 bits)."""
-    return df.to(schema)
-
-
 def write_relaxed_schema(df: DataFrame, table: str) -> None:
     """Overwrite, letting the load change the schema.
 

@@ -48,6 +48,12 @@ def test_files_load_like_the_pipeline(spark, tmp_path):
     assert (top["linha"], top["total_vendas"]) == ("PERFUMARIA", 2)
 
 
+def test_delivered_files_load_into_a_table(spark, tmp_path):
+    from salespulse.plans.sales_load import load_sales_files
+    loaded = load_sales_files(spark, _write(tmp_path))
+    assert loaded.count() == 11 and loaded.where("marca = 'Beta' and qtd_venda = 7").count() == 1
+
+
 def test_text_lines_keep_headers(spark, tmp_path):
     paths = _write(tmp_path)
     assert files.scan_text_lines(spark, paths).count() == 4 + 5 + 10
@@ -71,6 +77,7 @@ def test_precondition_and_union(spark):
 
 
 def test_posts_json_round_trip(spark, tmp_path):
+    from salespulse.plans.social import flat_posts_from_json
     from salespulse.schemas import POST
     from tests.conftest import dataset
     posts = spark.read.parquet(os.path.join(dataset("sf0.001"), "post_archive.parquet")).to(POST)
@@ -78,6 +85,8 @@ def test_posts_json_round_trip(spark, tmp_path):
     posts.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
     back = files.scan_posts(spark, out)
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
+    flat = flat_posts_from_json(spark, out)
+    assert flat.count() == posts.where("retweeted_status is null").select("id").distinct().count()
 
 
 def test_script_load_appends_then_dedups_in_place(spark, tmp_path):

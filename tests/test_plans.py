@@ -55,3 +55,10 @@ def test_post_queries_have_no_python(spark, d):
     for q in (S.post_text_cleaning, S.post_mentions_by_day, S.hashtag_counts_by_day, S.original_posts_flat):
         p = plan(q(spark, d))
         assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p, q.__name__
+
+
+def test_search_finds_latest_copies_without_shuffling_texts(spark):
+    from salespulse.plans.social import newest_matching_posts
+    plan = newest_matching_posts(spark, dataset("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(id", 1)
+    assert "full_text" in below and "full_text" not in above
