@@ -3,9 +3,11 @@
 Tokens are hashes of five words. Under each of ``HASHES`` hash functions, a compact window is the widest
 stretch of a document in which one token is the least: all subsequences around that token within it
 have the same min-hash. The windows are read off a Cartesian tree over the tokens that are least in
-some stretch as long as a passage. Documents with the same least token are joined with the first of
-them, so a passage in a third of all documents makes as many links as documents, not pairs. Where the
-windows of enough hash functions overlap on both sides, the words of both documents are compared.
+some stretch as long as a passage. Windows with the same least token are joined with the first of
+them, and also with the first that has the same surroundings: an unrelated document that holds the
+phrase earlier hides no other. A passage in a third of all documents makes as many links as documents,
+not pairs. Where the surroundings are equal word for word, or the windows of enough hash functions
+overlap on both sides, the words of both documents are compared.
 
 Words lie between white space, A-Z lower-cased. Null and short texts have no passages. Documents are
 ordered by ``doc_id``; where ids are null or repeated, nulls come last and texts break ties. Repeated
@@ -14,7 +16,7 @@ rows are documents that share all their text. An empty table gives no rows. Othe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, join_small
 from .repeated_strings import MAX_BROADCAST, numbered
-from .words import SPACED, blocks, mix, texts_of, window_hashes, word_hashes
+from .words import SPACED, blocks, mix, powers, texts_of, window_hashes, word_hashes
 
 TOKEN = 5
 HASHES = 4
@@ -31,6 +33,8 @@ HASHES = 4
 BLOCK_BYTES = 1 << 20
 # Hash functions whose windows must overlap.
 ENOUGH = 2
+# Stretches of words around a least token, a fifth of a passage apart, one of which every passage holds whole.
+STEPS = 5
 _LOW = np.uint64((1 << 28) - 1)
 
 
@@ -45,16 +49,44 @@ def cartesian_bounds(values: list[int], at: list[int], start: int, end: int) ->
     return first, last
 
 
+def surroundings(words: np.ndarray, tokens: np.ndarray, length: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """A function that describes what stands around tokens, given their texts' first and end word.
+
+    Its columns are hashes of ``STEPS`` stretches of words, and the least token of half a passage before
+    and after, which small edits seldom change. 0 stands for a stretch that the text does not hold whole.
+    """
+    width, step = length - TOKEN + 1, max(1, length // STEPS)
+    up, down = powers(len(words) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])])
+    half = max(1, width // 2)
+    least = np.lib.stride_tricks.sliding_window_view(mix(tokens), half).min(1) if len(tokens) >= half else np.zeros(1, np.uint64)
+
+    def around(at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        columns = []
+        for before in range(0, step * STEPS, step):
+            start, stop = at - before, at - before + length - step + 1
+            inside = (start >= begin) & (stop <= end)
+            start, stop = np.where(inside, start, 0), np.where(inside, stop, 0)
+            columns.append(np.where(inside, mix((total[stop] - total[start]) * down[start]) >> np.uint64(32) | np.uint64(1), 0))
+        for start in (at - half, at + 1):
+            inside = (start >= begin) & (start + half + TOKEN - 1 <= end)
+            columns.append(np.where(inside, least[np.where(inside, start, 0)] >> np.uint64(32) | np.uint64(1), 0))
+        return np.stack(columns, 1).astype(np.uint32)
+
+    return around
+
+
 def compact_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """Columns of all windows as long as a passage: text, key, and first, least and last token."""
+    """Columns of all windows as long as a passage: text, key, first, least and last token, and surroundings."""
     words, begin = word_hashes(texts, SPACED)
     tokens, width = window_hashes(words, TOKEN), length - TOKEN + 1
-    out = [[np.zeros(0, np.int64)] for _ in range(5)]
+    out = [*([np.zeros(0, np.int64)] for _ in range(5)), [np.zeros((0, STEPS + 2), np.uint32)]]
     count = np.maximum(0, np.diff(begin) - TOKEN + 1)
     whole = np.zeros(max(0, len(tokens) - width + 1), bool)
     for a, n in zip(begin[:-1].tolist(), count.tolist()):
         if n >= width:
             whole[a:a + n - width + 1] = True
+    around = surroundings(words, tokens, length) if whole.any() else None
     for k in range(HASHES if whole.any() else 0):
         hashes = mix(tokens ^ mix(np.array([k + 1], np.uint64)))
         least, size = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64), 1
@@ -75,22 +107,23 @@ def compact_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
             last += t
         key = (hashes[at] & ~np.uint64(HASHES - 1) | np.uint64(k)).view(np.int64)
         offset = begin[text]
-        for column, new in zip(out, (text, key, np.array(first) - offset, at - offset, np.array(last) - offset)):
+        near = around(at, offset, begin[text + 1])
+        for column, new in zip(out, (text, key, np.array(first) - offset, at - offset, np.array(last) - offset, near)):
             column.append(new)
     return [np.concatenate(c) for c in out]
 
 
 def overlaps(windows: list[dict], width: int) -> list[tuple[int, int, int, int]]:
-    """Stretches that enough hash functions' windows cover: other document, shift, first and last token."""
+    """Stretches that enough hash functions' windows cover, or one with equal words: other document, shift, first and last token."""
     lines: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
     for w in windows:
         lines.setdefault((w["other"], w["shift"]), []).extend([(w["first"], 1, w["hash"]), (w["last"] + 1, -1, w["hash"])])
     out = []
     for (other, shift), events in lines.items():
-        covered, since = [0] * HASHES, None
+        covered, since = [0] * (HASHES + 1), None
         for at, change, k in sorted(events, key=lambda e: (e[0], -e[1])):
             covered[k] += change
-            enough = sum(c > 0 for c in covered) >= ENOUGH
+            enough = covered[HASHES] > 0 or sum(c > 0 for c in covered) >= ENOUGH
             if enough and since is None:
                 since = at
             elif not enough and since is not None:
@@ -127,9 +160,10 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
         for batch in batches:
             texts, place = texts_of(batch.column(1)), batch.column(0).to_numpy()
             for lo, hi in blocks(texts, BLOCK_BYTES):
-                text, *columns = compact_windows(texts[lo:hi], length)
-                yield pa.RecordBatch.from_arrays([pa.array(place[lo:hi][text]), *map(pa.array, columns)],
-                                                 ["place", "key", "first", "at", "last"])
+                text, *columns, near = compact_windows(texts[lo:hi], length)
+                near = pa.Array.from_buffers(pa.binary(near.shape[1] * 4), len(near), [None, pa.py_buffer(near.tobytes())])
+                yield pa.RecordBatch.from_arrays([pa.array(place[lo:hi][text]), *map(pa.array, columns), near.cast(pa.binary())],
+                                                 ["place", "key", "first", "at", "last", "near"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,16 +172,22 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "other", "shift", "first", "last"])
 
-    one = Window.partitionBy("key")
-    earliest = F.min(F.struct("place", "at", "first", "last")).over(one)
+    # Each window looks for the first with its least token, and for the first with each part of its surroundings too.
+    part = lambda i: F.struct(F.lit(i).alias("part"), F.substring("near", 4 * i + 1, 4).alias("is"))
+    parts = F.array(F.struct(F.lit(-1).alias("part"), F.lit(b"").alias("is")), *map(part, range(STEPS + 2)))
+    parts = F.filter(parts, lambda p: p["is"] != F.lit(bytes(4)))
+    earliest = F.min(F.struct("place", "at", "first", "last")).over(Window.partitionBy("key", "part", "is"))
+    by = F.when(F.col("part").between(0, STEPS - 1), HASHES).otherwise(F.pmod("key", F.lit(HASHES))).cast("int")
     left = F.least(F.col("at") - F.col("first"), F.col("e.at") - F.col("e.first"))
     right = F.least(F.col("last") - F.col("at"), F.col("e.last") - F.col("e.at"))
-    joined = (texts.select("place", "text").mapInArrow(windows, "place long, key long, first long, at long, last long")
+    joined = (texts.select("place", "text").mapInArrow(windows, "place long, key long, first long, at long, last long, near binary")
+              .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("holders > 1")
+              .select("place", "key", "first", "at", "last", F.inline(parts))
               .withColumn("e", earliest).where("place != e.place")
               .select("place", F.struct(F.col("e.place").alias("other"), (F.col("at") - F.col("e.at")).alias("shift"),
-                                        F.pmod("key", F.lit(HASHES)).cast("int").alias("hash"), (F.col("at") - left).alias("first"),
+                                        by.alias("hash"), (F.col("at") - left).alias("first"),
                                         (F.col("at") + right).alias("last")).alias("w")))
-    found = cut_lineage(joined.groupBy("place").agg(F.collect_list("w").alias("windows"))
+    found = cut_lineage(joined.groupBy("place").agg(F.collect_set("w").alias("windows"))
                         .mapInArrow(stretches, "place long, other long, shift long, first long, last long"))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

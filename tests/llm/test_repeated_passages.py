@@ -38,5 +38,18 @@ def test_finds_planted_passages_and_no_others(spark):
     assert shared_passages(frame.limit(0)).count() == 0
 
 
+def test_earlier_holders_of_its_phrases_do_not_hide_a_passage(spark):
+    rng = random.Random(3)
+    prose = lambda n: rng.choices([f"w{i}" for i in range(3000)], k=n)
+    passage, other = prose(60), prose(60)
+    # Every phrase of one passage, and long parts of the other, stand in earlier documents.
+    phrases = [w for i in range(56) for w in passage[i:i + 5] + prose(30)]
+    parts = prose(20) + other[:38] + prose(20) + other[11:49] + prose(20) + other[22:] + prose(20)
+    texts = [phrases, parts] + [prose(40) + p + prose(40) for p in (passage, other, passage, other)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.n_words, r.first_doc_id) for r in shared_passages(docs).collect()}
+    assert found == {(4, 40, 60, 2), (5, 40, 60, 3)}
+
+
 def test_query_over_tables(spark, sf001):
     assert shared_passages_query(spark, sf001).count() > 0
