@@ -7,7 +7,8 @@ some stretch as long as a passage. Windows with the same least token are joined
 them, and also with the first that has the same surroundings: an unrelated document that holds the
 phrase earlier hides no other. A passage in a third of all documents makes as many links as documents,
 not pairs. Where the surroundings are equal word for word, or the windows of enough hash functions
-overlap on both sides, the words of both documents are compared.
+overlap on both sides, the words of both documents are compared. Added or left-out words shift what
+follows, so windows whose shifts differ by up to ``DRIFT`` words count together.
 
 Words lie between white space, A-Z lower-cased. Null and short texts have no passages. Documents are
 ordered by ``doc_id``; where ids are null or repeated, nulls come last and texts break ties. Repeated
@@ -16,7 +17,7 @@ rows are documents that share all their text. An empty table gives no rows. Othe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ BLOCK_BYTES = 1 << 20
 ENOUGH = 2
 # Stretches of words around a least token, a fifth of a passage apart, one of which every passage holds whole.
 STEPS = 5
+# Words that may be added or left out at one place, and the widest range of shifts compared together.
+DRIFT = 5
+BAND = 64
 _LOW = np.uint64((1 << 28) - 1)
 
 
@@ -113,29 +117,82 @@ def compact_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [np.concatenate(c) for c in out]
 
 
-def overlaps(windows: list[dict], width: int) -> list[tuple[int, int, int, int]]:
-    """Stretches that enough hash functions' windows cover, or one with equal words: other document, shift, first and last token."""
-    lines: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    for w in windows:
-        lines.setdefault((w["other"], w["shift"]), []).extend([(w["first"], 1, w["hash"]), (w["last"] + 1, -1, w["hash"])])
+def bands(shifts: list[int]) -> Iterator[list[int]]:
+    """Runs of ascending shifts with small gaps. Long runs are split, but any two close shifts share a part."""
+    start = 0
+    for i in range(1, len(shifts) + 1):
+        if i == len(shifts) or shifts[i] - shifts[i - 1] > DRIFT:
+            yield shifts[start:i]
+            start = i
+        elif shifts[i] - shifts[start] > BAND:
+            yield shifts[start:i]
+            while shifts[i] - shifts[start] > DRIFT:
+                start += 1
+
+
+def overlaps(windows: Iterable[tuple[int, int, int, int]], width: int) -> list[tuple[int, int, int, int]]:
+    """Stretches of two documents that enough hash functions' windows cover, or one with equal words.
+
+    Windows are shift, hash function, first and last token; stretches the least and greatest shift, first and last token.
+    """
+    shifts: dict[int, list[tuple[int, int, int]]] = {}
+    for shift, k, first, last in windows:
+        shifts.setdefault(shift, []).extend([(first, -1, k), (last + 1, 1, k)])
     out = []
-    for (other, shift), events in lines.items():
+    for band in bands(sorted(shifts)):
         covered, since = [0] * (HASHES + 1), None
-        for at, change, k in sorted(events, key=lambda e: (e[0], -e[1])):
-            covered[k] += change
+        for at, change, k in sorted(e for s in band for e in shifts[s]):
+            covered[k] -= change
             enough = covered[HASHES] > 0 or sum(c > 0 for c in covered) >= ENOUGH
             if enough and since is None:
                 since = at
             elif not enough and since is not None:
                 if at - since >= width:
-                    out.append((other, shift, since, at - 1))
+                    out.append((band[0], band[-1], since, at - 1))
                 since = None
     return out
 
 
-def matching_stretch(own: np.ndarray, other: np.ndarray, length: int, similarity: float) -> list[tuple[int, int, float]]:
-    """Where two aligned word sequences agree: start, length and share of equal words of each long stretch."""
-    same = np.flatnonzero(own == other)
+def aligned(own: np.ndarray, other: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``own`` words stand in ``other`` too, and where, at most ``DRIFT`` words off the shifts ``low`` to ``high``.
+
+    Runs of ``TOKEN`` equal words fix the shift; single words between two runs count at the shift of either.
+    """
+    at, n, most = np.arange(len(own)), len(own), high + DRIFT
+    shifts = np.arange(most, low - DRIFT - 1, -1)
+    if n < TOKEN:
+        return np.zeros(n, bool), at
+    # Row i holds what stands opposite word i at each shift.
+    opposite = np.full(n + len(shifts) - 1, -1, np.int64)
+    lo, hi = max(0, -most), min(len(other), len(opposite) - most)
+    if lo < hi:
+        opposite[lo + most:hi + most] = other[lo:hi]
+    equal = np.lib.stride_tricks.sliding_window_view(opposite, len(shifts)) == own[:, None]
+    run = np.logical_and.reduce([equal[j:n - TOKEN + 1 + j] for j in range(TOKEN)])
+    in_run = np.zeros_like(equal)
+    for j in range(TOKEN):
+        in_run[j:n - TOKEN + 1 + j] |= run
+    nearest = np.argsort(np.maximum(low - shifts, shifts - high).clip(0), kind="stable")
+    run_shift = np.where(in_run.any(1), nearest[in_run[:, nearest].argmax(1)], -1)
+    fixed = np.flatnonzero(run_shift >= 0)
+    if not len(fixed):
+        return np.zeros(n, bool), at
+    after = np.searchsorted(fixed, at)
+    same, where = np.zeros(n, bool), at.copy()
+    for near in (np.minimum(after, len(fixed) - 1), np.maximum(after - 1, 0)):
+        place = at - shifts[run_shift[fixed[near]]]
+        equal = (place >= 0) & (place < len(other)) & ~same
+        equal[equal] = own[equal] == other[place[equal]]
+        same |= equal
+        where[equal] = place[equal]
+    return same, where
+
+
+def matching_stretch(own: np.ndarray, other: np.ndarray, low: int, high: int, length: int,
+                     similarity: float) -> list[tuple[int, int, int, float]]:
+    """Where two word sequences agree: start in both, length and share of equal words of each long stretch."""
+    same, where = aligned(own, other, low, high)
+    same = np.flatnonzero(same)
     if len(same) < length * similarity:
         return []
     # A stretch ends where more than a few words in a row differ.
@@ -144,7 +201,7 @@ def matching_stretch(own: np.ndarray, other: np.ndarray, length: int, similarity
     for part in np.split(same, cuts):
         size = int(part[-1] - part[0]) + 1
         if size >= length and len(part) >= similarity * size:
-            found.append((int(part[0]), size, len(part) / size))
+            found.append((int(part[0]), int(where[part[0]]), size, len(part) / size))
     return found
 
 
@@ -167,10 +224,18 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(place, *found) for place, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for found in overlaps(own, width)]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "other", "shift", "first", "last"])
+            lists, places, rows = batch.column(1), batch.column(0).to_pylist(), []
+            of = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            order = np.lexsort((lists.flatten().field(0).to_numpy(), of))
+            of, (other, *columns) = of[order], [c.to_numpy()[order] for c in lists.flatten().flatten()]
+            starts = np.flatnonzero(np.concatenate([[True], (np.diff(of) != 0) | (np.diff(other) != 0)]))
+            # Most pairs of documents share a phrase only, under one hash function.
+            seen = np.bitwise_or.reduceat(1 << columns[1].astype(np.int64), starts)
+            enough = (seen >> HASHES > 0) | (np.bitwise_count(seen) >= ENOUGH)
+            for a, b in zip(starts[enough].tolist(), np.append(starts[1:], len(of))[enough].tolist()):
+                rows += [(places[of[a]], int(other[a]), *found) for found in overlaps(zip(*(c[a:b].tolist() for c in columns)), width)]
+            columns = zip(*rows) if rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "other", "low", "high", "first", "last"])
 
     # Each window looks for the first with its least token, and for the first with each part of its surroundings too.
     part = lambda i: F.struct(F.lit(i).alias("part"), F.substring("near", 4 * i + 1, 4).alias("is"))
@@ -188,7 +253,7 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
                                         by.alias("hash"), (F.col("at") - left).alias("first"),
                                         (F.col("at") + right).alias("last")).alias("w")))
     found = cut_lineage(joined.groupBy("place").agg(F.collect_set("w").alias("windows"))
-                        .mapInArrow(stretches, "place long, other long, shift long, first long, last long"))
+                        .mapInArrow(stretches, "place long, other long, low long, high long, first long, last long"))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,10 +261,10 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
             short, lists = words.astype(np.uint32), batch.column(2)
             count = np.diff(lists.offsets.to_numpy())
             of = np.repeat(np.arange(len(count)), count)
-            other, shift, first, last = (lists.flatten().field(k) for k in range(4))
+            other, low, high, first, last = (lists.flatten().field(k) for k in range(5))
             own = [short[b + f:b + t + TOKEN].tobytes() for b, f, t in zip(begin[of], first.to_numpy(), last.to_numpy())]
-            yield pa.RecordBatch.from_arrays([other, shift, first, pa.array(own, pa.binary()), batch.column(3).take(pa.array(of))],
-                                             ["other", "shift", "first", "words", "doc_id"])
+            yield pa.RecordBatch.from_arrays([other, low, high, first, pa.array(own, pa.binary()), batch.column(3).take(pa.array(of))],
+                                             ["other", "low", "high", "first", "words", "doc_id"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,32 +275,34 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, at = [[] for _ in range(5)], []
-            for i, (shift, first, own, other) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(1, 5)))):
-                other = np.frombuffer(other, np.uint32)
-                own = np.frombuffer(own, np.uint32)[:len(other)]
-                for start, size, share in matching_stretch(own, other[:len(own)], length, similarity):
+            rows, at = [[] for _ in range(4)], []
+            for i, (low, high, first, own, begin, other) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(1, 7)))):
+                own, other, moved = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32), begin - first
+                for start, there, size, share in matching_stretch(own, other, low + moved, high + moved, length, similarity):
                     at.append(i)
-                    for column, value in zip(rows, (first + start, size, first + start - shift, share)):
+                    for column, value in zip(rows, (first + start, size, begin + there, share)):
                         column.append(value)
             at = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), batch.column(5).take(at),
+                [batch.column(0).take(at), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), batch.column(7).take(at),
                  pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.float64())],
                 ["doc_id", "start", "n_words", "first_doc_id", "first_start", "similarity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # One row per document, however many passages it has, so that each text is sent once.
-    lists = cut_lineage(found.groupBy("place").agg(F.collect_list(F.struct("other", "shift", "first", "last")).alias("found")))
+    lists = cut_lineage(found.groupBy("place").agg(F.collect_list(F.struct("other", "low", "high", "first", "last")).alias("found")))
     own = (join_small(texts.select("place", "text", "doc_id"), lists, "place", max_rows=MAX_BROADCAST)
            .select("place", "text", "found", "doc_id")
-           .mapInArrow(slices, f"other long, shift long, first long, words binary, doc_id {kind}"))
+           .mapInArrow(slices, f"other long, low long, high long, first long, words binary, doc_id {kind}"))
     others = (join_small(texts.withColumnRenamed("place", "other"), cut_lineage(found.select("other").distinct()), "other",
                          max_rows=MAX_BROADCAST)
               .select("other", "text", "doc_id").mapInArrow(whole, f"other long, other_words binary, first_doc_id {kind}"))
     # Only the stretch opposite the passage goes on, four bytes a word.
-    opposite = F.substring("other_words", ((F.col("first") - F.col("shift")) * 4 + 1).cast("int"), F.length("words"))
-    return (own.join(others, "other").select("doc_id", "shift", "first", "words", opposite.alias("other_words"), "first_doc_id")
+    begin = F.greatest(F.col("first") - F.col("high") - DRIFT, F.lit(0))
+    size = F.length("words") + (F.col("first") - F.col("low") + DRIFT - F.col("begin")) * 4
+    opposite = F.substring("other_words", (F.col("begin") * 4 + 1).cast("int"), size.cast("int"))
+    return (own.join(others, "other").withColumn("begin", begin)
+            .select("doc_id", "low", "high", "first", "words", "begin", opposite.alias("other_words"), "first_doc_id")
             .mapInArrow(verify, f"doc_id {kind}, start long, n_words long, first_doc_id {kind}, first_start long, similarity double"))
 
 

@@ -51,5 +51,19 @@ def test_earlier_holders_of_its_phrases_do_not_hide_a_passage(spark):
     assert found == {(4, 40, 60, 2), (5, 40, 60, 3)}
 
 
+def test_added_and_missing_words_do_not_split_a_passage(spark):
+    rng = random.Random(4)
+    prose = lambda n: rng.choices([f"w{i}" for i in range(3000)], k=n)
+    texts, want = [], set()
+    for i in range(0, 40, 2):
+        passage = prose(90)
+        edited = passage[:45] + (["added"] + passage[45:] if i % 4 else passage[47:])
+        texts += [prose(30) + passage + prose(30), prose(50) + edited + prose(30)]
+        want.add((i + 1, 50, len(edited), i, 30))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.n_words, r.first_doc_id, r.first_start) for r in shared_passages(docs).collect()}
+    assert found == want
+
+
 def test_query_over_tables(spark, sf001):
     assert shared_passages_query(spark, sf001).count() > 0
