@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Which other words
 reveal them is measured on the corpus: a term is disclosing when it stands next to one protected
-value in several different contexts, the value is next to most of the term's occurrences, and
+value in several different contexts, most of the term's occurrences are next to the value, and
 seeing the term makes the value many bits likelier than it is at random. Values are generalised to
 their kind; disclosing terms are removed.
 
@@ -93,18 +93,39 @@ def disclosing_terms(docs: DataFrame, nearby: int = 60, min_contexts: int = 3, m
     pointwise mutual information of ``min_bits`` or more.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("text", F.explode(base_spans(F.col("text"))).alias("s"))
+    value = lambda s: F.struct(s["start"], s["end"], F.substring("text", s["start"] + 1, s["end"] - s["start"]).alias("value"))
+    found = (texts.select("text", base_spans(F.col("text")).alias("spans"))
+             .select("text", F.transform("spans", value).alias("all"))
+             .select("text", "all", F.posexplode("all").alias("i", "s")))
     start, end = F.col("s.start"), F.col("s.end")
-    # Words that the edge of the context cuts in two are left out.
+
+    def after(place: Column) -> Column:
+        # Words that the edge of the context cuts in two are left out.
+        part = F.substring("text", place + 1, F.lit(nearby + 1))
+        cut = F.regexp_replace(F.substring(part, F.lit(1), F.lit(nearby)), f"[{_LETTERS}]+$", "")
+        return F.when(F.length(part) > nearby, cut).otherwise(part)
+
     left = F.substring("text", F.greatest(start - nearby, F.lit(0)) + 1, F.least(start, F.lit(nearby)))
     left = F.when(start > nearby, F.regexp_replace(left, f"^[{_LETTERS}]+", "")).otherwise(left)
-    right = F.regexp_replace(F.substring("text", end + 1, F.lit(nearby)), f"[{_LETTERS}]+$", "")
-    near = (found.select(F.substring("text", start + 1, end - start).alias("value"), F.concat_ws(" ", left, right).alias("context"))
-            .groupBy("value", "context").count())
+    # Where the same value stands shortly before, words next to both count once. No more than ``nearby`` values fit between.
+    before = F.filter(F.slice("all", F.greatest(F.col("i") - nearby, F.lit(0)) + 1, F.least("i", F.lit(nearby))),
+                      lambda p: (p["value"] == F.col("s.value")) & (p["end"] <= start))
+    found = (found.withColumn("last_end", F.array_max(F.transform(before, lambda p: p["end"])))
+             .select("text", "s", left.alias("left"), after(end).alias("right"),
+                     F.when(F.col("last_end") + 2 * nearby > start, F.col("last_end") + F.length(after(F.col("last_end")))).alias("counted")))
+    counted = F.col("counted")
+    new_left = F.when(counted > start - nearby, F.substring("text", counted + 1, F.greatest(start - counted, F.lit(0)))).otherwise(F.col("left"))
+    new_right = F.when(counted > end, F.substring("right", counted - end + 1, F.lit(nearby))).otherwise(F.col("right"))
+    near = (found.select("s.value", F.concat_ws(" ", "left", "right").alias("context"), F.concat_ws(" ", new_left, new_right).alias("new"))
+            .groupBy("value", "context", "new").count()
+            .groupBy("value", "context").agg(F.sum("count").alias("count"), F.collect_list(
+                F.struct(_terms(F.col("new")).alias("terms"), "count")).alias("new")))
     near = cut_lineage(near)
     values = near.groupBy("value").agg(F.sum("count").alias("of_value"))
-    pairs = (near.select("value", "count", F.explode(F.array_distinct(_terms(F.col("context")))).alias("term"))
-             .groupBy("value", "term").agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("contexts"))
+    occurrences = F.aggregate("new", F.lit(0).cast("long"), lambda n, part: n + part["count"] * F.size(
+        F.filter(part["terms"], lambda t: t == F.col("term"))))
+    pairs = (near.select("value", "new", F.explode(F.array_distinct(_terms(F.col("context")))).alias("term"))
+             .groupBy("value", "term").agg(F.sum(occurrences).alias("together"), F.count(F.lit(1)).alias("contexts"))
              .where(F.col("contexts") >= min_contexts))
     pairs = cut_lineage(pairs.join(values, "value"))
     words = texts.select(F.xxhash64("doc_id", "text").alias("row_key"), F.explode(_terms(F.col("text"))).alias("term"))

@@ -61,6 +61,19 @@ def test_disclosing_terms_are_removed_and_others_stay(spark):
     assert remove_personal_data(docs.limit(0)).count() == 0
 
 
+def test_every_occurrence_of_a_term_counts_once(spark):
+    rng = random.Random(7)
+    filler = lambda: " ".join(rng.sample([f"word{i}" for i in range(300)], 12))
+    # Made-up names: one always stands twice beside its address, one between two copies of it but as often alone.
+    texts = [f"{filler()} Quillfeather, Quillfeather qf@example.com {filler()}" for _ in range(6)]
+    texts += [f"{filler()} mb@example.com Marrowby mb@example.com {filler()}" for _ in range(6)]
+    texts += [f"{filler()} Marrowby {filler()}" for _ in range(6)]
+    texts += [f"{filler()} zt@example.com Zanterell" for _ in range(6)]
+    texts += [f"{filler()} from p{i}@example.com {filler()}" for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.term for r in disclosing_terms(docs).collect()} == {"Quillfeather", "Zanterell"}
+
+
 def test_query_over_tables(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     for r in personal_data_query(spark, odd).collect():
