@@ -35,17 +35,22 @@ def integer_vectors(vectors: DataFrame, dimensions: int = 64, scale: int = 64) -
             .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
 
 
-def squared_distance(vector: Column, centroid: list[int]) -> Column:
-    """Squared Euclidean distance of an integer vector to a fixed centroid."""
-    squares = F.zip_with(vector, F.lit(centroid).cast("array<bigint>"), lambda x, c: (x - c) * (x - c))
-    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, x: total + x)
+def dot(vector: Column, other: Column) -> Column:
+    """Inner product of two integer arrays of equal length."""
+    return F.aggregate(F.zip_with(vector, other, lambda x, y: x * y), F.lit(0).cast("bigint"), lambda total, x: total + x)
 
 
 def assign(vectors: DataFrame, centroids: list[list[int]]) -> DataFrame:
-    """Add ``nearest``: the distance to the nearest centroid and its number, the smaller one in a tie."""
-    pairs = [F.struct(squared_distance(F.col("vector"), c).alias("distance"), F.lit(k).alias("cluster"))
-             for k, c in enumerate(centroids)]
-    return vectors.withColumn("nearest", F.array_min(F.array(*pairs)))
+    """Add ``nearest``: the distance to the nearest centroid and its number, the smaller one in a tie.
+
+    The squared distance is |v|^2 - 2 v.c + |c|^2, which takes one product for each component.
+    """
+    def distance(c: list[int]) -> Column:
+        return F.col("norm") - dot(F.col("vector"), F.lit(c).cast("array<bigint>")) * 2 + sum(x * x for x in c)
+
+    pairs = [F.struct(distance(c).alias("distance"), F.lit(k).alias("cluster")) for k, c in enumerate(centroids)]
+    with_norm = vectors.withColumn("norm", dot(F.col("vector"), F.col("vector")))
+    return with_norm.withColumn("nearest", F.array_min(F.array(*pairs))).drop("norm")
 
 
 def first_centroids(vectors: DataFrame, clusters: int, seed: int = 1) -> list[list[int]]:
