@@ -50,7 +50,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
                              digits.alias("names_have_digit"))
 
 
-def _repeats_header():
+def repeats_header():
     """Whether a line's fields, cleansed like a header, equal its file's header names.
 
     Cleansing keeps ASCII digits, so a line with a digit can only repeat a
@@ -93,7 +93,7 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
         "file_name", "line_no", "body", "arrived_at",
         (F.coalesce(F.col("layout_ok"), F.lit(False)) & (F.size("fields") == len(SALE_COLUMNS))).alias("shape_ok"),
         (F.col("line_no") == 1).alias("is_header"),
-        (is_blank("body") | _repeats_header()).alias("is_ignored"),
+        (is_blank("body") | repeats_header()).alias("is_ignored"),
         *[F.get(F.col("fields"), F.col(f"pos_{c}") - 1).alias(f"raw_{c}") for c in SALE_COLUMNS])
 
     # 2. One test per field: blank, or a valid integer / date.

@@ -16,6 +16,7 @@ from ..functions.dates import is_blank, parse_day_month_year, utc_day
 from ..functions.names import cleanse_name_col, squash_column_names, squash_name_col
 from ..operators.cleanse import (KEPT, REJECTED, IGNORED, classify_lines, file_layouts,
                                  kept_records, rejected_lines)
+from ..operators.column_types import detect_column_types
 from ..operators.dedup import dedup_by_sale_key
 from ..operators.summaries import finest_counts, rollup, stack_summaries
 from ..schemas import SALE_COLUMNS, SALE_RECORD
@@ -242,6 +243,11 @@ def sales_file_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.min("file_name").alias("first_file"))
 
 
+def sales_file_type_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every delivered file, to find those that would load as text."""
+    return detect_column_types(sales_lines(spark, data_dir))
+
+
 def sales_date_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every distinct sale-date text parses, with the number of lines carrying it."""
     classified = classify_lines(sales_lines(spark, data_dir))
@@ -416,6 +422,34 @@ FROM (SELECT file_name, unnest(string_split(body, ';')) AS raw_name,
       FROM sales_csv_lines WHERE line_no = 1)
 """
 
+SALES_FILE_TYPE_DETECTION_SQL = f"""
+WITH hdr AS (
+  SELECT file_name, list_transform(string_split(body, ';'), lambda x: {_cleanse('x')}) AS names
+  FROM sales_csv_lines WHERE line_no = 1),
+cols AS (SELECT file_name, unnest(range(1, len(names) + 1)) AS pos, unnest(names) AS column_name FROM hdr),
+body AS (
+  SELECT file_name, names, string_split(body, ';') AS fields
+  FROM sales_csv_lines JOIN hdr USING (file_name) WHERE line_no > 1),
+vals AS (
+  SELECT file_name, unnest(range(1, len(fields) + 1)) AS pos, unnest(list_transform(fields, lambda x: {_trim('x')})) AS v
+  FROM body WHERE len(fields) = len(names) AND list_transform(fields, lambda x: {_cleanse('x')}) <> names),
+forms AS (
+  SELECT file_name, pos, CASE
+    WHEN v = '' THEN NULL
+    WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 'i'
+    WHEN regexp_full_match(v, '[+-]?[0-9]+[.][0-9]+') THEN 'f'
+    WHEN {_date('v')} IS NOT NULL THEN 'd' ELSE 't' END AS form
+  FROM vals),
+n AS (
+  SELECT file_name, CAST(pos AS INTEGER) AS position, any_value(column_name) AS column_name,
+         count(*) FILTER (WHERE form = 'i') AS integers, count(*) FILTER (WHERE form = 'f') AS decimals,
+         count(*) FILTER (WHERE form = 'd') AS dates, count(*) FILTER (WHERE form = 't') AS texts
+  FROM cols LEFT JOIN forms USING (file_name, pos) GROUP BY 1, 2)
+SELECT *, CASE WHEN integers + decimals + dates + texts = 0 THEN 'string' WHEN decimals + dates + texts = 0 THEN 'bigint'
+               WHEN dates + texts = 0 THEN 'double' WHEN integers + decimals + texts = 0 THEN 'date' ELSE 'string' END AS detected_type
+FROM n
+"""
+
 SALES_FILE_HEADER_LAYOUTS_SQL = f"""
 WITH f AS (SELECT file_name, count(*) FILTER (WHERE line_no > 1) AS data_lines FROM sales_csv_lines GROUP BY 1),
      h AS (SELECT file_name, list_transform(string_split(body, ';'), lambda x: {_cleanse('x')}) AS layout

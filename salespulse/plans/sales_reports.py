@@ -192,7 +192,7 @@ def search_terms(top_lines: DataFrame, brand: str) -> DataFrame:
 
 SEARCH_TERMS_FOR_MONTH_SQL = """
 SELECT linha, total_vendas, replace(linha, ' ', '') AS line_term,
-       '''Orvalha'' OR ''' || replace(linha, ' ', '') || '''' AS search_query
+       '''Orvalha''' || coalesce(' OR ''' || replace(linha, ' ', '') || '''', '') AS search_query
 FROM (""" + TOP_LINE_IN_MONTH_SQL + """) ORDER BY linha DESC NULLS LAST LIMIT 1
 """
 

@@ -7,7 +7,7 @@ deterministic query has equivalent SQL (DuckDB dialect, over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, utc_day, year_of
@@ -42,14 +42,14 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_copy(post_archive(spark, data_dir))
 
 
-def has_sales(spark: SparkSession, data_dir: str, year: int, month: int) -> bool:
-    """True if any sale is dated in the month."""
-    return top_lines_in(sale_records(spark, data_dir), year, month).limit(1).count() > 0
+def top_line_for(spark: SparkSession, data_dir: str, year: int, month: int) -> Row | None:
+    """The month's top line with its search term (one row read on the driver); None without sales."""
+    return search_terms(top_lines_in(sale_records(spark, data_dir), year, month), BRAND).first()
 
 
 def line_term_for(spark: SparkSession, data_dir: str, year: int, month: int) -> str | None:
-    """The search term of a month's top line (one value read on the driver), or None."""
-    row = search_terms(top_lines_in(sale_records(spark, data_dir), year, month), BRAND).first()
+    """The search term of a month's top line, or None."""
+    row = top_line_for(spark, data_dir, year, month)
     return None if row is None else row["line_term"]
 
 
@@ -102,9 +102,10 @@ FROM {LATEST_POSTS_SQL} WHERE retweeted_status IS NULL GROUP BY 1
 
 def cleaned_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original posts per 20-code-point bucket of cleaned length."""
-    flat = original_posts_flat(spark, data_dir)
+    sizes = post_archive(spark, data_dir).select("id", "fetched_at", "retweeted_status",
+                                                 text_length(clean_text("full_text")).alias("len"))
     bucket = (F.floor(F.col("len") / 20) * 20).cast("int")
-    return flat.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("posts"))
+    return P.drop_reposts(latest_copy(sizes)).groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("posts"))
 
 
 # -- search and export ----------------------------------------------------------
@@ -126,15 +127,20 @@ WHERE list_contains(tokens, 'orvalha') OR coalesce(list_contains(tokens, {term})
 POST_TERM_MATCHES_SQL = _term_matches_sql()
 
 
-def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts in the language that name the brand or the period's top line, each once, without texts.
+def find_matches(archive: DataFrame, brand: str, line_term: str | None, lang: str) -> DataFrame:
+    """Posts of an archive in one language that name the brand or the line, each once, without texts.
 
     Copies are flagged where they are read, so no text is shuffled to find the latest ones.
     """
-    flagged = P.match_terms(post_archive(spark, data_dir), BRAND, line_term_for(spark, data_dir, *PERIOD)).select(
+    flagged = P.match_terms(archive, brand, line_term).select(
         "id", "created_at", "fetched_at", "lang", "favorite_count", "retweet_count",
         P.is_repost().alias("is_repost"), "matched_brand", "matched_line")
-    return P.filter_language(latest_copy(flagged), LANG).where("matched_brand or matched_line")
+    return P.filter_language(latest_copy(flagged), lang).where("matched_brand or matched_line")
+
+
+def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts in the language that name the brand or the period's top line."""
+    return find_matches(post_archive(spark, data_dir), BRAND, line_term_for(spark, data_dir, *PERIOD), LANG)
 
 
 def post_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,17 +159,16 @@ def newest_matching_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.newest(post_term_matches(spark, data_dir), LIMIT).select("id", "created_at", "is_repost")
 
 
-def job_social_extract(posts: DataFrame, brand: str, line_term: str | None, lang: str,
-                       n: int | None, path: str) -> None:
+def job_social_extract(archive: DataFrame, brand: str, line_term: str | None, lang: str, n: int, path: str) -> None:
     """Search, cap, drop reposts, clean and export author and text as comma CSV.
 
     The cap applies before reposts are dropped, so fewer than ``n`` rows is
-    normal. The export is one file (at most ``n`` rows); an empty result still
-    writes the header. Pass no posts for a period without sales.
+    normal. Only the copies of the posts within the cap are gathered with their texts. The export is one
+    file (at most ``n`` rows); an empty result still writes the header. Pass no posts for a period without sales.
     """
-    found = P.newest(P.matching_posts(P.filter_language(posts, lang), brand, line_term), n)
-    rows = P.export_rows(P.drop_reposts(found))
-    export_csv(rows.coalesce(1) if n is not None else rows, path)
+    found = F.broadcast(P.newest(find_matches(archive, brand, line_term, lang), n).select("id"))
+    posts = latest_copy(archive.join(found, "id", "left_semi"))
+    export_csv(P.export_rows(P.drop_reposts(posts)).coalesce(1), path)
 
 
 SOCIAL_POSTS_EXTRACT_SQL = f"""
@@ -175,13 +180,9 @@ FROM ({NEWEST_MATCHING_POSTS_SQL}) m JOIN {LATEST_POSTS_SQL} p USING (id) WHERE
 def social_posts_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export December 2019's post search result and return the exported rows."""
     _, root = fresh_namespace(spark, "social_extract")
-    path = f"{root}/export/tweets_csv"
-    term = line_term_for(spark, data_dir, *PERIOD)
-    # Only the copies of the posts within the cap are gathered with their texts.
-    found = F.broadcast(newest_matching_posts(spark, data_dir).select("id"))
-    posts = latest_copy(post_archive(spark, data_dir).join(found, "id", "left_semi"))
-    posts = posts.where(F.lit(has_sales(spark, data_dir, *PERIOD)))
-    job_social_extract(posts, BRAND, term, LANG, LIMIT, path)
+    path, top = f"{root}/export/tweets_csv", top_line_for(spark, data_dir, *PERIOD)
+    archive = post_archive(spark, data_dir).where(F.lit(top is not None))
+    job_social_extract(archive, BRAND, top and top["line_term"], LANG, LIMIT, path)
     return read_export_csv(spark, path, POST_EXPORT)
 
 

@@ -2,9 +2,9 @@
 
 Tables live in namespaces (databases) created with an explicit location, so
 the caller decides where data goes. Overwrites replace rows and schema; an
-in-place rewrite goes through a staging table so that a failed transform never
-destroys the old data (Spark refuses, or worse half-does, an overwrite of a
-table that the same query reads).
+in-place rewrite writes a new folder and then points the table at it, so that
+readers find a whole table whenever the job stops (Spark refuses, or worse
+half-does, an overwrite of a table that the same query reads).
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import remove_own_folder
+
 FORMAT = "parquet"
+# Marks the folder of a table that was rewritten in place.
+_MOVED = "__rewritten_"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -25,9 +29,18 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that a catalog table reads."""
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return found.collect()[-1]["data_type"].rstrip("/")
+
+
 def write_overwrite(df: DataFrame, table: str) -> None:
-    """Truncate and load: rows and schema are replaced."""
-    df.write.mode("overwrite").format(FORMAT).saveAsTable(table)
+    """Truncate and load: rows and schema are replaced. A table moved by a rewrite stays where it is."""
+    spark, writer = df.sparkSession, df.write.mode("overwrite").format(FORMAT)
+    if spark.catalog.tableExists(table) and _MOVED in (folder := table_location(spark, table)).rsplit("/", 1)[-1]:
+        writer = writer.option("path", folder)
+    writer.saveAsTable(table)
 
 
 def write_append(df: DataFrame, table: str) -> None:
@@ -59,25 +72,50 @@ def recreate_typed_table(spark: SparkSession, table: str, schema: T.StructType)
     write_overwrite(spark.createDataFrame([], schema), table)
 
 
+def add_columns(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that ``table`` lacks, nullable; rows already there read as NULL."""
+    held = {f.name.lower() for f in spark.table(table).schema}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name.lower() not in held]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+
+
+def append_widening(df: DataFrame, table: str) -> None:
+    """Append a batch by column name; new columns widen the table first, missing ones are NULL."""
+    add_columns(df.sparkSession, table, df.schema)
+    write_append(df.to(T.StructType([T.StructField(f.name, f.dataType) for f in df.sparkSession.table(table).schema])), table)
+
+
+def _register(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"CREATE TABLE {table} USING {FORMAT} LOCATION '{folder}'")
+
+
+def _point_at(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+
+
 def rewrite_in_place(spark: SparkSession, table: str,
                      transform: Callable[[DataFrame], DataFrame]) -> str:
-    """Replace ``table`` with ``transform(table)`` through a staging copy.
+    """Replace the rows of an unpartitioned ``table`` with ``transform(table)``; its columns stay.
 
-    The new rows are written to a staging table first; only then is the old
-    table renamed aside and the staging table renamed in. If the transform or
-    its write fails, the old table is untouched. The superseded copy is kept
-    under the returned name for recovery; dropping it is the caller's call.
-    The swap is not atomic, so one writer at a time is assumed.
+    The new rows go to a folder of their own. One catalog change then points the
+    table at it, so a job that stops at any moment leaves the old table or the new
+    one, never less. The superseded rows stay readable under the returned
+    name. That is an external table: dropping it, and deleting its files, is the
+    owner's call. One writer at a time is assumed.
     """
-    suffix = uuid.uuid4().hex[:8]
-    staging, aside = f"{table}__new_{suffix}", f"{table}__replaced_{suffix}"
+    old, suffix = table_location(spark, table), uuid.uuid4().hex[:8]
+    folder, aside = f"{old.split(_MOVED)[0]}{_MOVED}{suffix}", f"{table}__replaced_{suffix}"
+    new = transform(spark.table(table))
+    if new.columns != spark.table(table).columns:
+        raise ValueError(f"the rewrite changes the columns of {table}")
     try:
-        write_overwrite(transform(spark.table(table)), staging)
+        new.write.format(FORMAT).save(folder)
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        remove_own_folder(spark, folder)
         raise
-    spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    _register(spark, aside, old)
+    _point_at(spark, table, folder)
     return aside
 
 

@@ -113,13 +113,56 @@ def test_failed_rewrite_keeps_the_old_table(spark):
     write_overwrite(spark.createDataFrame([(1,), (2,)], "n int"), f"{db}.t")
 
     def broken(df):
-        return df.selectExpr("n", "raise_error('made-up failure') AS boom")
+        return df.selectExpr("if(n = 2, raise_error('made-up failure'), n) AS n")
 
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="made-up failure"):
         rewrite_in_place(spark, f"{db}.t", broken)
+    with pytest.raises(ValueError):
+        rewrite_in_place(spark, f"{db}.t", lambda df: df.selectExpr("n", "1 AS m"))
     assert sorted(r["n"] for r in spark.table(f"{db}.t").collect()) == [1, 2]
 
 
+def test_rewrite_stopped_between_steps_leaves_a_full_table(spark, monkeypatch):
+    import pytest
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks import tables
+    db, _ = fresh_namespace(spark, "stopped")
+    tables.write_overwrite(spark.range(5).toDF("n"), f"{db}.t")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("_register", "_point_at"):
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            m.setattr(tables, step, stop)
+            tables.rewrite_in_place(spark, f"{db}.t", lambda df: df.where("n > 2"))
+        assert spark.table(f"{db}.t").count() == 5
+    aside = tables.rewrite_in_place(spark, f"{db}.t", lambda df: df.where("n > 2"))
+    assert (spark.table(f"{db}.t").count(), spark.table(aside).count()) == (2, 5)
+
+
+def test_rewritten_table_can_be_written_again(spark):
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import rewrite_in_place, write_append, write_overwrite
+    db, _ = fresh_namespace(spark, "again")
+    for _ in range(2):
+        write_overwrite(spark.range(5).toDF("n"), f"{db}.t")
+        rewrite_in_place(spark, f"{db}.t", lambda df: df.where("n > 2"))
+        rewrite_in_place(spark, f"{db}.t", lambda df: df.where("n > 3"))
+        write_append(spark.range(2).toDF("n"), f"{db}.t")
+        assert sorted(r["n"] for r in spark.table(f"{db}.t").collect()) == [0, 1, 4]
+
+
+def test_appending_a_new_column_widens_the_table(spark):
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import append_widening, write_overwrite
+    db, _ = fresh_namespace(spark, "widen")
+    write_overwrite(spark.createDataFrame([(1, "old")], "n int, s string"), f"{db}.t")
+    append_widening(spark.createDataFrame([("x", 2)], "added string, n int"), f"{db}.t")
+    append_widening(spark.createDataFrame([], "n int, other date"), f"{db}.t")
+    assert sorted(map(tuple, spark.table(f"{db}.t").collect())) == [(1, "old", None, None), (2, None, "x", None)]
+
+
 def test_overwrite_then_appends_audit(spark):
     from salespulse.plans.workspace import fresh_namespace
     from salespulse.sinks.tables import table_size, write_append, write_overwrite

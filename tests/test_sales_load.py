@@ -18,6 +18,7 @@ CASES = [
     (L.sales_file_header_layouts, L.SALES_FILE_HEADER_LAYOUTS_SQL),
     (L.sales_summaries_build, L.SALES_SUMMARIES_BUILD_SQL),
     (L.file_arrival_delay, L.FILE_ARRIVAL_DELAY_SQL),
+    (L.sales_file_type_detection, L.SALES_FILE_TYPE_DETECTION_SQL),
 ]
 
 
@@ -85,3 +86,19 @@ def test_audit_counts_years_without_kept_lines(spark):
         db, _ = fresh_namespace(spark, "audit_years")
         audit = job_load_by_year(classify_lines(spark.createDataFrame(rows, SALES_LINES)), f"{db}.staging")
         assert [a["table_rows"] for a in audit] == want
+
+
+def test_the_whole_file_decides_a_column_type(spark):
+    from salespulse.schemas import SALES_LINES
+    # A made-up file: the last line turns one column to text, and one value each does not fit its looks.
+    rows = ["a;b;c;d;e;f;g", "1; 2.5 ;5/1/2018;1;;9223372036854775807;1", "+2;3;31/12/2019;2; ;9223372036854775808;05/01/2018",
+            "a;b;c;d;e;f;g", "1;2", "-3;-.5;29/2/2018;x;;1;"]
+    lines = spark.createDataFrame([("f", i, r, None) for i, r in enumerate(rows[:5], 1)] + [("g", 1, "A ;B", None)], SALES_LINES)
+    got = lambda df: [tuple(r)[2:] for r in L.detect_column_types(df).where("file_name = 'f'").orderBy("position").collect()]
+    assert got(lines) == [("a", 2, 0, 0, 0, "bigint"), ("b", 1, 1, 0, 0, "double"), ("c", 0, 0, 2, 0, "date"),
+                          ("d", 2, 0, 0, 0, "bigint"), ("e", 0, 0, 0, 0, "string"), ("f", 1, 0, 0, 1, "string"),
+                          ("g", 1, 0, 1, 0, "string")]
+    whole = lines.union(spark.createDataFrame([("f", 6, rows[5], None)], SALES_LINES))
+    assert [r[-1] for r in got(whole)] == ["bigint", "string", "string", "string", "string", "string", "string"]
+    empty = L.detect_column_types(lines).where("file_name = 'g'").orderBy("position").collect()
+    assert [(r.column_name, r.detected_type) for r in empty] == [("a", "string"), ("b", "string")]
