@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_day
 from ..functions.text import clean_text, has_token, text_length, word_tokens
+from ..session import join_small
 
 
 def is_repost():
@@ -71,7 +71,16 @@ def newest(posts: DataFrame, n: int | None) -> DataFrame:
     return posts.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(n)
 
 
-def explode_terms(posts: DataFrame, terms_col) -> DataFrame:
-    """One row per (post, distinct term of the post) with its UTC day."""
-    return posts.select("id", utc_day("created_at").alias("day"),
-                        F.explode(F.array_distinct(terms_col)).alias("term"))
+def latest_terms(archive: DataFrame, terms_col, wanted: DataFrame | None = None) -> DataFrame:
+    """The distinct terms of every post's latest copy, as (id, created_at, term); only ``wanted`` ones if given.
+
+    Terms are taken where copies are read, and older copies' terms are dropped by comparing times, so no text
+    is shuffled.
+    """
+    terms = archive.select("id", "fetched_at", "created_at", F.explode(F.array_distinct(terms_col)).alias("term"))
+    if wanted is not None:
+        terms = join_small(terms, wanted, "term", "left_semi")
+    last = terms.groupBy("id", "term").agg(F.max(F.struct("fetched_at", "created_at")).alias("copy"))
+    latest = archive.groupBy("id").agg(F.max("fetched_at").alias("latest"))
+    return (last.join(latest, "id").where(F.col("copy.fetched_at") == F.col("latest"))
+            .select("id", "copy.created_at", "term"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import mention_handles
 from ..operators import graph as G
+from ..operators.dedup import latest_copy
+from ..sources.tables import post_archive
 from .social import latest_posts
 
 
@@ -24,8 +26,8 @@ def mention_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Nodes are lower-cased handles of authors and mentioned accounts; each is
     labelled with the smallest handle of its connected component.
     """
-    posts = latest_posts(spark, data_dir).select(
-        F.lower("user.screen_name").alias("author"), mention_handles("full_text").alias("m"))
+    posts = latest_copy(post_archive(spark, data_dir).select(
+        "id", "fetched_at", F.lower("user.screen_name").alias("author"), mention_handles("full_text").alias("m")))
     posts = posts.where(F.col("author").isNotNull())
     edges = posts.select(F.col("author").alias("src"), F.explode("m").alias("dst")).distinct()
     nodes = posts.select(F.col("author").alias("node")).union(edges.select(F.col("dst").alias("node")))

@@ -114,24 +114,26 @@ def relevance(posts: DataFrame, newest: F.Column) -> F.Column:
     """Engagement blended with recency: ln(1 + likes + 2 reposts) minus age in weeks.
 
     Age is measured from ``newest``, the newest matching post, so the score
-    does not depend on when the query runs.
+    does not depend on when the query runs. A negative count is taken as 0.
     """
-    engagement = F.log1p(F.col("favorite_count") + 2 * F.col("retweet_count"))
+    likes, reposts = (F.greatest(F.col(c), F.lit(0)) for c in ("favorite_count", "retweet_count"))
+    engagement = F.log1p(likes + 2 * reposts)
     age_weeks = (F.unix_micros(newest) - F.unix_micros("created_at")) / F.lit(7 * 86_400_000_000)
     return engagement - age_weeks
 
 
 def posts_relevance_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 matching Portuguese posts ranked by a mix of engagement and recency."""
-    found = term_matches(spark, data_dir)
+    return most_relevant(term_matches(spark, data_dir), LIMIT)
+
+
+def most_relevant(found: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most relevant posts; equal ones by the later time, then the larger id."""
     newest = found.agg(F.max("created_at")).first()[0]
-    if newest is None:
-        newest = F.current_timestamp()
-    else:
-        newest = F.lit(newest)
+    newest = F.current_timestamp() if newest is None else F.lit(newest)
     scored = found.select("id", "created_at", "is_repost",
                           "favorite_count", "retweet_count", relevance(found, newest).alias("relevance"))
-    return scored.orderBy(F.col("relevance").desc(), F.col("id").desc()).limit(LIMIT)
+    return scored.orderBy(F.col("relevance").desc(), F.col("created_at").desc(), F.col("id").desc()).limit(n)
 
 
 # -- upsert of post deliveries ------------------------------------------------------------
@@ -215,9 +217,9 @@ def _relevance_sql() -> str:
 WITH m AS (SELECT p.* FROM ({POST_TERM_MATCHES_SQL}) t JOIN {LATEST_POSTS_SQL} p USING (id)),
      top AS (SELECT max(created_at) AS newest FROM m)
 SELECT id, created_at, retweeted_status IS NOT NULL AS is_repost, favorite_count, retweet_count,
-       ln(1 + favorite_count + 2 * retweet_count)
+       ln(1 + greatest(favorite_count, 0) + 2 * greatest(retweet_count, 0))
          - (epoch_us(top.newest) - epoch_us(created_at)) / (7 * 86400000000.0) AS relevance
-FROM m, top ORDER BY relevance DESC, id DESC LIMIT 50
+FROM m, top ORDER BY relevance DESC, created_at DESC, id DESC LIMIT 50
 """
 
 

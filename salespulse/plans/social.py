@@ -86,6 +86,11 @@ def flat_posts_from_json(spark: SparkSession, path: str) -> DataFrame:
     return P.flatten_posts(P.drop_reposts(latest_copy(scan_posts(spark, path))))
 
 
+def load_posts_json(spark: SparkSession, path: str, table: str) -> None:
+    """Replace a post archive table with search results kept as JSON lines; repeated deliveries give one row."""
+    write_overwrite(scan_posts(spark, path).dropDuplicates(["id", "fetched_at"]), table)
+
+
 def flat_posts_typed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened original posts written straight to a table with a declared schema."""
     db, _ = fresh_namespace(spark, "flat_posts")
@@ -231,9 +236,8 @@ def search_terms_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_mentions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per UTC day naming the company or each product line."""
-    posts = P.explode_terms(latest_posts(spark, data_dir), word_tokens("full_text"))
-    found = join_small(posts, search_terms_table(spark, data_dir), "term", "left_semi")
-    return found.groupBy("day", "term").agg(F.count(F.lit(1)).alias("posts"))
+    found = P.latest_terms(post_archive(spark, data_dir), word_tokens("full_text"), search_terms_table(spark, data_dir))
+    return found.groupBy(utc_day("created_at").alias("day"), "term").agg(F.count(F.lit(1)).alias("posts"))
 
 
 HASHTAG_COUNTS_BY_DAY_SQL = rf"""
@@ -247,9 +251,9 @@ GROUP BY 1, 2
 
 def hashtag_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per UTC day using each hashtag (lower-cased, accents kept)."""
-    tags = P.explode_terms(latest_posts(spark, data_dir), hashtags("full_text"))
-    return (tags.withColumnRenamed("term", "hashtag")
-            .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts")))
+    tags = P.latest_terms(post_archive(spark, data_dir), hashtags("full_text"))
+    return (tags.groupBy(utc_day("created_at").alias("day"), F.col("term").alias("hashtag"))
+            .agg(F.count(F.lit(1)).alias("posts")))
 
 
 TOP_POSTING_USERS_SQL = f"""
@@ -356,7 +360,7 @@ def approx_distinct_authors_by_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of raw text length per language (rank error 1e-4)."""
-    posts = latest_posts(spark, data_dir).withColumn("n", F.length("full_text"))
+    posts = latest_copy(post_archive(spark, data_dir).select("id", "fetched_at", "lang", F.length("full_text").alias("n")))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], 10_000)
     out = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), q.alias("q"))
     return out.select("lang", "posts", *[F.col("q")[i].cast("int").alias(c)
@@ -369,7 +373,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are exact (a partial-aggregated group-by), which is within any
     estimate's error bound; the top 20 come from a distributed top-k.
     """
-    tags = P.explode_terms(latest_posts(spark, data_dir), hashtags("full_text"))
+    tags = P.latest_terms(post_archive(spark, data_dir), hashtags("full_text"))
     counts = tags.groupBy(F.col("term").alias("hashtag")).agg(F.count(F.lit(1)).alias("posts_estimate"))
     return counts.orderBy(F.col("posts_estimate").desc(), F.col("hashtag").asc()).limit(20)
 
@@ -398,8 +402,8 @@ def sales_vs_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     The post months are a handful of calendar months, read as a small list
     and laid out per line, so no line-by-month cross join is planned.
     """
-    posts = latest_posts(spark, data_dir)
-    day = utc_day("created_at")
+    archive, day = post_archive(spark, data_dir), utc_day("created_at")
+    posts = latest_copy(archive.select("id", "fetched_at", "created_at"))
     months = [(r["ano"], r["mes"]) for r in posts.select(year_of(day).alias("ano"), month_of(day).alias("mes"))
               .distinct().collect()]
     sales = sale_records(spark, data_dir).where(F.col("linha").isNotNull())
@@ -409,8 +413,8 @@ def sales_vs_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = terms.select("linha", F.explode(month_array).alias("m")).select("linha", "m.ano", "m.mes")
     sold = (sales.select("linha", year_of("data_venda").alias("ano"), month_of("data_venda").alias("mes"), "qtd_venda")
             .groupBy("linha", "ano", "mes").agg(F.count("qtd_venda").alias("total_vendas")))
-    toks = posts.select("id", year_of(day).alias("ano"), month_of(day).alias("mes"),
-                        F.explode(F.array_distinct(word_tokens("full_text"))).alias("term"))
+    toks = P.latest_terms(archive, word_tokens("full_text"), terms.select("term").distinct()).select(
+        "id", year_of(day).alias("ano"), month_of(day).alias("mes"), "term")
     named = (join_small(toks, terms, "term", "inner")
              .groupBy("linha", "ano", "mes").agg(F.count(F.lit(1)).alias("mention_posts")))
     out = grid.join(sold, ["linha", "ano", "mes"], "left").join(named, ["linha", "ano", "mes"], "left")

@@ -108,3 +108,16 @@ def test_forecast_counts_months_without_sales(spark):
                                    "linha string, ano long, mes long, total_vendas long, idx long")
     rows = I.forecast_line_counts(counts, 24227).collect()
     assert sum(r["forecast_vendas"] for r in rows) < 150
+
+
+def test_relevance_of_negative_counts_and_ties(spark):
+    import datetime as dt
+    import math
+    now = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up counts: -5 likes count as none, and the equal posts 4 and 5 go by their ids.
+    posts = [(1, now, -5, 4), (2, now, -5, 0), (3, now - dt.timedelta(days=7), 0, 4), (4, now, 1, 0), (5, now, 1, 0)]
+    found = spark.createDataFrame([(*p, False) for p in posts],
+                                  "id long, created_at timestamp, favorite_count long, retweet_count long, is_repost boolean")
+    got = [(r.id, r.relevance) for r in I.most_relevant(found, 4).collect()]
+    assert [i for i, _ in got] == [1, 3, 5, 4]
+    assert [r for _, r in got[:2]] == [pytest.approx(math.log(9)), pytest.approx(math.log(9) - 1)]
