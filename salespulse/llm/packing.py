@@ -1,6 +1,6 @@
 """Pack tokenized documents into training sequences by first-fit decreasing.
 
-Documents are dealt out at random into groups of about ``group_bytes`` of text, one partition
+Documents are dealt out by a hash of their id and text into groups of about ``group_bytes`` of text, one partition
 each, and every group is packed on its own. Whole sequences are cut off long documents as they
 come. What remains of each document is placed, longest first, into the first sequence with
 enough room, found in a tournament tree of the sequences' free space. The emptiest sequences are
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                 taken += 1
             yield rows(*zip(*out))
 
-    return (docs.select("doc_id", "text").repartition(groups, F.rand(0)).mapInArrow(
+    return (docs.select("doc_id", "text").repartition(groups, F.xxhash64(F.lit("group"), "doc_id", "text")).mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 

@@ -19,8 +19,10 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # UTF-8 of white space beyond ASCII that stands alone, and the lead of the rest.
 _WIDE_SPACE = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 _WIDE_GROUP = b"\xe2\x80"
-# Pieces that a worker remembers; beyond this it starts anew. Results don't depend on it.
-MAX_PIECES = 4_000_000
+# Pieces that a worker remembers, at about 50 bytes each; beyond this it starts anew. Results don't depend on it.
+MAX_PIECES = 2_000_000
+# New pieces tokenized as one text; the tokenizer is slower with much shorter or longer ones.
+_RUN = 200
 
 
 def _has_wide_space(text: bytes) -> bool:
@@ -28,6 +30,60 @@ def _has_wide_space(text: bytes) -> bool:
         c.isspace() for c in text.decode("utf-8", "replace") if c >= " ")
 
 
+class PieceTable:
+    """Ids of pieces by 64-bit key: an open-addressing hash table that looks up whole arrays of keys at once."""
+
+    def __init__(self):
+        self.size = self.pooled = 0
+        self.first, self.count = np.zeros(1 << 15, np.int32), np.zeros(1 << 15, np.int32)
+        self.pool = np.zeros(1 << 17, np.uint32)
+        self._make_slots(1 << 16)
+
+    def _make_slots(self, n: int) -> None:
+        self.keys, self.rows = np.zeros(n, np.uint64), np.full(n, -1, np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's row, or -1."""
+        mask = np.uint64(len(self.keys) - 1)
+        slot = keys & mask
+        out = self.rows[slot]
+        left = np.flatnonzero((out >= 0) & (self.keys[slot] != keys))
+        while len(left):  # the slot belongs to another key: try the next one
+            slot[left] = (slot[left] + np.uint64(1)) & mask
+            out[left] = self.rows[slot[left]]
+            left = left[(out[left] >= 0) & (self.keys[slot[left]] != keys[left])]
+        return out
+
+    def _place(self, keys: np.ndarray, rows: np.ndarray) -> None:
+        mask = np.uint64(len(self.keys) - 1)
+        slot, left = keys & mask, np.arange(len(keys))
+        while len(left):
+            free = left[self.rows[slot[left]] < 0]
+            self.rows[slot[free]] = rows[free]  # of several keys for one slot, one stays
+            self.keys[slot[free]] = keys[free]
+            left = left[self.rows[slot[left]] != rows[left]]
+            slot[left] = (slot[left] + np.uint64(1)) & mask
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Take in new, distinct keys, with their numbers of ids and all ids in a row."""
+        def room(held: np.ndarray, used: int, more: int) -> np.ndarray:
+            return held if used + more <= len(held) else np.concatenate([held, np.zeros(max(len(held), more), held.dtype)])
+
+        new = slice(self.size, self.size + len(keys))
+        self.first, self.count = room(self.first, self.size, len(keys)), room(self.count, self.size, len(keys))
+        self.pool = room(self.pool, self.pooled, len(ids))
+        self.first[new], self.count[new] = np.cumsum(counts) - counts + self.pooled, counts
+        self.pool[self.pooled:self.pooled + len(ids)] = ids
+        self.size, self.pooled = self.size + len(keys), self.pooled + len(ids)
+        if 3 * self.size > 2 * len(self.keys):
+            held = np.flatnonzero(self.rows >= 0)
+            keys, rows = np.concatenate([self.keys[held], keys]), np.concatenate([self.rows[held], np.arange(new.start, new.stop, dtype=np.int32)])
+            self._make_slots(1 << (2 * self.size).bit_length())
+            self._place(keys, rows)
+        else:
+            self._place(keys, np.arange(new.start, new.stop, dtype=np.int32))
+
+
 class PieceTokenizer:
     """Tokenizes UTF-8 texts, remembering the ids of every piece seen."""
 
@@ -40,38 +96,22 @@ class PieceTokenizer:
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.width[i] = len(token)
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        self.known = PieceTable()
 
     def plain(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(e.ids, np.uint32) for e in found]
 
     def learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        """Tokenize new pieces: those that begin with a space and end without one in one go, others singly."""
+        """Tokenize new pieces: those that begin with a space and end without one in runs, others singly."""
         inner = np.array([bool(_SPACE[p[0]]) and not _SPACE[p[-1]] for p in pieces], bool)
         joined = [p for p, i in zip(pieces, inner) if i]
-        ids = self.plain([b"".join(joined)])[0]
+        runs = [b"".join(joined[i:i + _RUN]) for i in range(0, len(joined), _RUN)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self.plain(runs)])
         ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(p) for p in joined])) + 1
         alone = self.plain([p for p, i in zip(pieces, inner) if not i])
         counts = np.concatenate([np.diff(ends, prepend=0), [len(a) for a in alone]]).astype(np.int64)
-        if len(self.keys) > MAX_PIECES:
-            self.forget()
-        starts = np.cumsum(counts) - counts + len(self.pool)
-        keys = np.concatenate([self.keys, keys[inner], keys[~inner]])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.first = np.concatenate([self.first, starts])[order]
-        self.count = np.concatenate([self.count, counts])[order]
-        self.pool = np.concatenate([self.pool, ids, *alone])
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        self.known.add(np.concatenate([keys[inner], keys[~inner]]), counts, np.concatenate([ids, *alone]))
 
     def encode_block(self, texts: list[bytes]) -> list[np.ndarray]:
         data = b"".join(texts)
@@ -88,19 +128,18 @@ class PieceTokenizer:
         up, down = powers(len(raw))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * up)])
         keys = mix((total[end] - total[start]) * down[start])
-        _, known = self.find(keys)
-        if not known.all():
-            new, where = np.unique(keys[~known], return_index=True)
-            where = np.flatnonzero(~known)[where]
+        if self.known.size > MAX_PIECES:
+            self.known = PieceTable()
+        row = self.known.find(keys)
+        unknown = np.flatnonzero(row < 0)
+        if len(unknown):
+            new, where = np.unique(keys[unknown], return_index=True)
+            where = unknown[where]
             self.learn(new, [data[a:b] for a, b in zip(start[where].tolist(), end[where].tolist())])
-            if not self.find(keys)[1].all():  # it has just started anew
-                new, where = np.unique(keys, return_index=True)
-                self.forget()
-                self.learn(new, [data[a:b] for a, b in zip(start[where].tolist(), end[where].tolist())])
-        at, _ = self.find(keys)
-        count = self.count[at]
+            row[unknown] = self.known.find(keys[unknown])
+        count = self.known.count[row].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(count)])
-        ids = self.pool[np.repeat(self.first[at] - before[:-1], count) + np.arange(before[-1])]
+        ids = self.known.pool[np.repeat(self.known.first[row] - before[:-1], count) + np.arange(before[-1])]
         return np.split(ids, before[np.searchsorted(start, first[1:-1])])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
