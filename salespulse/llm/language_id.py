@@ -24,7 +24,7 @@ from .words import texts_of
 
 UNKNOWN = "und"
 SEGMENT = 64
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 # Segments that go through the network together.
 _TOGETHER = 2048
 
@@ -139,27 +139,35 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, per_language: int = 300) -> LanguageModel | None:
     """Fit a model on ``labelled(doc_id, text, lang)``; None without any labelled text."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text")))
-    rows = (labelled.where("lang is not null and length(text) > 0").select("lang", "text", rank.alias("place"))
-            .where(F.col("place") <= per_language).collect())
+    usable = labelled.where("lang is not null and length(text) > 0").withColumn("draw", F.xxhash64("doc_id", "text"))
+    # Only the draws are ranked; the texts are fetched by each language's last draw.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    last = (usable.select("lang", "draw").withColumn("place", rank).where(F.col("place") <= per_language)
+            .groupBy("lang").agg(F.max("draw").alias("last")))
+    rows = usable.join(F.broadcast(last), "lang").where("draw <= last").select("lang", "text", "draw").collect()
     if not rows:
         return None
     texts: dict[str, list[bytes]] = {}
-    for r in sorted(rows, key=lambda r: (r.lang, r.place)):
+    for r in sorted(rows, key=lambda r: (r.lang, r.draw)):
         texts.setdefault(r.lang, []).append(r.text.encode())
     model = LanguageModel(sorted(texts))
     model.fit({k: b"\n".join(v) for k, v in texts.items()})
     return model
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as a raised two are not."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
+
+
 def classify(model: LanguageModel | None, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its probability."""
-    has_letter = np.array([bool(_LETTER.search(t.decode("utf-8", "replace"))) for t in texts], bool)
-    if model is None or not has_letter.any():
+    lettered = np.array([has_letter(t.decode("utf-8", "replace")) for t in texts], bool)
+    if model is None or not lettered.any():
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    found = model.predict([t if ok else b"" for t, ok in zip(texts, has_letter)])
-    names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(found.argmax(1), has_letter)]
-    return names, np.where(has_letter, np.clip(found.max(1), 0, 1), 0.0)
+    found = model.predict([t if ok else b"" for t, ok in zip(texts, lettered)])
+    names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(found.argmax(1), lettered)]
+    return names, np.where(lettered, np.clip(found.max(1), 0, 1), 0.0)
 
 
 def _mapper(model: LanguageModel | None, text_at: int, emit: Callable) -> Callable:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from salespulse.llm.language_id import (LanguageModel, document_languages_query, identify_languages,
+from salespulse.llm.language_id import (LanguageModel, document_languages_query, has_letter, identify_languages,
                                         keep_known_languages, train_language_model)
 
 
@@ -58,6 +58,10 @@ def test_odd_rows_and_filter(spark):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_letters():
+    assert [has_letter(t) for t in ("²½①", "12 _-", "½a", "ª", "日", "")] == [False, False, True, True, True, False]
+
+
 def test_held_out_accuracy(spark, sf01):
     found = document_languages_query(spark, sf01).where("held_out")
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
