@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, texts_of, window_hashes, word_hashes
+from .words import ALPHANUMERIC, in_parts, texts_of, window_hashes, word_hashes
 
 # Benchmark text broadcast at a time.
 BLOCK_BYTES = 16 << 20
@@ -143,7 +143,7 @@ def _test_blocks(benchmark: DataFrame, window: int) -> list:
 
 def _mapper(tests: list, text_at: int, emit: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, text_at):
             texts = texts_of(batch.column(text_at))
             matches: list[list[dict]] = [[] for _ in texts]
             for block in tests:

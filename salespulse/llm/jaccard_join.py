@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import cut_lineage, join_small
-from .words import SPACED, mix, texts_of, window_hashes, word_hashes
+from .words import SPACED, in_parts, mix, texts_of, window_hashes, word_hashes
 
 BANDS, BAND_ROWS = 40, 4
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 63, size=BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,7 +107,7 @@ def overlap_links(sets: list[np.ndarray], weights: np.ndarray, percent: int,
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
     """Per document its row key, set key, set size and band keys (none for an empty set)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 2):
             sets = ngram_sets(texts_of(batch.column(2)), size)
             bands = [band_keys(s).view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .holdout import held_out
-from .words import texts_of
+from .words import in_parts, texts_of
 
 UNKNOWN = "und"
 SEGMENT = 64
@@ -172,7 +172,7 @@ def classify(model: LanguageModel | None, texts: list[bytes]) -> tuple[list[str]
 
 def _mapper(model: LanguageModel | None, text_at: int, emit: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, text_at):
             yield emit(batch, *classify(model, texts_of(batch.column(text_at))))
     return run
 

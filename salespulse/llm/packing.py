@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tokens import piece_tokenizer
-from .words import texts_of
+from .words import in_parts, texts_of
 
 # A piece of a document: its number in the group, its first id and its length.
 Piece = tuple[int, int, int]
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                  pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             id_type, whole = batch.column(0).type, []
             for key, ids in zip(batch.column(0).to_pylist(), tokenize(texts_of(batch.column(1)))):
                 ids = np.append(ids, np.uint32(end_id))

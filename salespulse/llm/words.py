@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed at a time, so that the working arrays stay in the CPU's cache.
 BLOCK = 1 << 18
@@ -56,6 +57,16 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``limit`` bytes of text each, so that a worker's arrays stay small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def blocks(texts: list[bytes], limit: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``limit`` bytes each; a longer text is a block of its own."""
     start = size = 0

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from salespulse.llm.packing import fill_gaps, first_fit_decreasing, pack_documents, packed_documents_query
 from salespulse.llm.tokens import PieceTokenizer
+from salespulse.llm.words import in_parts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -71,3 +72,11 @@ def test_repeated_rows_and_empty_table(spark):
 def test_query_over_tables(spark, sf001):
     out = packed_documents_query(spark, sf001)
     assert out.select("doc_id").distinct().count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
+
+
+def test_parts_keep_every_row():
+    import pyarrow as pa
+    texts = ["a" * n for n in (3, 9, 0, 1, 25, 2)] + [None, "b"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts)], ["n", "text"])
+    parts = list(in_parts(iter([batch, batch.slice(0, 0)]), 1, 10))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict() and len(parts) > 3
