@@ -21,7 +21,7 @@ from ..operators.dedup import dedup_by_sale_key
 from ..operators.summaries import finest_counts, rollup, stack_summaries
 from ..schemas import SALE_COLUMNS, SALE_RECORD
 from ..session import DEFAULT_BROADCAST_ROWS, fits, remove_own_folder, work_dir
-from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append,
+from ..sinks.tables import (create_namespace, rewrite_in_place, table_size, write_append, write_counted,
                             write_overwrite, write_relaxed_schema)
 from ..sources.files import scan_sales_files
 from ..sources.tables import sale_records, sales_lines
@@ -93,7 +93,8 @@ def job_load_by_year(classified: DataFrame, table: str) -> list[dict]:
     Lines are classified once: kept records are staged partitioned by their
     file's year in a folder of this run, and each yearly write reads only its
     own partition. A year whose lines are all rejected is still a write, of no
-    rows. Returns one audit entry per write, with the whole table counted after it.
+    rows. Returns one audit entry per write, with the rows that the whole table holds after it: each
+    write counts its own, so the table is never scanned for the audit.
     """
     spark = classified.sparkSession
     stage = work_dir(spark, "yearly_load")
@@ -101,14 +102,13 @@ def job_load_by_year(classified: DataFrame, table: str) -> list[dict]:
     kept.write.partitionBy("year").parquet(stage)
     staged = spark.read.schema(f"{SALE_RECORD.toDDL()}, year INT").parquet(stage)
     years = [r["year"] for r in classified.select(file_year("file_name").alias("year")).distinct().orderBy(F.col("year").asc_nulls_last()).collect()]
-    audit = []
+    audit, rows = [], 0
     for step, year in enumerate(years, start=1):
         batch = staged.where(F.col("year").eqNullSafe(F.lit(year))).select(*SALE_COLUMNS).to(SALE_RECORD)
         action = "overwrite" if step == 1 else "append"
-        (write_overwrite if step == 1 else write_append)(batch, table)
-        rows, cols = table_size(spark, table)
+        rows += write_counted(batch, table, write_overwrite if step == 1 else write_append)
         audit.append({"step": step, "year": year, "action": action,
-                      "table_rows": rows, "table_columns": cols})
+                      "table_rows": rows, "table_columns": len(spark.table(table).columns)})
     remove_own_folder(spark, stage)
     return audit
 

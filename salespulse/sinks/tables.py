@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,13 @@ def rewrite_in_place(spark: SparkSession, table: str,
     return aside
 
 
+def write_counted(df: DataFrame, table: str, write: Callable[[DataFrame, str], None]) -> int:
+    """Write ``df`` with ``write`` and return its number of rows, counted on the way instead of by another scan."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), table)
+    return seen.get.get("rows", 0)
+
+
 def table_size(spark: SparkSession, table: str) -> tuple[int, int]:
     """Row and column count of the whole table, read now."""
     df = spark.table(table)

@@ -102,3 +102,12 @@ def test_the_whole_file_decides_a_column_type(spark):
     assert [r[-1] for r in got(whole)] == ["bigint", "string", "string", "string", "string", "string", "string"]
     empty = L.detect_column_types(lines).where("file_name = 'g'").orderBy("position").collect()
     assert [(r.column_name, r.detected_type) for r in empty] == [("a", "string"), ("b", "string")]
+
+
+def test_counted_writes(spark):
+    from salespulse.plans.workspace import fresh_namespace
+    from salespulse.sinks.tables import table_size, write_append, write_counted, write_overwrite
+    db, _ = fresh_namespace(spark, "counted")
+    writes = [(write_overwrite, 7), (write_append, 0), (write_append, 5)]
+    counts = [write_counted(spark.range(n).repartition(3), f"{db}.t", write) for write, n in writes]
+    assert counts == [7, 0, 5] and table_size(spark, f"{db}.t") == (12, 1)
