@@ -1,10 +1,10 @@
 """Filter documents by quality rules whose cutoffs are proven to spare good documents.
 
 Each rule rejects documents whose measure is above a cutoff. For every rule and stratum (a column of
-the documents, by default the language), the strictest cutoff is taken that rejects at most a share
-``risk`` of the good documents with confidence 1 - ``error``. That is tested on labelled documents
-with the exact binomial distribution, and ``error`` is divided by the number of tests, so all
-cutoffs hold at once. A stratum with too few labels to prove a cutoff goes without that rule.
+the documents, by default the language), the strictest cutoff is taken that rejects few good documents:
+all rules together at most a share ``risk`` of a stratum's, with confidence 1 - ``error``. Each rule gets
+an equal part of ``risk``. That is tested on labelled documents with the exact binomial distribution, and
+``error`` is divided by the number of tests, so all cutoffs hold at once. A stratum with too few labels to prove a cutoff goes without that rule.
 
 Everything is built from DataFrame functions. Documents are read once and only their measures are
 shuffled. Null and empty texts measure 0 and fail the base rule. Repeated rows each get the same
@@ -38,23 +38,19 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur more than once."""
-    def covered(codes: Column, unit: Column) -> Column:
-        # Equal windows are neighbours once sorted. A code is a window's hash with its position in the low bits.
-        window = lambda at: F.get(codes, at) - F.pmod(F.get(codes, at), unit)
-        repeated = F.filter(F.transform(codes, lambda c, i: F.when(
-            F.coalesce(window(i) == window(i - 1), F.lit(False)) | F.coalesce(window(i) == window(i + 1), F.lit(False)),
-            F.pmod(c, unit))), lambda p: p.isNotNull())
-        add = lambda seen, p: F.struct((p + 3).alias("end"), (seen["n"] + p + 3 - F.greatest(p, seen["end"])).alias("n"))
+    def covered(windows: Column) -> Column:
+        # Equal windows are neighbours once sorted.
+        code = lambda i: F.get(windows, i)["code"]
+        repeated = F.filter(F.transform(windows, lambda w, i: F.when(
+            F.coalesce(w["code"] == code(i - 1), F.lit(False)) | F.coalesce(w["code"] == code(i + 1), F.lit(False)),
+            w["at"])), lambda at: at.isNotNull())
+        add = lambda seen, at: F.struct((at + 3).alias("end"), (seen["n"] + at + 3 - F.greatest(at, seen["end"])).alias("n"))
         none = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
         return F.aggregate(F.sort_array(repeated), none, add, lambda seen: seen["n"])
 
-    def from_unit(unit: Column) -> Column:
-        code = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: code(i) - F.pmod(code(i), unit) + i)
-        return _let(F.sort_array(codes), lambda c: covered(c, unit))
-
-    unit = F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long")
-    return F.when(F.size(words) >= 4, _let(unit, from_unit)).otherwise(F.lit(0).cast("long"))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("code"), i.cast("long").alias("at")))
+    return F.when(F.size(words) >= 4, _let(F.sort_array(windows), covered)).otherwise(F.lit(0).cast("long"))
 
 
 def text_measures(docs: DataFrame, stratum: str) -> DataFrame:
@@ -98,7 +94,7 @@ def proven_cutoffs(measured: DataFrame, risk: float = 0.01, error: float = 0.05)
                                 for rule, cutoffs in RULES.items() for c in cutoffs]))
     counts = (measured.select("stratum", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
               .agg(F.count(F.lit(1)).alias("n"), F.count_if("t.hit").alias("k")))
-    counts = cut_lineage(counts)
+    counts, risk = cut_lineage(counts), risk / len(RULES)
     bound = F.log(F.lit(error) / max(1, counts.count()))
     # Beyond the expected number of hits no bound can hold, and the sum needn't be run.
     proven = F.when(F.col("k") < F.col("n") * risk, at_most_probability(F.col("k"), F.col("n"), risk) <= bound).otherwise(F.lit(False))

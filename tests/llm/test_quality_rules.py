@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from salespulse.llm.quality_rules import at_most_probability, document_quality_query, judge_quality, text_measures
+from salespulse.llm.quality_rules import (RULES, at_most_probability, document_quality_query, judge_quality, proven_cutoffs,
+                                          text_measures)
 
 
 def plain(text):
@@ -60,3 +61,23 @@ def test_query_over_tables(spark, odd):
         n, *others = plain(texts[r.doc_id])
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (n, *others)
         assert r.base_failed == (n < 50 or 100 * others[-1] > 50 * n) and not (r.kept and r.base_failed)
+
+
+def test_cutoffs_equal_plain_python(spark):
+    rng = random.Random(3)
+    columns = ["n_symbols", "n_dup_lines", "n_repeat_words", "word_chars", "n_words", "n_lines"]
+    rows = [(rng.choice("ab"), rng.choice([0] * 60 + [1, 4]), 0, rng.choice([0] * 300 + [12, 18]), rng.choice([200, 290]), 40, 10)
+            for _ in range(2500)]
+    found = proven_cutoffs(spark.createDataFrame(rows, "stratum string, " + ", ".join(f"{c} long" for c in columns)), 0.2, 0.05)
+    parts = {"symbol_share": (1, 5), "dup_line_share": (2, 6), "repeat_share": (3, 5), "word_length": (4, 5)}
+    tests, want = 2 * sum(map(len, RULES.values())), {}
+    for stratum in "ab":
+        own = [r for r in rows if r[0] == stratum]
+        for rule, (part, whole) in parts.items():
+            for cutoff in sorted(RULES[rule], reverse=True):
+                k = sum(r[part] / r[whole] > cutoff for r in own)
+                ways = lambda i: math.lgamma(len(own) + 1) - math.lgamma(i + 1) - math.lgamma(len(own) - i + 1)
+                chance = sum(math.exp(ways(i) + i * math.log(0.05) + (len(own) - i) * math.log(0.95)) for i in range(k + 1))
+                if chance <= 0.05 / tests:
+                    want[stratum, rule] = cutoff
+    assert {(r.stratum, r.rule): r.cutoff for r in found.collect()} == want and len(set(want.values())) == 3
