@@ -39,6 +39,8 @@ STEPS = 5
 # Words that may be added or left out at one place, and the widest range of shifts compared together.
 DRIFT = 5
 BAND = 64
+# Bytes that a hash of surroundings keeps. Every window carries several, and most of what is shuffled are these.
+NEAR_BYTES = 3
 _LOW = np.uint64((1 << 28) - 1)
 
 
@@ -56,13 +58,14 @@ def cartesian_bounds(values: list[int], at: list[int], start: int, end: int) ->
 def surroundings(words: np.ndarray, tokens: np.ndarray, length: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
     """A function that describes what stands around tokens, given their texts' first and end word.
 
-    Its columns are hashes of ``STEPS`` stretches of words, and the least token of half a passage before
+    Its columns are 24-bit hashes of ``STEPS`` stretches of words, and the least token of half a passage before
     and after, which small edits seldom change. 0 stands for a stretch that the text does not hold whole.
     """
     width, step = length - TOKEN + 1, max(1, length // STEPS)
     up, down = powers(len(words) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])])
     half = max(1, width // 2)
+    short = lambda h: np.maximum(h >> np.uint64(64 - 8 * NEAR_BYTES), np.uint64(1))
     least = np.lib.stride_tricks.sliding_window_view(mix(tokens), half).min(1) if len(tokens) >= half else np.zeros(1, np.uint64)
 
     def around(at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -71,11 +74,12 @@ def surroundings(words: np.ndarray, tokens: np.ndarray, length: int) -> Callable
             start, stop = at - before, at - before + length - step + 1
             inside = (start >= begin) & (stop <= end)
             start, stop = np.where(inside, start, 0), np.where(inside, stop, 0)
-            columns.append(np.where(inside, mix((total[stop] - total[start]) * down[start]) >> np.uint64(32) | np.uint64(1), 0))
+            columns.append(np.where(inside, short(mix((total[stop] - total[start]) * down[start])), 0))
         for start in (at - half, at + 1):
             inside = (start >= begin) & (start + half + TOKEN - 1 <= end)
-            columns.append(np.where(inside, least[np.where(inside, start, 0)] >> np.uint64(32) | np.uint64(1), 0))
-        return np.stack(columns, 1).astype(np.uint32)
+            columns.append(np.where(inside, short(least[np.where(inside, start, 0)]), 0))
+        each = np.stack(columns, 1).astype("<u4").view(np.uint8)
+        return each.reshape(len(at), len(columns), 4)[:, :, :NEAR_BYTES].reshape(len(at), -1)
 
     return around
 
@@ -84,7 +88,7 @@ def compact_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     """Columns of all windows as long as a passage: text, key, first, least and last token, and surroundings."""
     words, begin = word_hashes(texts, SPACED)
     tokens, width = window_hashes(words, TOKEN), length - TOKEN + 1
-    out = [*([np.zeros(0, np.int64)] for _ in range(5)), [np.zeros((0, STEPS + 2), np.uint32)]]
+    out = [*([np.zeros(0, np.int64)] for _ in range(5)), [np.zeros((0, NEAR_BYTES * (STEPS + 2)), np.uint8)]]
     count = np.maximum(0, np.diff(begin) - TOKEN + 1)
     whole = np.zeros(max(0, len(tokens) - width + 1), bool)
     for a, n in zip(begin[:-1].tolist(), count.tolist()):
@@ -217,41 +221,43 @@ def shared_passages(docs: DataFrame, length: int = 50, similarity: float = 0.8)
         for batch in batches:
             texts, place = texts_of(batch.column(1)), batch.column(0).to_numpy()
             for lo, hi in blocks(texts, BLOCK_BYTES):
-                text, *columns, near = compact_windows(texts[lo:hi], length)
-                near = pa.Array.from_buffers(pa.binary(near.shape[1] * 4), len(near), [None, pa.py_buffer(near.tobytes())])
-                yield pa.RecordBatch.from_arrays([pa.array(place[lo:hi][text]), *map(pa.array, columns), near.cast(pa.binary())],
-                                                 ["place", "key", "first", "at", "last", "near"])
+                text, key, first, at, last, near = compact_windows(texts[lo:hi], length)
+                near = pa.Array.from_buffers(pa.binary(near.shape[1]), len(near), [None, pa.py_buffer(near.tobytes())])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (place[lo:hi][text], key, first << 32 | at, last)), near.cast(pa.binary())],
+                                                 ["place", "key", "first_at", "last", "near"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists, places, rows = batch.column(1), batch.column(0).to_pylist(), []
             of = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             order = np.lexsort((lists.flatten().field(0).to_numpy(), of))
-            of, (other, *columns) = of[order], [c.to_numpy()[order] for c in lists.flatten().flatten()]
+            of, (other, moved, stretch) = of[order], [c.to_numpy()[order] for c in lists.flatten().flatten()]
+            columns = moved >> 3, moved & 7, stretch >> 32, stretch & 0xFFFFFFFF
             starts = np.flatnonzero(np.concatenate([[True], (np.diff(of) != 0) | (np.diff(other) != 0)]))
             # Most pairs of documents share a phrase only, under one hash function.
-            seen = np.bitwise_or.reduceat(1 << columns[1].astype(np.int64), starts)
+            seen = np.bitwise_or.reduceat(1 << columns[1], starts)
             enough = (seen >> HASHES > 0) | (np.bitwise_count(seen) >= ENOUGH)
             for a, b in zip(starts[enough].tolist(), np.append(starts[1:], len(of))[enough].tolist()):
                 rows += [(places[of[a]], int(other[a]), *found) for found in overlaps(zip(*(c[a:b].tolist() for c in columns)), width)]
             columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "other", "low", "high", "first", "last"])
 
+    # Numbers below 2**32 share a column, as every column of a shuffled row takes eight bytes.
     # Each window looks for the first with its least token, and for the first with each part of its surroundings too.
-    part = lambda i: F.struct(F.lit(i).alias("part"), F.substring("near", 4 * i + 1, 4).alias("is"))
+    part = lambda i: F.struct(F.lit(i).alias("part"), F.substring("near", NEAR_BYTES * i + 1, NEAR_BYTES).alias("is"))
     parts = F.array(F.struct(F.lit(-1).alias("part"), F.lit(b"").alias("is")), *map(part, range(STEPS + 2)))
-    parts = F.filter(parts, lambda p: p["is"] != F.lit(bytes(4)))
+    parts = F.filter(parts, lambda p: p["is"] != F.lit(bytes(NEAR_BYTES)))
     earliest = F.min(F.struct("place", "at", "first", "last")).over(Window.partitionBy("key", "part", "is"))
-    by = F.when(F.col("part").between(0, STEPS - 1), HASHES).otherwise(F.pmod("key", F.lit(HASHES))).cast("int")
+    by = F.when(F.col("part").between(0, STEPS - 1), HASHES).otherwise(F.pmod("key", F.lit(HASHES)))
     left = F.least(F.col("at") - F.col("first"), F.col("e.at") - F.col("e.first"))
     right = F.least(F.col("last") - F.col("at"), F.col("e.last") - F.col("e.at"))
-    joined = (texts.select("place", "text").mapInArrow(windows, "place long, key long, first long, at long, last long, near binary")
+    joined = (texts.select("place", "text").mapInArrow(windows, "place long, key long, first_at long, last long, near binary")
               .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("holders > 1")
-              .select("place", "key", "first", "at", "last", F.inline(parts))
+              .select("place", "key", F.shiftright("first_at", 32).alias("first"),
+                      F.col("first_at").bitwiseAND(0xFFFFFFFF).alias("at"), "last", F.inline(parts))
               .withColumn("e", earliest).where("place != e.place")
-              .select("place", F.struct(F.col("e.place").alias("other"), (F.col("at") - F.col("e.at")).alias("shift"),
-                                        by.alias("hash"), (F.col("at") - left).alias("first"),
-                                        (F.col("at") + right).alias("last")).alias("w")))
+              .select("place", F.struct(F.col("e.place").alias("other"), (F.shiftleft(F.col("at") - F.col("e.at"), 3) + by).alias("moved"),
+                                        (F.shiftleft(F.col("at") - left, 32) + F.col("at") + right).alias("stretch")).alias("w")))
     found = cut_lineage(joined.groupBy("place").agg(F.collect_set("w").alias("windows"))
                         .mapInArrow(stretches, "place long, other long, low long, high long, first long, last long"))
 
