@@ -33,6 +33,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _LETTERS = r"\p{L}\p{N}_"
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
+# Characters in a piece of text, and items in a part of a list. Work on a text grows with its length only.
+PIECE = 1024
+PART = 256
 
 
 def _digits(value: Column) -> Column:
@@ -53,20 +56,58 @@ def _valid_card(value: Column) -> Column:
     return F.length(_digits(value)).between(14, 19) & _luhn(_digits(value))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces of ``PIECE`` characters, as finding a place in a long string takes a pass over all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` (exclusive) of a text in pieces."""
+    first = F.floor(start / PIECE).cast("int")
+    some = F.slice(pieces, first + 1, F.greatest(F.floor((end - 1) / PIECE).cast("int") - first + 1, F.lit(0)))
+    return F.substring(F.array_join(some, ""), start - first * PIECE + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _scan(items: Column, start: int, step: Callable[[Column, Column], tuple[Column, Column, Column]], kind: str) -> Column:
+    """Go through ``items`` with a running number: the last one as ``at``, and what was given out as ``found``.
+
+    ``step(at, item)`` returns the next number, whether to give something out, and what. Lists are
+    built in parts, as each addition copies the list.
+    """
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), found.alias("found"))
+
+    def add(seen: Column, item: Column) -> Column:
+        at, ok, new = step(seen["at"], item)
+        return state(at, F.when(ok, F.concat(seen["found"], F.array(new).cast(kind))).otherwise(seen["found"]))
+
+    def add_part(seen: Column, part: Column) -> Column:
+        inner = F.aggregate(part, state(seen["at"], F.array().cast(kind)), add)
+        return _given(inner, lambda new: state(new["at"], F.concat(seen["found"], F.array(new["found"]))))
+
+    parts = _given(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_) / PART).cast("int")), lambda i: F.slice(all_, i * PART + 1, PART)))
+    return F.aggregate(parts, state(F.lit(start), F.array().cast(f"array<{kind}>")), add_part,
+                       lambda seen: state(seen["at"], F.flatten(seen["found"])))
+
+
 def spans(text: Column, pattern: str | Column, kind: str, valid: Callable[[Column], Column] | None = None) -> Column:
     """Where ``pattern`` matches ``text``, leftmost first and without overlaps, if the match is ``valid``."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"))
 
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
         ok = pair["hit"].isNotNull() & (valid(pair["hit"]) if valid else F.lit(True))
-        one = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))).cast(_SPANS)
-        return F.struct(end.alias("at"), F.when(ok, F.concat(seen["found"], one)).otherwise(seen["found"]).alias("found"))
+        return end, ok, F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    return F.aggregate(pairs, none, add, lambda seen: seen["found"])
+    return _scan(pairs, 0, step, _SPANS)["found"]
 
 
 def base_spans(text: Column) -> Column:
@@ -93,28 +134,39 @@ def disclosing_terms(docs: DataFrame, nearby: int = 60, min_contexts: int = 3, m
     pointwise mutual information of ``min_bits`` or more.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    value = lambda s: F.struct(s["start"], s["end"], F.substring("text", s["start"] + 1, s["end"] - s["start"]).alias("value"))
-    found = (texts.select("text", base_spans(F.col("text")).alias("spans"))
-             .select("text", F.transform("spans", value).alias("all"))
-             .select("text", "all", F.posexplode("all").alias("i", "s")))
+    spread = 2 * nearby
+
+    def with_value(pieces: Column) -> Column:
+        return F.transform(base_spans(F.col("text")), lambda s: F.struct(
+            s["start"], s["end"], _cut(pieces, s["start"], s["end"]).alias("value"),
+            _cut(pieces, F.greatest(s["start"] - spread, F.lit(0)), s["end"] + nearby + 1).alias("around")))
+
+    def with_last(all_: Column) -> Column:
+        # Where the same value stands shortly before, words next to both count once. No more than ``nearby`` values fit between.
+        def last_end(s: Column, i: Column) -> Column:
+            before = F.slice(all_, F.greatest(i - nearby, F.lit(0)) + 1, F.least(i, F.lit(nearby)))
+            same = F.filter(before, lambda p: (p["value"] == s["value"]) & (p["end"] <= s["start"]))
+            return F.array_max(F.transform(same, lambda p: p["end"]))
+        return F.transform(all_, lambda s, i: F.struct(s["start"], s["end"], s["value"], s["around"], last_end(s, i).alias("last_end")))
+
+    # Each value goes on with the text around it, not with all of its text.
+    found = texts.select(F.explode(_given(_given(_pieces(F.col("text")), with_value), with_last)).alias("s"))
     start, end = F.col("s.start"), F.col("s.end")
+    cut = lambda a, size: F.substring("s.around", a - F.greatest(start - spread, F.lit(0)) + 1, size)
 
     def after(place: Column) -> Column:
         # Words that the edge of the context cuts in two are left out.
-        part = F.substring("text", place + 1, F.lit(nearby + 1))
-        cut = F.regexp_replace(F.substring(part, F.lit(1), F.lit(nearby)), f"[{_LETTERS}]+$", "")
-        return F.when(F.length(part) > nearby, cut).otherwise(part)
+        part = cut(place, F.lit(nearby + 1))
+        whole = F.regexp_replace(F.substring(part, F.lit(1), F.lit(nearby)), f"[{_LETTERS}]+$", "")
+        return F.when(F.length(part) > nearby, whole).otherwise(part)
 
-    left = F.substring("text", F.greatest(start - nearby, F.lit(0)) + 1, F.least(start, F.lit(nearby)))
+    left = cut(F.greatest(start - nearby, F.lit(0)), F.least(start, F.lit(nearby)))
     left = F.when(start > nearby, F.regexp_replace(left, f"^[{_LETTERS}]+", "")).otherwise(left)
-    # Where the same value stands shortly before, words next to both count once. No more than ``nearby`` values fit between.
-    before = F.filter(F.slice("all", F.greatest(F.col("i") - nearby, F.lit(0)) + 1, F.least("i", F.lit(nearby))),
-                      lambda p: (p["value"] == F.col("s.value")) & (p["end"] <= start))
-    found = (found.withColumn("last_end", F.array_max(F.transform(before, lambda p: p["end"])))
-             .select("text", "s", left.alias("left"), after(end).alias("right"),
-                     F.when(F.col("last_end") + 2 * nearby > start, F.col("last_end") + F.length(after(F.col("last_end")))).alias("counted")))
+    last_end = F.col("s.last_end")
+    found = found.select("s", left.alias("left"), after(end).alias("right"),
+                         F.when(last_end + spread > start, last_end + F.length(after(last_end))).alias("counted"))
     counted = F.col("counted")
-    new_left = F.when(counted > start - nearby, F.substring("text", counted + 1, F.greatest(start - counted, F.lit(0)))).otherwise(F.col("left"))
+    new_left = F.when(counted > start - nearby, cut(counted, F.greatest(start - counted, F.lit(0)))).otherwise(F.col("left"))
     new_right = F.when(counted > end, F.substring("right", counted - end + 1, F.lit(nearby))).otherwise(F.col("right"))
     near = (found.select("s.value", F.concat_ws(" ", "left", "right").alias("context"), F.concat_ws(" ", new_left, new_right).alias("new"))
             .groupBy("value", "context", "new").count()
@@ -138,6 +190,16 @@ def disclosing_terms(docs: DataFrame, nearby: int = 60, min_contexts: int = 3, m
     return join_small(seen, strong.select("term").distinct(), "term", "left_semi").select("row_key", "term")
 
 
+def _apart(terms: Column, base: Column) -> Column:
+    """The ``terms`` that overlap no span in ``base``, by one pass from either side."""
+    is_term = lambda s: s["kind"] == KINDS.index("term")
+    forth = _scan(F.array_sort(F.concat(terms, base)), 0, lambda at, s: (
+        F.when(is_term(s), at).otherwise(F.greatest(at, s["end"])), ~is_term(s) | (at <= s["start"]), s), _SPANS)["found"]
+    back = _scan(F.reverse(forth), 2**31 - 1, lambda at, s: (
+        F.when(is_term(s), at).otherwise(F.least(at, s["start"])), is_term(s) & (at >= s["end"]), s), _SPANS)["found"]
+    return F.reverse(back)
+
+
 def find_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:
     """``docs`` with a last column ``personal_data``: ``base`` and ``terms``, arrays of (start, kind, end).
 
@@ -151,22 +213,22 @@ def find_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:
     pattern = F.concat(F.lit(f"(?<![{_LETTERS}])(?:"), "disclosing", F.lit(f")(?![{_LETTERS}])"))
     terms = F.when(F.col("disclosing").isNotNull(), spans(text, pattern, "term")).otherwise(F.array().cast(_SPANS))
     found = join_small(keyed, per_row, "row_key", "left").select("row", base_spans(text).alias("base"), terms.alias("terms"))
-    apart = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    apart = F.when((F.size("terms") > 0) & (F.size("base") > 0), _apart(F.col("terms"), F.col("base"))).otherwise(F.col("terms"))
     return found.select("row", F.struct("base", apart.alias("terms")).alias("personal_data")).select("row.*", "personal_data")
 
 
 def redact(text: Column, found: Column) -> Column:
     """``text`` with values replaced by their kind in brackets and disclosing terms removed."""
-    def add(done: Column, s: Column) -> Column:
-        label = F.element_at(F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS[:-1]], F.lit("")), s["kind"] + 1)
-        part = F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), label)
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(part)))
-                        .otherwise(done["parts"]).alias("parts"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(found, none, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS[:-1]], F.lit(""))
+
+    def replaced(pieces: Column) -> Column:
+        def step(at: Column, s: Column) -> tuple[Column, Column, Column]:
+            part = F.concat(_cut(pieces, at, s["start"]), F.element_at(labels, s["kind"] + 1))
+            return F.greatest(at, s["end"]), s["start"] >= at, part
+        return _given(_scan(found, 0, step, "array<string>"), lambda done: F.concat(
+            F.array_join(done["found"], ""), _cut(pieces, done["at"], F.length(text))))
+
+    return _given(_pieces(text), replaced)
 
 
 def remove_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:

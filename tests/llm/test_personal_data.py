@@ -4,8 +4,8 @@ import hashlib
 import random
 import re
 
-from salespulse.llm.personal_data import (disclosing_terms, find_personal_data, personal_data_query,
-                                          remove_personal_data)
+from salespulse.llm.personal_data import (_apart, disclosing_terms, find_personal_data,
+                                          personal_data_query, remove_personal_data)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -80,3 +80,28 @@ def test_query_over_tables(spark, odd):
         want = ",".join(f"{list(PATTERNS)[k]}:{a}:{b}" for a, k, b in plain(texts[r.doc_id]))
         assert r.base_sha256 == hashlib.sha256(want.encode()).hexdigest()
         assert set(filter(None, want.split(","))) <= set(r.spans.split(","))
+
+
+def test_a_text_full_of_values(spark):
+    # A made-up access log with an address and a name on every line.
+    text = "\n".join(f"10.0.{i // 250 % 250}.{i % 250} user{i % 7} GET /é u{i}@example.com" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "x" * 2_000_000)], "doc_id long, text string")
+    found = {r.doc_id: r.personal_data.base for r in find_personal_data(docs).collect()}
+    assert [tuple(s) for s in found[1]] == plain(text) and found[2] == found[3] == []
+    clean = {r.doc_id: r.text for r in remove_personal_data(docs, min_contexts=10**6).collect()}
+    assert clean[1] == re.sub(PATTERNS["ip"], "[IP]", re.sub(PATTERNS["email"], "[EMAIL]", text))
+    assert clean[2] is None and clean[3] == "x" * 2_000_000
+
+
+def test_terms_inside_values_are_left_to_them(spark):
+    spans = lambda *s: [dict(start=a, kind=k, end=b) for a, k, b in s]
+    rng = random.Random(8)
+    rows = []
+    for _ in range(200):
+        terms = sorted({(a, 4, a + rng.randrange(1, 4)) for a in rng.sample(range(0, 60, 4), 8)})
+        base = sorted((a, rng.randrange(4), a + rng.randrange(1, 15)) for a in rng.sample(range(60), 3))
+        rows.append((spans(*terms), spans(*base)))
+    kind = "array<struct<start: int, kind: int, end: int>>"
+    table = spark.createDataFrame(rows, f"terms {kind}, base {kind}")
+    for r in table.select("*", _apart(table.terms, table.base).alias("apart")).collect():
+        assert r.apart == [t for t in r.terms if not any(b.start < t.end and t.start < b.end for b in r.base)]
