@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import strip_space
@@ -103,18 +103,22 @@ GROUP BY 1, 2 HAVING 2 * count(*) >= any_value(records)
 def find_resent_files(lines: DataFrame, percent: int = 50) -> DataFrame:
     """Pairs of files where the later one has at least ``percent`` of its records in common with the earlier one.
 
-    Records are counted by the set of files that hold them. There are few such sets, so a record that many
-    files repeat doesn't make a row for each pair of them.
+    Files are numbered by arrival, and a record is grouped with the numbers of the files that hold it, so that a
+    record costs a few bytes for each of its files. Records with the same files are counted together.
     """
-    kept = classify_lines(lines).where(F.col("status") == KEPT)
-    holders = (kept.groupBy(*SALE_COLUMNS).agg(F.array_sort(F.collect_set(F.struct("arrived_at", "file_name"))).alias("files"))
+    order = Window.orderBy("arrived_at", "file_name")
+    numbers = written(lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+                      .select("file_name", F.row_number().over(order).alias("number")))
+    kept = classify_lines(lines).where(F.col("status") == KEPT).select("file_name", *SALE_COLUMNS)
+    holders = (join_small(kept, numbers, "file_name").select(*SALE_COLUMNS, "number").distinct()
+               .groupBy(*SALE_COLUMNS).agg(F.array_sort(F.collect_list("number")).alias("files"))
                .groupBy("files").agg(F.count(F.lit(1)).alias("n")))
-    later = holders.select("files", "n", F.posexplode("files").alias("place", "own"))
-    totals = later.groupBy(F.col("own.file_name").alias("file_name")).agg(F.sum("n").cast("bigint").alias("records"))
-    pairs = later.where("place > 0").select(F.col("own.file_name").alias("file_name"), "n",
-                                            F.explode(F.slice("files", F.lit(1), F.col("place"))).alias("earlier"))
-    shared = pairs.groupBy("file_name", F.col("earlier.file_name").alias("earlier_file")).agg(F.sum("n").cast("bigint").alias("shared_records"))
-    return (shared.join(totals, "file_name").where(F.col("shared_records") * 100 >= F.col("records") * percent)
+    later = written(holders).select("files", "n", F.posexplode("files").alias("place", "own"))
+    totals = later.groupBy("own").agg(F.sum("n").cast("bigint").alias("records"))
+    pairs = later.where("place > 0").select("own", "n", F.explode(F.slice("files", F.lit(1), F.col("place"))).alias("earlier"))
+    shared = pairs.groupBy("own", "earlier").agg(F.sum("n").cast("bigint").alias("shared_records"))
+    found = shared.join(totals, "own").where(F.col("shared_records") * 100 >= F.col("records") * percent)
+    return (found.join(numbers.toDF("file_name", "own"), "own").join(numbers.toDF("earlier_file", "earlier"), "earlier")
             .select("file_name", "earlier_file", "records", "shared_records", (F.col("shared_records") / F.col("records")).alias("share")))
 
 

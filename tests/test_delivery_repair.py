@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from salespulse.plans import delivery_repair as D
 from salespulse.plans.sales_load import job_cleanse_load
@@ -46,3 +47,11 @@ def test_resent_files(spark):
              "a": [HEADER, row(3), row(9), row(10)], "empty": [HEADER, "x"]}
     got = {tuple(r) for r in D.find_resent_files(lines_of(spark, files)).collect()}
     assert got == {("b", "z", 4, 2, 0.5)}
+
+
+def test_records_are_compared_by_file_number(spark):
+    # Made-up files that arrive together: the greater name counts as the later one.
+    lines = lines_of(spark, {n: [HEADER, "1/1/2018;1;A;3;L;4"] for n in ("b", "a", "c")}).withColumn("arrived_at", F.lit("2019-01-01").cast("timestamp"))
+    found = D.find_resent_files(lines)
+    assert "arrived_at" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[:2] for r in found.collect()} == {("b", "a"), ("c", "a"), ("c", "b")}
