@@ -78,20 +78,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     # Edges are laid out by source once; every round joins them with ranks on
-    # the source without moving them again.
+    # the source without moving them again. Sort-merge joins keep the ranks on the
+    # executors: a broadcast would send all of them to the driver in every round.
     trans = cut_lineage(edges.join(out_w, "src")
                         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-                        .repartition(parts, "src"))
+                        .repartition(parts, "src").sortWithinPartitions("src"))
     base = (1.0 - damping) / n
     state = cut_lineage(nodes.select("node").distinct().withColumn("rank", F.lit(base))
-                        .repartition(parts, "node"))
+                        .repartition(parts, "node").sortWithinPartitions("node"))
     for r in range(1, max_rounds + 1):
-        contrib = (trans.join(state.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (trans.join(state.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        nxt = (state.join(contrib, "node", "left")
+        nxt = (state.join(contrib.hint("merge"), "node", "left")
                .select("node", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        nxt = cut_lineage(nxt.repartition(parts, "node"))
+        nxt = cut_lineage(nxt.repartition(parts, "node").sortWithinPartitions("node"))
         state = nxt.drop("old")
         if r % check_every and r < max_rounds:
             continue

@@ -133,3 +133,13 @@ def test_pagerank_reports_missing_convergence(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
     with pytest.raises(RuntimeError):
         pagerank(spark.range(1, 4).toDF("node"), edges, damping=0.999, max_rounds=3)
+
+
+def test_pagerank_keeps_ranks_off_the_driver(spark, monkeypatch):
+    from salespulse.operators import graph
+    plans = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, own=graph.cut_lineage: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or own(df))
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
+    ranks = graph.pagerank(spark.range(1, 4).toDF("node"), edges, tol=1e-2)
+    assert ranks.count() == 3 and len(plans) > 2 and not any("Broadcast" in p for p in plans[2:])
