@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, utc_day, year_of
-from ..operators.cleanse import KEPT, classify_lines
+from ..operators.cleanse import KEPT, classify_lines, kept_records
 from ..schemas import SALE_COLUMNS, SALE_RECORD
 from ..session import join_small, remove_own_folder, work_dir
 from ..sinks.tables import append_widening, recreate_typed_table, rewrite_in_place, write_append, write_overwrite
@@ -14,7 +14,7 @@ from ..sinks.versions import LOAD, VersionedTable
 from ..sources.tables import sale_records, sales_lines
 from ..streaming.sales import MONTH, STAGED, new_records, sale_month
 from .sales_load import (CLASSIFIED_LINES_SQL, MERGE_CUTOFF, QUARANTINE, SALES_CLEANSE_LOAD_SQL, STAGING, anti_join_null_safe, file_year,
-                         job_build_summaries, job_cleanse_load)
+                         job_build_summaries, load_classified, stage_classified)
 from .workspace import fresh_namespace
 
 
@@ -194,9 +194,14 @@ def job_withdraw_year(lines: DataFrame, namespace: str, year: int) -> None:
 
     A record that any other file has among its kept lines stays. Withdrawing a year again changes nothing.
     """
-    spark, table = lines.sparkSession, f"{namespace}.{STAGING}"
+    withdraw_records(_kept(lines, "file_name"), namespace, year)
+
+
+def withdraw_records(kept: DataFrame, namespace: str, year: int) -> None:
+    """As ``job_withdraw_year``, from lines that are parsed already: the records of all kept lines with their ``file_name``."""
+    spark, table = kept.sparkSession, f"{namespace}.{STAGING}"
     withdrawn = F.coalesce(file_year("file_name") == year, F.lit(False))
-    only_there = _kept(lines, withdrawn.alias("withdrawn")).groupBy(*SALE_COLUMNS).agg(F.every("withdrawn").alias("gone")).where("gone")
+    only_there = kept.select(*SALE_COLUMNS, withdrawn.alias("withdrawn")).groupBy(*SALE_COLUMNS).agg(F.every("withdrawn").alias("gone")).where("gone")
     rewrite_in_place(spark, table, lambda held: anti_join_null_safe(held, only_there.select(*SALE_COLUMNS), SALE_COLUMNS))
     job_build_summaries(spark.table(table), namespace)
 
@@ -209,7 +214,8 @@ SALES_YEAR_WITHDRAWN_SQL = SALES_CLEANSE_LOAD_SQL + f"""
 def sales_year_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files, then take one year's deliveries back out."""
     db, _ = fresh_namespace(spark, "sales_withdrawn")
-    lines = sales_lines(spark, data_dir)
-    job_cleanse_load(lines, f"{db}.{STAGING}", f"{db}.{QUARANTINE}")
-    job_withdraw_year(lines, db, WITHDRAWN_YEAR)
+    classified, stage = stage_classified(sales_lines(spark, data_dir))
+    load_classified(classified, f"{db}.{STAGING}", f"{db}.{QUARANTINE}")
+    withdraw_records(kept_records(classified, "file_name"), db, WITHDRAWN_YEAR)
+    remove_own_folder(spark, stage)
     return spark.table(f"{db}.{STAGING}")

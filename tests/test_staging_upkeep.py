@@ -107,3 +107,11 @@ def test_withdrawn_year_can_be_loaded_again(spark, odd):
         spark.table(table).where("qtd_venda is not null").count()
     job_cleanse_load(lines, table)
     assert rows_of(spark.table(table)) == full
+
+
+def test_withdrawal_parses_the_lines_once(spark, sf001, monkeypatch):
+    from salespulse.plans import sales_load
+    parsed = []
+    for module in (U, sales_load):
+        monkeypatch.setattr(module, "classify_lines", lambda *a, own=module.classify_lines: parsed.append(a) or own(*a))
+    assert U.sales_year_withdrawn(spark, sf001).count() > 0 and len(parsed) == 1
