@@ -12,7 +12,7 @@ from ..session import join_small, remove_own_folder, work_dir
 from ..sinks.tables import append_widening, recreate_typed_table, rewrite_in_place, write_append, write_overwrite
 from ..sinks.versions import LOAD, VersionedTable
 from ..sources.tables import sale_records, sales_lines
-from ..streaming.sales import MONTH, STAGED, new_records, sale_month
+from ..streaming.sales import MONTH, STAGED, sale_month
 from .sales_load import (CLASSIFIED_LINES_SQL, MERGE_CUTOFF, QUARANTINE, SALES_CLEANSE_LOAD_SQL, STAGING, anti_join_null_safe, file_year,
                          job_build_summaries, load_classified, stage_classified)
 from .workspace import fresh_namespace
@@ -81,22 +81,21 @@ def sales_labels_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads as versions -----------------------------------------------------------------
 
-def load_new_records(table: VersionedTable, records: DataFrame) -> int:
-    """Publish a version that also holds those ``records`` that the table lacks; returns its number."""
-    return table.add(new_records(records.distinct().withColumn(MONTH, sale_month()), table.read()))
-
-
 def load_by_arrival_month(table: VersionedTable, lines: DataFrame) -> dict[int, object]:
-    """Load the files month by month of arrival; returns each version's month, as its first day.
+    """Load the files month by month of arrival; each version adds the records that the table lacks by then.
 
-    The lines are parsed once, into a folder of this run that is laid out by month.
+    Returns each version's month, as its first day. The lines are parsed once and compared with the table once: a
+    record belongs to the first month that brings it, so a load costs the size of its own records.
     """
     spark, stage = lines.sparkSession, work_dir(lines.sparkSession, "arrivals")
     arrival = F.trunc(utc_day("arrived_at"), "month").alias("arrival_month")
-    _kept(lines, arrival).write.partitionBy("arrival_month").parquet(stage)
-    staged = spark.read.schema(f"{SALE_RECORD.toDDL()}, arrival_month DATE").parquet(stage)
+    held = table.read().select(*SALE_COLUMNS, F.lit(None).cast("date").alias("arrival_month"), F.lit(True).alias("held"))
+    first = (_kept(lines, arrival, F.lit(False).alias("held")).unionByName(held).groupBy(*SALE_COLUMNS)
+             .agg(F.min("arrival_month").alias("arrival_month"), F.max("held").alias("held")).where("not held").drop("held"))
+    first.write.partitionBy("arrival_month").parquet(stage)
+    staged = spark.read.schema(f"{SALE_RECORD.toDDL()}, arrival_month DATE").parquet(stage).withColumn(MONTH, sale_month())
     months = [r[0] for r in lines.select(arrival).distinct().orderBy("arrival_month").collect()]
-    loaded = {load_new_records(table, staged.where(F.col("arrival_month") == m).select(*SALE_COLUMNS)): m for m in months}
+    loaded = {table.add(staged.where(F.col("arrival_month") == m).hint("rebalance", F.col(MONTH))): m for m in months}
     remove_own_folder(spark, stage)
     return loaded
 

@@ -115,3 +115,9 @@ def test_withdrawal_parses_the_lines_once(spark, sf001, monkeypatch):
     for module in (U, sales_load):
         monkeypatch.setattr(module, "classify_lines", lambda *a, own=module.classify_lines: parsed.append(a) or own(*a))
     assert U.sales_year_withdrawn(spark, sf001).count() > 0 and len(parsed) == 1
+
+
+def test_loads_compare_the_lines_with_the_table_once(spark, sf001, monkeypatch):
+    table, reads = U._fresh_versions(spark, "loads_once"), []
+    monkeypatch.setattr(table, "read", lambda *a, own=table.read, **k: reads.append(a) or own(*a, **k))
+    assert len(U.load_by_arrival_month(table, sales_lines(spark, sf001))) > 1 and len(reads) == 1
