@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +156,7 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
 
     The table is partitioned by the UTC day of ``created`` (fixed for a
     post), and a day's deliveries concern recently created posts, so a merge
-    reads and rewrites only the days its batch touches. The merged days
+    reads and rewrites only the days its batch touches, each as few files. The merged days
     are staged first and then swapped in by dynamic partition overwrite; a
     merge that fails part-way can simply be repeated. An incoming row wins
     only with a later version, so merging twice or in another order gives the
@@ -175,7 +174,7 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "
         merged = held.unionByName(batch)
     winners = keep_first(merged, [key], [F.col(version).desc()])
     staging = f"{root}__staging_{uuid.uuid4().hex[:12]}"
-    winners.write.partitionBy(PARTITION).parquet(staging)
+    winners.hint("rebalance", F.col(PARTITION)).write.partitionBy(PARTITION).parquet(staging)
     (spark.read.schema(winners.schema).parquet(staging).write.mode("overwrite").partitionBy(PARTITION)
      .option("partitionOverwriteMode", "dynamic").parquet(root))
     remove_own_folder(spark, staging)
@@ -188,18 +187,18 @@ def read_post_table(spark: SparkSession, root: str) -> DataFrame:
 def posts_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive day by day of fetch time into a post table keyed by id.
 
-    Each day's batch is a ``fetched_at`` range, which reaches the Parquet scan;
-    the archive is roughly in fetch order, so row-group statistics skip most
-    of it.
+    The archive is read once, into a folder of this run that is laid out by
+    fetch day, so that each merge reads its own batch only.
     """
-    root = f"{work_dir(spark, 'posts_upsert')}/posts"
-    archive = post_archive(spark, data_dir)
-    days = [r["d"] for r in archive.select(utc_day("fetched_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        batch = archive.where((F.col("fetched_at") >= F.lit(start))
-                              & (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1))))
-        upsert_latest(spark, root, batch.select(*POST_TABLE_COLUMNS[:-1], P.is_repost().alias("is_repost")))
+    folder = work_dir(spark, "posts_upsert")
+    root, stage = f"{folder}/posts", f"{folder}/deliveries"
+    deliveries = post_archive(spark, data_dir).select(
+        *POST_TABLE_COLUMNS[:-1], P.is_repost().alias("is_repost"), utc_day("fetched_at").alias("fetched_day"))
+    deliveries.hint("rebalance", F.col("fetched_day")).write.partitionBy("fetched_day").parquet(stage)
+    staged = spark.read.schema(deliveries.schema).parquet(stage)
+    for row in staged.select("fetched_day").distinct().orderBy("fetched_day").collect():
+        upsert_latest(spark, root, staged.where(F.col("fetched_day") == F.lit(row["fetched_day"])).drop("fetched_day"))
+    remove_own_folder(spark, stage)
     return read_post_table(spark, root).select(*POST_TABLE_COLUMNS)
 
 

@@ -121,3 +121,11 @@ def test_relevance_of_negative_counts_and_ties(spark):
     got = [(r.id, r.relevance) for r in I.most_relevant(found, 4).collect()]
     assert [i for i, _ in got] == [1, 3, 5, 4]
     assert [r for _, r in got[:2]] == [pytest.approx(math.log(9)), pytest.approx(math.log(9) - 1)]
+
+
+def test_archive_is_read_once_for_all_merges(spark, sf001, tmp_path, monkeypatch):
+    spark.read.parquet(f"{sf001}/post_archive.parquet").where("fetched_at < '2019-11-07'").write.parquet(f"{tmp_path}/post_archive.parquet")
+    read = []
+    monkeypatch.setattr(I, "upsert_latest", lambda s, root, batch, own=I.upsert_latest: read.append(batch.inputFiles()) or own(s, root, batch))
+    assert I.posts_upsert_latest(spark, str(tmp_path)).count() > 0
+    assert len(read) > 1 and not any("post_archive" in f for files in read for f in files)
