@@ -3,8 +3,8 @@
 A window network predicts every byte from the ``REACH`` bytes on either side of it. The sum of the
 logarithms of these conditional probabilities is the document's score. The model is trained on the
 whole corpus: in each pass every partition masks a share of the bytes of all its documents, trains
-its own copy on them, and Spark averages the copies weighted by the bytes they have seen. Only
-weights are shuffled.
+its own copy on them, and Spark averages the copies weighted by the bytes they have seen. The passes
+together mask every byte once. Only weights are shuffled.
 
 Every byte value is a symbol of its own. Its upper four bits are predicted first, then its lower four
 given the upper ones, so that a byte costs two choices among 16 and not one among 256.
@@ -32,6 +32,8 @@ _OFFSETS = [*range(-REACH, 0), *range(1, REACH + 1)]
 _SIZES = [(len(_OFFSETS), SYMBOLS + 1, HIDDEN), (HALF, HIDDEN), (2, HIDDEN, HALF), (2, HALF)]
 # Positions that go through the network together.
 _TOGETHER = 4096
+# Masked positions in one step of training.
+_STEP = 2048
 
 
 class WindowNetwork:
@@ -83,12 +85,10 @@ class WindowNetwork:
             backs.append(scores @ out[k].T * (1 - state * state))
             grads[2][k], grads[3][k] = state.T @ scores, scores.sum(0)
         grads[1][:] = np.eye(HALF, dtype=np.float32)[halves[0]].T @ backs[1]
-        # Only symbols that occur have a gradient.
-        present = np.flatnonzero(np.bincount(seen.ravel(), minlength=SYMBOLS + 1))
-        one_hot = np.zeros((SYMBOLS + 1, len(present)), np.float32)
-        one_hot[present, np.arange(len(present))] = 1
+        # One sum for each symbol and hidden unit.
+        back, unit = (backs[0] + backs[1]).ravel(), np.arange(HIDDEN)
         for k, x in enumerate(seen):
-            grads[0][k][present] = one_hot[x].T @ (backs[0] + backs[1])
+            grads[0][k] = np.bincount((x[:, None] * HIDDEN + unit).ravel(), back, (SYMBOLS + 1) * HIDDEN).reshape(-1, HIDDEN)
         for weight, grad, past in zip(self.parts, grads, moments):
             past += 0.05 * (grad * grad - past)
             weight -= rate * grad / (np.sqrt(past) + 1e-4)
@@ -100,8 +100,14 @@ def _padded(texts: list[bytes]) -> np.ndarray:
     return np.concatenate([edge, *(x for t in texts for x in (np.frombuffer(t, np.uint8), edge))])
 
 
-def train_network(docs: DataFrame, passes: int = 2, masked: int = 48, rate: float = 0.01) -> WindowNetwork:
-    """Train on one of ``masked`` bytes of every document in each pass."""
+def masked_positions(texts: list[bytes], number: int, passes: int) -> np.ndarray:
+    """Where ``_padded(texts)`` has the bytes that pass ``number`` masks: every ``passes``-th of each text."""
+    first = np.cumsum([REACH, *(len(t) + REACH for t in texts)])
+    return np.concatenate([np.arange(a + number, a + len(t), passes) for a, t in zip(first.tolist(), texts)])
+
+
+def train_network(docs: DataFrame, passes: int = 2, rate: float = 0.01) -> WindowNetwork:
+    """Train on every byte of every document, each in one of the passes."""
     network = WindowNetwork()
     for number in range(passes):
         start, step = network.flat(), rate / (1 + number)
@@ -112,10 +118,9 @@ def train_network(docs: DataFrame, passes: int = 2, masked: int = 48, rate: floa
             for batch in batches:
                 for lo, hi in blocks(texts := texts_of(batch.column(0))):
                     padded = _padded(texts[lo:hi])
-                    at = np.flatnonzero(padded != SYMBOLS)
-                    at = rng.permutation(at[rng.integers(masked)::masked])
-                    for k in range(0, len(at), 512):
-                        own.train(padded, at[k:k + 512], moments, step)
+                    at = rng.permutation(masked_positions(texts[lo:hi], number, passes))
+                    for k in range(0, len(at), _STEP):
+                        own.train(padded, at[k:k + _STEP], moments, step)
                     seen += len(at)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(start)), pa.int64()), pa.array(own.flat().astype(float)),

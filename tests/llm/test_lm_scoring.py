@@ -4,8 +4,8 @@ import random
 
 import numpy as np
 
-from salespulse.llm.lm_scoring import (HALF, REACH, SYMBOLS, WindowNetwork, document_likelihood_query, score_documents,
-                                       train_network)
+from salespulse.llm.lm_scoring import (HALF, REACH, SYMBOLS, WindowNetwork, _padded, document_likelihood_query,
+                                       masked_positions, score_documents, train_network)
 
 
 def test_scores_equal_a_plain_sum(spark):
@@ -51,3 +51,9 @@ def test_text_is_likelier_than_its_shuffled_self(spark, sf01):
 def test_query_over_tables(spark, sf001):
     rows = document_likelihood_query(spark, sf001).collect()
     assert len(rows) == 200 and all(r.log_prob <= 0 for r in rows)
+
+
+def test_passes_mask_every_byte_once():
+    texts = [b"", b"a", b"Hello there", b"", b"xyz" * 50]
+    masked = np.concatenate([masked_positions(texts, k, 3) for k in range(3)])
+    assert sorted(masked.tolist()) == np.flatnonzero(_padded(texts) != SYMBOLS).tolist()
