@@ -125,3 +125,19 @@ def test_sales_ingest_parses_a_file_split_across_batches(spark, tmp_path, order)
                    (2, "BETA", 2, "CABELOS", dt.date(2019, 12, 6), None)]
     rejects = spark.read.parquet(f"{root}/rejects").select("line_no", "reason").collect()
     assert [(r["line_no"], r["reason"]) for r in rejects] == [(3, "date")]
+
+
+def test_batches_of_whole_files_set_no_lines_aside(spark, tmp_path):
+    from salespulse.schemas import SALES_LINES
+    from salespulse.streaming import sales as SS
+    arrived = dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc)
+    landing, root, ckpt = (str(tmp_path / n) for n in ("landing", "root", "ckpt"))
+    for day in (5, 6):
+        # A made-up delivery that lands whole; the second repeats the first one's record.
+        rows = [(f"{day}.csv", 1, "DATA_VENDA;ID_MARCA;MARCA;ID_LINHA;LINHA;QTD_VENDA", arrived),
+                (f"{day}.csv", 2, "05/12/2019;1;ALFA;2;CABELOS;3", arrived),
+                (f"{day}.csv", 3, f"{day}/12/2019;1;ALFA;2;CABELOS;3", arrived)]
+        spark.createDataFrame(rows, SALES_LINES).coalesce(1).write.mode("append").parquet(landing)
+        SS.run_sales_ingest(spark, landing, root, ckpt)
+    got = sorted(r["data_venda"].day for r in SS.staging_table(spark, root).collect())
+    assert got == [5, 6] and not (tmp_path / "root" / "waiting").exists()
