@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .holdout import held_out
-from .words import ALPHANUMERIC, mix, texts_of, word_hashes
+from .words import ALPHANUMERIC, blocks, mix, texts_of, word_hashes
 
 # Word beginnings by their length in bytes; None for whole words.
 PATTERNS = (4, 5, 6, 8, None)
 MAX_VOTERS = 1500
 _FILTER = np.uint64(64 - 20)
+# Documents whose votes the label model looks at together.
+_TOGETHER = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -59,15 +61,29 @@ def pattern_hits(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[
     return owner[new], pattern[new]
 
 
+def hits_in_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``pattern_hits`` of many texts, a block at a time, so that repeated words never pile up in memory."""
+    owners, patterns = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+    for lo, hi in blocks(texts):
+        owner, pattern = pattern_hits(texts[lo:hi])
+        owners.append((owner + lo).astype(np.int32))
+        patterns.append(pattern)
+    return np.concatenate(owners), np.concatenate(patterns)
+
+
 def choose_voters(owner: np.ndarray, pattern: np.ndarray, toxic: np.ndarray, min_odds: float = 30.0) -> np.ndarray:
     """Sorted patterns at least ``min_odds`` times as frequent in toxic documents, the most telling first chosen."""
-    names, which = np.unique(pattern, return_inverse=True)
-    hits = np.bincount(which, toxic[owner], len(names))
-    misses = np.bincount(which, 1 - toxic[owner], len(names))
-    odds = (hits + 0.5) / toxic.sum() / ((misses + 0.5) / (len(toxic) - toxic.sum()))
-    good = np.flatnonzero((odds >= min_odds) & (hits >= 4))
-    best = good[np.argsort(-hits[good] * np.log(odds[good]), kind="stable")[:MAX_VOTERS]]
-    return np.sort(names[best])
+    found, part = [], (pattern >> np.uint64(60)).astype(np.uint8)
+    for k in range(16):  # equal patterns share their first bits
+        at = np.flatnonzero(part == k)
+        names, which = np.unique(pattern[at], return_inverse=True)
+        marked = toxic[owner[at]]
+        hits, misses = np.bincount(which, marked, len(names)), np.bincount(which, 1 - marked, len(names))
+        odds = (hits + 0.5) / toxic.sum() / ((misses + 0.5) / (len(toxic) - toxic.sum()))
+        good = (odds >= min_odds) & (hits >= 4)
+        found.append((names[good], hits[good] * np.log(odds[good])))
+    names, telling = map(np.concatenate, zip(*found))
+    return np.sort(names[np.argsort(-telling, kind="stable")[:MAX_VOTERS]])
 
 
 def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 10) -> np.ndarray:
@@ -80,16 +96,22 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 10) -> np.nd
             rates.append((weight @ votes + 0.1) / (weight.sum() + 1.0))
         on, off = rates
         # A voter counts for less, the more the others repeat its mistakes.
-        rest = votes - np.outer(posterior, on) - np.outer(1 - posterior, off)
-        norm = np.sqrt((rest * rest).sum(0)) + 1e-9
-        share = 1 / np.maximum(1, np.abs((rest.T @ rest) / np.outer(norm, norm)).clip(0.2, None).sum(0) - 0.2 * (len(on) - 1))
+        shared = np.zeros((len(on), len(on)))
+        for k in range(0, len(votes), _TOGETHER):
+            toxicity = posterior[k:k + _TOGETHER]
+            rest = votes[k:k + _TOGETHER] - np.outer(toxicity, on) - np.outer(1 - toxicity, off)
+            shared += rest.T @ rest
+        norm = np.sqrt(np.diag(shared)) + 1e-9
+        shared /= norm
+        shared /= norm[:, None]
+        share = 1 / np.maximum(1, np.abs(shared, out=shared).clip(0.2, None, out=shared).sum(0) - 0.2 * (len(on) - 1))
         posterior = _sigmoid(np.clip(prior + votes @ (share * np.log(on / off)), -12, 12))
     return posterior
 
 
 def train_linear(votes: np.ndarray, target: np.ndarray, steps: int = 800, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
     """Logistic regression on soft labels, with Adam; the last weight is the bias."""
-    x = np.concatenate([votes, np.ones((len(votes), 1), np.float32)], 1)
+    x = np.concatenate([votes, np.ones((len(votes), 1))], 1, dtype=np.float64)
     weights, m, v = (np.zeros(x.shape[1]) for _ in range(3))
     for step in range(1, steps + 1):
         grad = x.T @ (_sigmoid(x @ weights) - target) / len(x) + decay * weights
@@ -109,7 +131,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 2500)
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
         return None
-    owner, pattern = pattern_hits(texts_of(rows["text"].combine_chunks()))
+    texts = [text for chunk in rows["text"].chunks for text in texts_of(chunk)]
+    del rows
+    owner, pattern = hits_in_parts(texts)
     voters = choose_voters(owner, pattern, toxic)
     if not len(voters):
         return None

@@ -1,8 +1,12 @@
 """Toxicity scores: odd rows and held-out accuracy. The insults are made-up words."""
 
 import random
+import tracemalloc
 
-from salespulse.llm.toxicity import document_toxicity_query, score_toxicity, train_toxicity_model
+import numpy as np
+
+from salespulse.llm.toxicity import (choose_voters, document_toxicity_query, hits_in_parts, pattern_hits, score_toxicity,
+                                     train_toxicity_model)
 
 
 def test_learns_word_beginnings(spark):
@@ -30,3 +34,19 @@ def test_held_out_accuracy(spark, sf01):
     caught = [r.predicted for r in rows if r.toxic == 1]
     blamed = [r.predicted for r in rows if r.toxic == 0]
     assert sum(caught) >= 0.9 * len(caught) and sum(blamed) <= 0.01 * len(blamed), (len(caught), sum(caught), len(blamed), sum(blamed))
+
+
+def test_learning_needs_little_memory_beyond_the_patterns():
+    rng = np.random.default_rng(1)
+    words = np.array([f"w{n}x{n % 97}" for n in range(3000)])
+    texts = [" ".join(rng.choice(words, 600)).encode() for _ in range(1000)]
+    toxic = np.arange(1000) % 2.0
+    texts = [t + b" grumpfen" * int(v) for t, v in zip(texts, toxic)]
+    whole = pattern_hits(texts)
+    tracemalloc.start()
+    owner, pattern = hits_in_parts(texts)
+    voters = choose_voters(owner, pattern, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (owner == whole[0]).all() and (pattern == whole[1]).all() and len(voters) == 5
+    assert peak < 4 * (owner.nbytes + pattern.nbytes), peak / (owner.nbytes + pattern.nbytes)
