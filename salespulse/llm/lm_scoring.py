@@ -31,9 +31,11 @@ HIDDEN = 16
 _OFFSETS = [*range(-REACH, 0), *range(1, REACH + 1)]
 _SIZES = [(len(_OFFSETS), SYMBOLS + 1, HIDDEN), (HALF, HIDDEN), (2, HIDDEN, HALF), (2, HALF)]
 # Positions that go through the network together.
-_TOGETHER = 4096
+_TOGETHER = 2048
 # Masked positions in one step of training.
 _STEP = 2048
+# The first row of each neighbour's weights when all stand in one table.
+_TABLES = np.arange(len(_OFFSETS), dtype=np.uint16) * np.uint16(SYMBOLS + 1)
 
 
 class WindowNetwork:
@@ -57,43 +59,78 @@ class WindowNetwork:
         """Of each symbol given its neighbours; ``padded`` has ``REACH`` more symbols on both sides."""
         n, (_, upper, out, bias) = len(padded) - 2 * REACH, self.parts
         double = padded[:-1] * (SYMBOLS + 1) + padded[1:]
-        found = np.empty(n, np.float32)
+        found = np.zeros(n, np.float32)
         for lo in range(0, n, _TOGETHER):
             hi = min(n, lo + _TOGETHER)
             hidden = sum(table.take(double[lo + REACH + k:hi + REACH + k], 0) for table, k in zip(pairs, _OFFSETS[::2]))
             # The text's edge is not a symbol to predict; the caller leaves it out.
             own = np.minimum(padded[lo + REACH:hi + REACH], SYMBOLS - 1)
-            halves, each = np.divmod(own, HALF), np.arange(hi - lo)
-            found[lo:hi] = 0
-            for k, state in enumerate((hidden, hidden + upper.take(halves[0], 0))):
-                scores = np.tanh(state) @ out[k] + bias[k]
-                found[lo:hi] += scores[each, halves[k]] - np.log(np.exp(scores).sum(1))
+            # From here on a column is a position, because numpy is fastest along long rows.
+            hidden, halves, each = hidden.T.copy(), (own // HALF, own % HALF), np.arange(hi - lo)
+            for k, state in enumerate((hidden, hidden + upper.T @ _one_of(halves[0]))):
+                scores = out[k].T @ np.tanh(state, out=state)
+                scores += bias[k][:, None]
+                found[lo:hi] += scores[halves[k], each]
+                found[lo:hi] -= np.log(np.exp(scores, out=scores).sum(0))
         return found
 
     def train(self, padded: np.ndarray, at: np.ndarray, moments: list[np.ndarray], rate: float) -> None:
         """One step of gradient descent, scaled by the root mean square of past gradients, on masked positions."""
-        near, upper, out, bias = self.parts
-        seen, halves = np.stack([padded[at + k] for k in _OFFSETS]), np.divmod(padded[at], HALF)
-        hidden = sum(near[k].take(x, 0) for k, x in enumerate(seen))
-        grads, backs = [np.zeros_like(p) for p in self.parts], []
-        for k, state in enumerate((hidden, hidden + upper.take(halves[0], 0))):
-            state = np.tanh(state)
-            scores = np.exp(state @ out[k] + bias[k])
-            scores /= scores.sum(1, keepdims=True)
-            scores[np.arange(len(at)), halves[k]] -= 1
-            scores /= len(at)
-            backs.append(scores @ out[k].T * (1 - state * state))
-            grads[2][k], grads[3][k] = state.T @ scores, scores.sum(0)
-        grads[1][:] = np.eye(HALF, dtype=np.float32)[halves[0]].T @ backs[1]
-        # One sum for each symbol and hidden unit.
-        back, unit = (backs[0] + backs[1]).ravel(), np.arange(HIDDEN)
-        for k, x in enumerate(seen):
-            grads[0][k] = np.bincount((x[:, None] * HIDDEN + unit).ravel(), back, (SYMBOLS + 1) * HIDDEN).reshape(-1, HIDDEN)
+        _, upper, out, bias = self.parts
+        # Their order does not matter to the sums, and memory is read faster in sequence.
+        at = np.sort(at)
+        near, own = self.parts[0].reshape(-1, HIDDEN), padded.take(at)
+        # The rows of ``near`` that the positions see, a line for each neighbour.
+        seen = (padded.take(at[:, None] + _OFFSETS) + _TABLES).T.copy()
+        hidden, term = near.take(seen[0], 0), np.empty((len(at), HIDDEN), np.float32)
+        for rows in seen[1:]:
+            hidden += near.take(rows, 0, out=term, mode="clip")
+        # As in scoring, a column is a position from here on.
+        hidden, right = hidden.T.copy(), [_one_of(own // HALF), _one_of(own % HALF)]
+        back, grads = np.zeros_like(hidden), [np.zeros_like(p) for p in self.parts]
+        for k, state in enumerate((hidden, hidden + upper.T @ right[0])):
+            scores = out[k].T @ np.tanh(state, out=state)
+            scores += bias[k][:, None]
+            np.exp(scores, out=scores)
+            scores /= scores.sum(0)
+            scores -= right[k]
+            grads[2][k], grads[3][k] = state @ scores.T, scores.sum(1)
+            slope = out[k] @ scores
+            state *= state
+            state *= slope
+            slope -= state
+            back += slope
+        # Only the lower half's prediction saw the upper half.
+        grads[1][:] = right[0] @ slope.T
+        held, sums = sums_by_number(seen, back.T.copy())
+        grads[0].reshape(-1, HIDDEN)[held] = sums
         for weight, grad, past in zip(self.parts, grads, moments):
+            grad /= len(at)
             past += 0.05 * (grad * grad - past)
             weight -= rate * grad / (np.sqrt(past) + 1e-4)
 
 
+def _one_of(halves: np.ndarray) -> np.ndarray:
+    """A column for each half symbol, with 1 in the row of its value and 0 elsewhere."""
+    return (halves == np.arange(HALF, dtype=halves.dtype)[:, None]).astype(np.float32)
+
+
+def sums_by_number(lines: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in ``lines``, ascending, and for each the sum of the rows of ``values`` at its places in its line.
+
+    A line's numbers are all greater than those of the line before.
+    """
+    counts = np.bincount(lines.ravel())
+    held = np.flatnonzero(counts)
+    # Where each number starts in its own line, once that is sorted.
+    first = (np.cumsum(counts) - counts)[held] % lines.shape[1]
+    starts = np.split(first, np.flatnonzero(first == 0)[1:])
+    # Read as complex numbers, two columns are added at a time.
+    sums = [np.add.reduceat(values.take(order, 0).view(np.complex64), start, 0)
+            for order, start in zip(np.argsort(lines, 1, "stable"), starts)]
+    return held, np.concatenate(sums).view(np.float32)
+
+
 def _padded(texts: list[bytes]) -> np.ndarray:
     """All texts' symbols in one array, with ``REACH`` edge symbols around each text."""
     edge = np.full(REACH, SYMBOLS, np.int64)
@@ -117,7 +154,8 @@ def train_network(docs: DataFrame, passes: int = 2, rate: float = 0.01) -> Windo
             moments = [np.full(p.shape, 1e-4, np.float32) for p in own.parts]
             for batch in batches:
                 for lo, hi in blocks(texts := texts_of(batch.column(0))):
-                    padded = _padded(texts[lo:hi])
+                    # Short numbers are sorted faster.
+                    padded = _padded(texts[lo:hi]).astype(np.uint16)
                     at = rng.permutation(masked_positions(texts[lo:hi], number, passes))
                     for k in range(0, len(at), _STEP):
                         own.train(padded, at[k:k + _STEP], moments, step)

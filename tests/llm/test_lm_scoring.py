@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from salespulse.llm.lm_scoring import (HALF, REACH, SYMBOLS, WindowNetwork, _padded, document_likelihood_query,
-                                       masked_positions, score_documents, train_network)
+                                       masked_positions, score_documents, sums_by_number, train_network)
 
 
 def test_scores_equal_a_plain_sum(spark):
@@ -57,3 +57,34 @@ def test_passes_mask_every_byte_once():
     texts = [b"", b"a", b"Hello there", b"", b"xyz" * 50]
     masked = np.concatenate([masked_positions(texts, k, 3) for k in range(3)])
     assert sorted(masked.tolist()) == np.flatnonzero(_padded(texts) != SYMBOLS).tolist()
+
+
+def test_sums_by_number_equal_plain_sums():
+    rng = np.random.default_rng(0)
+    lines = (rng.integers(0, 5, (3, 40)) + np.arange(3)[:, None] * 7).astype(np.uint16)
+    values = rng.standard_normal((40, 4)).astype(np.float32)
+    held, sums = sums_by_number(lines, values)
+    assert held.tolist() == sorted(set(lines.ravel().tolist()))
+    for number, total in zip(held, sums):
+        assert np.allclose(total, values[(lines == number).any(0)].sum(0), atol=1e-5)
+
+
+def test_training_follows_the_slope_of_the_likelihood():
+    padded = _padded([b"Hello there", "é ü".encode(), b"a"])
+    at = np.random.default_rng(0).permutation(np.flatnonzero(padded != SYMBOLS))
+    start = np.random.default_rng(1).standard_normal(WindowNetwork().flat().size) * 0.5
+    network = WindowNetwork(start)
+    network.train(padded, at, [np.full(p.shape, 1e6, np.float32) for p in network.parts], 1000.0)
+    # With such large past gradients, all weights move by nearly the same multiple of their slope.
+    moved = (network.flat() - start) * np.sqrt(0.95e6) / 1000
+
+    def likelihood(weights):
+        other = WindowNetwork(weights)
+        return other.log_probabilities(padded, other.pairs())[at - REACH].mean(dtype=float)
+
+    for part in np.split(np.arange(len(start)), np.cumsum([p.size for p in network.parts])[:-1]):
+        for i in part[np.argsort(-abs(moved[part]))[:5]]:
+            step = np.zeros(len(start))
+            step[i] = 0.02
+            slope = (likelihood(start + step) - likelihood(start - step)) / 0.04
+            assert abs(slope - moved[i]) < 1e-3
